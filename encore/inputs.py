@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.plans import cleaners, plays
+from encore.plans import cleaners, plays, warehouse
 from encore.sources.tables import read_optional, read_raw
 
 
@@ -67,3 +67,79 @@ class Inputs:
     @cached_property
     def qualified_plays(self) -> DataFrame:
         return plays.qualified_plays(self.clean_plays_no_sessions)
+
+
+class Warehouse(Inputs):
+    """:class:`Inputs` plus the star schema built from its silver tables.
+
+    Dimensions and facts are plans over the raw files.  The fact loads do
+    not re-check the calendar: the calendar spans every clean event day, so
+    every clean event's day is in it by construction."""
+
+    @cached_property
+    def dim_genre(self) -> DataFrame:
+        return warehouse.dim_genre(self.clean("genres"))
+
+    @cached_property
+    def dim_artist(self) -> DataFrame:
+        return warehouse.dim_artist(self.clean("artists"))
+
+    @cached_property
+    def dim_ad(self) -> DataFrame:
+        return warehouse.dim_ad(self.clean("ads"))
+
+    @cached_property
+    def dim_song(self) -> DataFrame:
+        return warehouse.dim_song(
+            self.clean("songs"), self.clean("artists"), self.clean("albums"), self.clean("genres")
+        )
+
+    @cached_property
+    def dim_user(self) -> DataFrame:
+        return warehouse.dim_user_scd2(self.clean("users"), self.clean("user_profiles"))
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return warehouse.dim_date({t: self.clean(t) for t in warehouse.EVENT_TIMES})
+
+    @cached_property
+    def _fact_plays(self) -> tuple[DataFrame, DataFrame]:
+        return warehouse.fact_plays(
+            self.clean_plays_no_sessions, self.dim_user, self.dim_song, self.dim_artist, self.dim_genre
+        )
+
+    @cached_property
+    def fact_plays(self) -> DataFrame:
+        return self._fact_plays[0]
+
+    @cached_property
+    def _fact_payments(self) -> tuple[DataFrame, DataFrame]:
+        return warehouse.fact_payments(self.clean("payments"), self.dim_user)
+
+    @cached_property
+    def fact_payments(self) -> DataFrame:
+        return self._fact_payments[0]
+
+    @cached_property
+    def _fact_likes(self) -> tuple[DataFrame, DataFrame]:
+        return warehouse.fact_likes(self.clean("likes"), self.dim_user, self.dim_song)
+
+    @cached_property
+    def fact_likes(self) -> DataFrame:
+        return self._fact_likes[0]
+
+    @cached_property
+    def _fact_ad_impressions(self) -> tuple[DataFrame, DataFrame]:
+        return warehouse.fact_ad_impressions(self.clean("ad_impressions"), self.dim_ad, self.dim_user)
+
+    @cached_property
+    def fact_ad_impressions(self) -> DataFrame:
+        return self._fact_ad_impressions[0]
+
+    def unmatched(self) -> dict[str, DataFrame]:
+        return {
+            "fact_plays": self._fact_plays[1],
+            "fact_payments": self._fact_payments[1],
+            "fact_likes": self._fact_likes[1],
+            "fact_ad_impressions": self._fact_ad_impressions[1],
+        }

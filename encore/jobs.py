@@ -10,9 +10,10 @@ directory unless a ``work_dir`` is given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from encore.inputs import Inputs
-from encore.plans import gold, plays
+from encore.inputs import Inputs, Warehouse
+from encore.plans import affinity, gold, history, marts, plays, warehouse
 
 
 # Cleaners -------------------------------------------------------------------
@@ -117,3 +118,277 @@ def play_gaps(spark: SparkSession, root: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Per processing date, plays that landed more than a day after their day."""
     return plays.late_arrivals(Inputs(spark, root).raw("play_history"))
+
+
+# Warehouse ----------------------------------------------------------------------
+
+def dim_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Genre dimension."""
+    return Warehouse(spark, root).dim_genre
+
+
+def dim_artist(spark: SparkSession, root: str) -> DataFrame:
+    """Artist dimension."""
+    return Warehouse(spark, root).dim_artist
+
+
+def dim_ad(spark: SparkSession, root: str) -> DataFrame:
+    """Ad dimension."""
+    return Warehouse(spark, root).dim_ad
+
+
+def dim_song(spark: SparkSession, root: str) -> DataFrame:
+    """Song dimension with artist, album and genre names."""
+    return Warehouse(spark, root).dim_song
+
+
+def dim_user_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """User dimension with type-2 history of plan, role, country and gender."""
+    return Warehouse(spark, root).dim_user
+
+
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar covering every clean event day."""
+    return Warehouse(spark, root).dim_date
+
+
+def fact_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Play fact, each clean play once."""
+    return Warehouse(spark, root).fact_plays
+
+
+def fact_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payment fact, each clean payment once."""
+    return Warehouse(spark, root).fact_payments
+
+
+def fact_likes(spark: SparkSession, root: str) -> DataFrame:
+    """Like fact, each clean like once."""
+    return Warehouse(spark, root).fact_likes
+
+
+def fact_ad_impressions(spark: SparkSession, root: str) -> DataFrame:
+    """Ad impression fact, each clean impression once."""
+    return Warehouse(spark, root).fact_ad_impressions
+
+
+def unmatched_fact_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Clean events left out of the facts, by fact and first missing key."""
+    parts = [
+        rows.groupBy(F.lit(name).alias("fact_name"), "missing_key").agg(F.count(F.lit(1)).alias("rows"))
+        for name, rows in Warehouse(spark, root).unmatched().items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def user_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per user snapshot: new users and users that changed a tracked column."""
+    w = Warehouse(spark, root)
+    opened = warehouse.user_versions(warehouse.user_snapshots(w.clean("users"), w.clean("user_profiles")))
+    return opened.select("user_id", "batch_date", "change_kind", "changed_columns")
+
+
+def merge_user_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Silver users after upserting every snapshot in date order."""
+    return history.merge_user_snapshots(Inputs(spark, root).clean("users"))
+
+
+def accumulate_likes(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative likes: each (user, song) pair from its earliest date."""
+    return history.accumulate_likes(Inputs(spark, root).clean("likes"))
+
+
+# Affinity -------------------------------------------------------------------------
+
+def song_play_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Song catalog play counters recomputed from the play fact."""
+    w = Warehouse(spark, root)
+    return affinity.song_play_counts(w.clean("songs"), w.fact_plays).select("song_id", "play_count")
+
+
+def song_like_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Song catalog like counters recomputed from the like fact."""
+    w = Warehouse(spark, root)
+    return affinity.song_like_counts(w.clean("songs"), w.fact_likes).select("song_id", "like_count")
+
+
+def first_play(spark: SparkSession, root: str) -> DataFrame:
+    """First play of each (user, song)."""
+    return affinity.first_play(Warehouse(spark, root).fact_plays)
+
+
+def user_top_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's 50 most played songs."""
+    return affinity.user_top_songs(Warehouse(spark, root).fact_plays)
+
+
+def user_top_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's 3 most played genres."""
+    return affinity.user_top_genres(Warehouse(spark, root).fact_plays)
+
+
+def user_top_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's 20 most played artists."""
+    return affinity.user_top_artists(Warehouse(spark, root).fact_plays)
+
+
+def _hot_songs(w: Warehouse) -> DataFrame:
+    return affinity.hot_songs(w.fact_plays, w.clean("songs"), w.clean("genres"))
+
+
+def hot_songs(spark: SparkSession, root: str) -> DataFrame:
+    """The 500 most played songs with a known genre."""
+    return _hot_songs(Warehouse(spark, root))
+
+
+def hot_artists(spark: SparkSession, root: str) -> DataFrame:
+    """The 30 artists with the most followers."""
+    w = Warehouse(spark, root)
+    return affinity.hot_artists(w.clean("follows"), w.clean("artists"))
+
+
+def _candidates(w: Warehouse) -> tuple[DataFrame, DataFrame]:
+    hot = _hot_songs(w)
+    users = w.dim_user.where("is_current").select("user_id")
+    return affinity.user_candidate_songs(users, affinity.user_top_genres(w.fact_plays), hot), hot
+
+
+def user_candidate_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Hot songs in each user's top genres, or all hot songs."""
+    return _candidates(Warehouse(spark, root))[0]
+
+
+def song_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Up to ten unplayed hot songs per user."""
+    w = Warehouse(spark, root)
+    candidates, hot = _candidates(w)
+    return affinity.song_recommendations(candidates, hot, w.fact_plays)
+
+
+# Marts --------------------------------------------------------------------------------
+
+def top_songs_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Top 50 songs per day."""
+    return marts.top_songs(Warehouse(spark, root).fact_plays, "day")
+
+
+def top_songs_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Top 50 songs per Monday week."""
+    return marts.top_songs(Warehouse(spark, root).fact_plays, "week")
+
+
+def top_songs_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Top 50 songs per month."""
+    return marts.top_songs(Warehouse(spark, root).fact_plays, "month")
+
+
+def genre_stats_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and genre, with the genre's share of the day."""
+    return marts.genre_stats(Warehouse(spark, root).fact_plays, "day")
+
+
+def genre_stats_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and genre, with the genre's share of the month."""
+    return marts.genre_stats(Warehouse(spark, root).fact_plays, "month")
+
+
+def hourly_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and listeners in all 168 weekday-hour cells."""
+    return marts.hourly_heatmap(Warehouse(spark, root).fact_plays)
+
+
+def artist_stats_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and artist, with rank."""
+    return marts.artist_stats_monthly(Warehouse(spark, root).fact_plays)
+
+
+def yoy_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Per month against the same month a year earlier."""
+    return marts.yoy_comparison(Warehouse(spark, root).fact_plays)
+
+
+def completion_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per song completion shares."""
+    return marts.completion_stats(Warehouse(spark, root).fact_plays)
+
+
+def dau_wau_mau(spark: SparkSession, root: str) -> DataFrame:
+    """Daily, weekly and monthly active users per day."""
+    return marts.dau_wau_mau(Warehouse(spark, root).fact_plays)
+
+
+def user_plan_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Current users per plan."""
+    return marts.user_plan_distribution(Warehouse(spark, root).dim_user)
+
+
+def user_plan_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Users per plan at each month end."""
+    return marts.user_plan_monthly(Warehouse(spark, root).dim_user)
+
+
+def user_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    """Activity segment of every current user."""
+    w = Warehouse(spark, root)
+    return marts.user_segmentation(w.fact_plays, w.dim_user)
+
+
+def segment_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Users, share, recent plays and premium share per segment."""
+    w = Warehouse(spark, root)
+    return marts.segment_summary(marts.user_segmentation(w.fact_plays, w.dim_user))
+
+
+def avg_session_length(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions and their mean length per start day."""
+    return marts.avg_session_length(Warehouse(spark, root).fact_plays)
+
+
+def play_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Listening sessions over each user's whole history."""
+    return plays.play_sessions(Warehouse(spark, root).fact_plays)
+
+
+def dau_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily active users with a 7-day mean and day-on-day change."""
+    return marts.dau_trend(Warehouse(spark, root).fact_plays)
+
+
+def user_personal_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per user listening summary with likes."""
+    w = Warehouse(spark, root)
+    return marts.user_personal_stats(w.fact_plays, w.fact_likes)
+
+
+def user_preferences(spark: SparkSession, root: str) -> DataFrame:
+    """Per user favourite genre, artist, mood and hour."""
+    w = Warehouse(spark, root)
+    return marts.user_preferences(w.fact_plays, w.dim_song)
+
+
+def revenue_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Successful revenue per day and currency."""
+    return marts.revenue_daily(Warehouse(spark, root).fact_payments)
+
+
+def revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Successful revenue per month and currency with growth."""
+    return marts.revenue_monthly(Warehouse(spark, root).fact_payments)
+
+
+def revenue_by_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Successful revenue per plan and currency."""
+    return marts.revenue_by_plan(Warehouse(spark, root).fact_payments)
+
+
+def approx_daily_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct listeners per play day."""
+    return marts.approx_daily_listeners(Warehouse(spark, root).fact_plays)
+
+
+def approx_song_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct listeners per song."""
+    return marts.approx_song_listeners(Warehouse(spark, root).fact_plays)
