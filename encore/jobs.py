@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.inputs import Inputs, Warehouse
-from encore.plans import affinity, gold, history, marts, plays, warehouse
+from encore.plans import accounting, affinity, gold, history, marts, plays, warehouse
 
 
 # Cleaners -------------------------------------------------------------------
@@ -392,3 +392,26 @@ def approx_daily_listeners(spark: SparkSession, root: str) -> DataFrame:
 def approx_song_listeners(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct listeners per song."""
     return marts.approx_song_listeners(Warehouse(spark, root).fact_plays)
+
+
+# Accounting ------------------------------------------------------------------------
+
+def rejected_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined rows of the event cleaners by table, date and reason."""
+    i = Inputs(spark, root)
+    return accounting.rejected_row_counts({t: i.rejected(t) for t in accounting.EVENT_TABLES})
+
+
+def table_row_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per event table and date: rows in, kept, rejected and duplicate."""
+    i = Inputs(spark, root)
+    tables = accounting.EVENT_TABLES
+    clean = {t: (i.clean_plays_no_sessions if t == "play_history" else i.clean(t)) for t in tables}
+    return accounting.row_audit({t: i.raw(t) for t in tables}, clean, {t: i.rejected(t) for t in tables})
+
+
+def daily_play_stats_by_event_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per play day and song, each play counted once across processing dates."""
+    once = plays.plays_once(Inputs(spark, root).clean_plays_no_sessions)
+    rows = once.where(F.col("duration_played") > 20).withColumn("day", F.to_date("played_at"))
+    return gold.daily_play_stats(rows, day="day")
