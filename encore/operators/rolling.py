@@ -14,10 +14,12 @@ def calendar(bounds: DataFrame, lo: str, hi: str, day_col: str = "day") -> DataF
     )
 
 
-def trailing_distinct(active: DataFrame, entity: str, day_col: str, days: int, out_col: str) -> DataFrame:
-    """Per calendar day d, the number of distinct ``entity`` values active on a
-    day in [d - days + 1, d].  Returns (day_col, out_col) for days with a
-    non-zero count.
+def trailing_distinct(
+    active: DataFrame, entity: str, day_col: str, days: int, out_col: str, cal: DataFrame
+) -> DataFrame:
+    """Per day of ``cal`` (one ``day_col`` per row, gap-free, starting no later
+    than the first active day), the number of distinct ``entity`` values
+    active on a day in [d - days + 1, d].
 
     Spark has no distinct window aggregate.  Instead each active day a of an
     entity covers the days a .. a + days - 1; after the previous active day p
@@ -38,8 +40,10 @@ def trailing_distinct(active: DataFrame, entity: str, day_col: str, days: int, o
         spans.select(F.col("_stop").alias(day_col), F.lit(-1).alias("_d"))
     )
     deltas = edges.groupBy(day_col).agg(F.sum("_d").alias("_d"))
-    running = deltas.withColumn(
+    # Both sides have one row per day; the calendar-sized window is small.
+    days_in = cal.join(F.broadcast(deltas), day_col, "left").fillna(0, subset=["_d"])
+    running = days_in.withColumn(
         out_col,
         F.sum("_d").over(Window.orderBy(day_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
-    return running.where(F.col(out_col) > 0).select(day_col, F.col(out_col).cast("long").alias(out_col))
+    return running.select(day_col, F.col(out_col).cast("long").alias(out_col))

@@ -156,8 +156,8 @@ def dau_wau_mau(fact_plays: DataFrame) -> DataFrame:
     # Calendar-sized tables (one row per day) are broadcast into each other.
     out = (
         cal.join(F.broadcast(_dau(days)), "day", "left")
-        .join(F.broadcast(trailing_distinct(days, "user_id", "day", 7, "wau")), "day", "left")
-        .join(F.broadcast(trailing_distinct(days, "user_id", "day", 30, "mau")), "day", "left")
+        .join(F.broadcast(trailing_distinct(days, "user_id", "day", 7, "wau", cal)), "day", "left")
+        .join(F.broadcast(trailing_distinct(days, "user_id", "day", 30, "mau", cal)), "day", "left")
     )
     out = out.select("day", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("dau", "wau", "mau")])
     return out.withColumn("stickiness", half_even_div("dau", "mau", 4))
