@@ -261,8 +261,6 @@ SELECT s.song_id, coalesce(c.n, s.play_count) AS play_count
 FROM clean_songs s LEFT JOIN (SELECT song_id, count(*) AS n FROM fact_plays GROUP BY 1) c ON s.song_id = c.song_id
 """
 
-USER_PERSONAL_STATS_SQL = None  # needs the like fact; see LIKE_FACT_CTE below
-
 LIKE_FACT_CTE = """
 likes_once AS (
   SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY like_id ORDER BY batch_date) AS _rn
