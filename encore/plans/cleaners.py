@@ -68,11 +68,15 @@ def apply_spec(raw: DataFrame, spec: CleanSpec, as_of: dt.datetime | None = None
     Secret columns are dropped before anything else, so they reach neither
     output."""
     df = raw.drop(*SECRET_COLUMNS.get(spec.table, ()))
+    added = []
     for old, new in spec.rename.items():
         if old in df.columns and new not in df.columns:
-            df = df.withColumnRenamed(old, new)
+            df = df.withColumn(new, F.col(old))
+            added.append(new)
     rules = [(cond, INVALID) for cond in spec.rules()]
     kept, rejected = split_valid(df, rules)
+    # Rejected rows keep the input columns under their input names.
+    rejected = rejected.drop(*added)
 
     derived = spec.derive(_as_of(as_of))
     types = dict(kept.dtypes)
