@@ -9,11 +9,15 @@ directory unless a ``work_dir`` is given.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.inputs import Inputs, Warehouse
-from encore.plans import accounting, affinity, gold, history, marts, plays, warehouse
+from encore.plans import accounting, affinity, gold, history, marts, plays, stages, warehouse
+from encore.sources import lake
+from encore.sources.scratch import fresh_dir
 
 
 # Cleaners -------------------------------------------------------------------
@@ -415,3 +419,77 @@ def daily_play_stats_by_event_day(spark: SparkSession, root: str) -> DataFrame:
     once = plays.plays_once(Inputs(spark, root).clean_plays_no_sessions)
     rows = once.where(F.col("duration_played") > 20).withColumn("day", F.to_date("played_at"))
     return gold.daily_play_stats(rows, day="day")
+
+
+# Lake: landing, stages and the full run ------------------------------------------
+
+# The first run's extraction window starts here.
+FIRST_RUN_FROM = dt.datetime(2000, 1, 1)
+
+
+def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    i = Inputs(spark, root)
+    return {t: i.raw(t) for t in (*lake.EVENT_TABLES, *lake.CATALOG_TABLES)}
+
+
+def land_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Land one first run (everything up to now) and return its manifest."""
+    target = fresh_dir(spark, "land")
+    now = dt.datetime.now().replace(microsecond=0)
+    return lake.land_bronze(spark, _sources(spark, root), target, 1, FIRST_RUN_FROM, now)
+
+
+def next_extract_window(spark: SparkSession, root: str) -> DataFrame:
+    """Land two consecutive runs, then derive each event table's next lower
+    bound and run id from the committed marks."""
+    target = fresh_dir(spark, "window")
+    sources = _sources(spark, root)
+    cut = dt.datetime(2025, 1, 1)
+    lake.land_bronze(spark, sources, target, 1, FIRST_RUN_FROM, cut)
+    lake.land_bronze(spark, sources, target, 2, cut, dt.datetime.now().replace(microsecond=0))
+    return lake.next_extract_window(spark, target)
+
+
+def extract_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Plays of the first extraction window (2000-01-01, 2026-01-01]."""
+    plays_raw = Inputs(spark, root).raw("play_history")
+    return lake.extract_window(plays_raw, "played_at", FIRST_RUN_FROM, dt.datetime(2026, 1, 1)).orderBy("played_at")
+
+
+def latest_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the newest user snapshot, without the password hash."""
+    return lake.latest_snapshot(Inputs(spark, root).raw("users")).drop("password_hash")
+
+
+def _silver(spark: SparkSession, root: str, name: str) -> str:
+    """Clean the raw tables, taken as one landed batch, into a fresh lake."""
+    target = fresh_dir(spark, name)
+    stages.bronze_to_silver(spark, target, landed=_sources(spark, root))
+    return target
+
+
+def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the raw tables (as landed) into silver and report row counts."""
+    return stages.bronze_to_silver(spark, fresh_dir(spark, "silver"), landed=_sources(spark, root))
+
+
+def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Clean into silver, then aggregate into gold; report per date and aggregate."""
+    return stages.silver_to_gold(spark, _silver(spark, root, "gold"))
+
+
+def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Clean into silver, then load the star schema; report rows per table."""
+    return stages.load_warehouse(spark, _silver(spark, root, "warehouse"))
+
+
+def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Clean, load and refresh all marts; report rows per mart."""
+    target = _silver(spark, root, "marts")
+    stages.load_warehouse(spark, target)
+    return stages.refresh_marts(spark, target)
+
+
+def run_etl(spark: SparkSession, root: str) -> DataFrame:
+    """One full run into a fresh lake; per-stage row totals."""
+    return stages.run_etl(spark, _sources(spark, root), fresh_dir(spark, "run"))

@@ -355,17 +355,21 @@ def _identity_cols(df: DataFrame, fact: str) -> list[Column]:
     return [df[c] for c in FACT_IDENTITY[fact]]
 
 
-def append_new_facts(existing: DataFrame, fresh: DataFrame, fact: str) -> DataFrame:
-    """Facts already loaded plus fresh rows whose event identity is not yet
-    present (a play without id is identified by user, song and start); a
-    repeated load adds nothing."""
+def new_fact_rows(existing: DataFrame, fresh: DataFrame, fact: str) -> DataFrame:
+    """Rows of ``fresh`` whose event identity (NULL-safe) is not in
+    ``existing``; a play without id is identified by user, song and start."""
     ids = existing.select(*[c.alias(f"_x{i}") for i, c in enumerate(_identity_cols(existing, fact))])
     cond = None
     for i, c in enumerate(_identity_cols(fresh, fact)):
         e = c.eqNullSafe(ids[f"_x{i}"])
         cond = e if cond is None else cond & e
-    new = fresh.join(ids, cond, "left_anti")
-    return existing.unionByName(new)
+    return fresh.join(ids, cond, "left_anti")
+
+
+def append_new_facts(existing: DataFrame, fresh: DataFrame, fact: str) -> DataFrame:
+    """Facts already loaded plus the fresh events not yet present; a repeated
+    load adds nothing."""
+    return existing.unionByName(new_fact_rows(existing, fresh, fact))
 
 
 FACT_IDENTITY = {
