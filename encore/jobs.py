@@ -10,6 +10,7 @@ directory unless a ``work_dir`` is given.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from encore.inputs import Inputs, Warehouse
 from encore.plans import accounting, affinity, gold, history, marts, plays, stages, warehouse
 from encore.sources import lake
 from encore.sources.scratch import fresh_dir
+from encore.streaming import incremental
+from encore.streaming import plays as streams
 
 
 # Cleaners -------------------------------------------------------------------
@@ -493,3 +496,43 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
 def run_etl(spark: SparkSession, root: str) -> DataFrame:
     """One full run into a fresh lake; per-stage row totals."""
     return stages.run_etl(spark, _sources(spark, root), fresh_dir(spark, "run"))
+
+
+# Streams ---------------------------------------------------------------------------
+
+# Landed event files handed to each stream; several micro-batches result.
+STREAM_FILES = 8
+
+
+def _stream_source(spark: SparkSession, root: str, table: str) -> tuple[str, str]:
+    work = fresh_dir(spark, f"stream-{table}")
+    source = os.path.join(work, "landed")
+    incremental.land_event_files(Inputs(spark, root).raw(table), source, STREAM_FILES)
+    return work, source
+
+
+def stream_ingest_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Silver plays after streaming every landed play file."""
+    work, source = _stream_source(spark, root, "play_history")
+    silver, _ = streams.stream_ingest_plays(spark, source, Inputs(spark, root).raw("songs"), work)
+    return spark.read.parquet(silver).select(*plays.CLEAN_PLAY_COLUMNS)
+
+
+def stream_dedup_impressions(spark: SparkSession, root: str) -> DataFrame:
+    """Impressions de-duplicated across the whole stream of landed runs."""
+    work, source = _stream_source(spark, root, "ad_impressions")
+    return streams.read_dedup_impressions(spark, streams.stream_dedup_impressions(spark, source, work))
+
+
+def stream_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Listening sessions maintained over the play stream."""
+    work, source = _stream_source(spark, root, "play_history")
+    out = streams.stream_play_rollups(spark, source, Inputs(spark, root).raw("songs"), work)
+    return streams.read_sessions(spark, out["sessions"])
+
+
+def stream_hourly_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Qualified plays and listeners per clock hour over the play stream."""
+    work, source = _stream_source(spark, root, "play_history")
+    out = streams.stream_play_rollups(spark, source, Inputs(spark, root).raw("songs"), work)
+    return streams.read_hourly(spark, out["hourly"])

@@ -227,3 +227,13 @@ CLEAN_PAYMENTS_SQL = clean_table_sql("payments")
 CLEAN_LIKES_SQL = clean_table_sql("likes")
 CLEAN_FOLLOWS_SQL = clean_table_sql("follows")
 CLEAN_AD_IMPRESSIONS_SQL = clean_table_sql("ad_impressions")
+
+LATEST_BATCH_SQL = """
+SELECT user_id, email, display_name, role, plan, is_active, created_at, updated_at, last_login_at, batch_date
+FROM users WHERE batch_date = (SELECT max(batch_date) FROM users)
+"""
+
+EXTRACT_INCREMENTAL_SQL = """
+SELECT * FROM play_history
+WHERE played_at > TIMESTAMP '2000-01-01 00:00:00' AND played_at <= TIMESTAMP '2026-01-01 00:00:00'
+"""
