@@ -8,10 +8,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode whitespace as Python's str.strip() sees it: Java's Unicode \s plus
-# the four ASCII information separators (U+001C to U+001F).
-_WS = r"[\s\x{1C}-\x{1F}]"
-_EDGES = rf"(?U)^{_WS}+|{_WS}+$"
+# Unicode whitespace, the characters Python's str.strip() removes: tab,
+# newline, vertical tab, form feed, carriage return, the information
+# separators U+001C to U+001F, space, next line U+0085, no-break space U+00A0,
+# ogham space U+1680, the spaces U+2000 to U+200A, line and paragraph
+# separators U+2028 and U+2029, narrow no-break space U+202F, medium
+# mathematical space U+205F and ideographic space U+3000.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A decimal number: optional sign, digits with an optional fraction, and an
 # optional exponent.
@@ -24,8 +31,9 @@ def _col(c: str | Column) -> Column:
 
 def strip(c: str | Column) -> Column:
     """Trim leading and trailing Unicode whitespace (tab, newline, no-break and
-    ideographic space included).  ``trim`` only removes ASCII spaces."""
-    return F.regexp_replace(_col(c), _EDGES, "")
+    ideographic space included).  A character-set trim, so no regular
+    expression runs per row; plain ``trim`` only removes ASCII spaces."""
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def is_blank(c: str | Column) -> Column:
