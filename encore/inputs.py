@@ -64,6 +64,11 @@ class Inputs:
         """Clean plays without session labels, for loads that do not use them."""
         return plays.clean_play_history(self.raw("play_history"), self.raw("songs"), sessions=False)[0]
 
+    @cached_property
+    def plays_once(self) -> DataFrame:
+        """Each clean play once over all processing dates."""
+        return plays.clean_plays_once(self.raw("play_history"), self.raw("songs"))
+
     @cached_property
     def qualified_plays(self) -> DataFrame:
         return plays.qualified_plays(self.clean_plays_no_sessions)
@@ -105,7 +110,7 @@ class Warehouse(Inputs):
     @cached_property
     def _fact_plays(self) -> tuple[DataFrame, DataFrame]:
         return warehouse.fact_plays(
-            self.clean_plays_no_sessions, self.dim_user, self.dim_song, self.dim_artist, self.dim_genre
+            self.plays_once, self.dim_user, self.dim_song, self.dim_artist, self.dim_genre, once=True
         )
 
     @cached_property

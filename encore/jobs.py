@@ -419,7 +419,7 @@ def table_row_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_play_stats_by_event_day(spark: SparkSession, root: str) -> DataFrame:
     """Per play day and song, each play counted once across processing dates."""
-    once = plays.plays_once(Inputs(spark, root).clean_plays_no_sessions)
+    once = Inputs(spark, root).plays_once
     rows = once.where(F.col("duration_played") > 20).withColumn("day", F.to_date("played_at"))
     return gold.daily_play_stats(rows, day="day")
 

@@ -61,22 +61,16 @@ def play_identity(df: DataFrame) -> list[Column]:
     return [F.col("play_id"), fallback]
 
 
-def clean_play_history(
+def validate_and_derive(
     plays_raw: DataFrame,
     songs_raw: DataFrame,
-    gap_minutes: float = SESSION_GAP_MINUTES,
     completed_at: float = COMPLETED_AT,
     skipped_at: float = SKIPPED_AT,
-    sessions: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
-    """Clean plays per processing date: returns (silver plays, rejected rows).
-
-    Rejected rows keep the input columns and get ``reject_reason``:
-    'invalid' for a failed field rule, 'unknown_song' when the fields pass but
-    the song is missing or has no positive duration.  With ``sessions=False``
-    ``session_id`` is NULL and the session scan is skipped (the fact load
-    does not need it).
-    """
+    """Valid plays with song columns, completion and clock columns (before
+    sessions and de-duplication), and the rejected input rows with
+    ``reject_reason``: 'invalid' for a failed field rule, 'unknown_song' when
+    the fields pass but the song is missing or has no positive duration."""
     plays = plays_raw.select(*RAW_PLAY_COLUMNS)
     songs = song_lookup(songs_raw).withColumnRenamed("song_id", "_song_id")
     joined = plays.join(songs, plays["song_id"] == songs["_song_id"], "left").drop("_song_id")
@@ -91,7 +85,6 @@ def clean_play_history(
         ],
     )
     rejected = rejected.select(*RAW_PLAY_COLUMNS, "reject_reason")
-
     rate = capped_ratio("duration_played", "duration")
     derived = kept.select(
         "batch_date", "play_id", "user_id", "song_id", "played_at", "duration_played",
@@ -104,7 +97,27 @@ def clean_play_history(
         F.hour("played_at").alias("hour_of_day"),
         weekday("played_at").alias("day_of_week"),
     )
+    return derived, rejected
+
+
+# Within one identity, the surviving copy: the least by these, then by all
+# output columns in order.
+SURVIVOR_ORDER = ("user_id", "played_at", "duration_played", "source", "device_type")
+
+
+def clean_play_history(
+    plays_raw: DataFrame,
+    songs_raw: DataFrame,
+    gap_minutes: float = SESSION_GAP_MINUTES,
+    completed_at: float = COMPLETED_AT,
+    skipped_at: float = SKIPPED_AT,
+    sessions: bool = True,
+) -> tuple[DataFrame, DataFrame]:
+    """Clean plays per processing date: returns (silver plays, rejected rows).
 
+    With ``sessions=False`` ``session_id`` is NULL and the session scan is
+    skipped (loads that do not need it)."""
+    derived, rejected = validate_and_derive(plays_raw, songs_raw, completed_at, skipped_at)
     if sessions:
         numbered = gaps_and_sessions(derived, ["batch_date", "user_id"], "played_at", gap_minutes)
         # The label's date is that of the lowest user's earliest play of the
@@ -123,14 +136,20 @@ def clean_play_history(
     else:
         with_session = derived.withColumn("session_id", F.lit(None).cast("string"))
     silver = with_session.select(*CLEAN_PLAY_COLUMNS)
-    silver = keep_first(
-        silver,
-        [F.col("batch_date"), *play_identity(silver)],
-        ("user_id", "played_at", "duration_played", "source", "device_type"),
-    )
+    silver = keep_first(silver, [F.col("batch_date"), *play_identity(silver)], SURVIVOR_ORDER)
     return silver, rejected
 
 
+def clean_plays_once(plays_raw: DataFrame, songs_raw: DataFrame) -> DataFrame:
+    """Each valid play once over all processing dates, as cleaning per date
+    and then keeping the earliest date's row would give, in one aggregate:
+    per play identity the least row by (batch_date, then the per-date
+    survivor order).  ``session_id`` is NULL."""
+    derived, _ = validate_and_derive(plays_raw, songs_raw)
+    rows = derived.withColumn("session_id", F.lit(None).cast("string")).select(*CLEAN_PLAY_COLUMNS)
+    return keep_first(rows, play_identity(rows), ("batch_date", *SURVIVOR_ORDER))
+
+
 def qualified_plays(clean: DataFrame, min_seconds: int = QUALIFYING_SECONDS) -> DataFrame:
     """Plays counted by gold: NULL song duration or rate become 0, and only
     plays heard for more than ``min_seconds`` (strictly) are kept."""

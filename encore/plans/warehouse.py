@@ -253,12 +253,14 @@ def fact_plays(
     dim_artist_: DataFrame,
     dim_genre_: DataFrame,
     dates: DataFrame | None = None,
+    once: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """(fact rows, unmatched rows with ``missing_key``) from clean plays of
-    all dates.  Requires user, song, artist and day; genre is optional."""
+    all dates (``once=True`` when they are already one row per play).
+    Requires user, song, artist and day; genre is optional."""
     from encore.plans.plays import play_identity
 
-    p = once_per_event(plays, play_identity(plays))
+    p = plays if once else once_per_event(plays, play_identity(plays))
     users = _current_users(dim_user)
     songs = dim_song_.select(F.col("song_id").alias("_s"), "song_key")
     artists = dim_artist_.select(F.col("artist_id").alias("_a"), "artist_key")
