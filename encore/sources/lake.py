@@ -26,7 +26,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from encore.schemas import CATALOG_TABLES, EVENT_TABLES, EVENT_TIME, raw_schema
 
@@ -236,3 +236,57 @@ __all__ = [
     "raw_schema", "read_bronze", "read_jdbc_table", "read_versioned", "write_counted", "write_partitioned",
     "write_versioned",
 ]
+
+
+# Other landed shapes, date-bounded silver reads and CSV side tables ------------------
+
+def read_landed_json(spark: SparkSession, p: str, table: str, shape: str = "lines") -> DataFrame:
+    """Read a landed JSON batch with every column as text, then cast each to
+    the table's declared type; a value that does not parse becomes NULL.
+    ``shape`` is 'lines' (JSON Lines, splittable) or 'array' (one JSON array
+    or a single object per file, read whole)."""
+    schema = raw_schema(table)
+    text = StructType([StructField(f.name, StringType()) for f in schema.fields])
+    reader = spark.read.schema(text)
+    if shape == "array":
+        reader = reader.option("multiLine", "true")
+    elif shape != "lines":
+        raise ValueError("shape must be 'lines' or 'array'")
+    df = reader.json(p)
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, LongType):
+            # "12.0" is 12; a fraction or junk is NULL.
+            d = c.try_cast("decimal(38,6)")
+            cols.append(F.when(d == F.floor(d), d.try_cast("long")).alias(f.name))
+        elif isinstance(f.dataType, StringType):
+            cols.append(c)
+        else:
+            cols.append(c.try_cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
+def write_landed_json(df: DataFrame, p: str) -> None:
+    """Write a batch as JSON Lines (dates and times as ISO text)."""
+    df.write.mode("errorifexists").json(p)
+
+
+def read_silver_date(spark: SparkSession, p: str, day) -> DataFrame:
+    """One processing date of a silver or gold table (partition pruned)."""
+    return spark.read.parquet(p).where(F.col("batch_date") == F.lit(day).cast("date"))
+
+
+def read_silver_since(spark: SparkSession, p: str, day) -> DataFrame:
+    """Processing dates on or after ``day`` (partition pruned)."""
+    return spark.read.parquet(p).where(F.col("batch_date") >= F.lit(day).cast("date"))
+
+
+def read_csv_table(spark: SparkSession, p: str, schema: StructType | str) -> DataFrame:
+    """A headed CSV side table with a declared schema."""
+    return spark.read.schema(schema).option("header", "true").csv(p)
+
+
+def write_csv_table(df: DataFrame, p: str) -> None:
+    """Write a headed CSV side table."""
+    df.write.mode("overwrite").option("header", "true").csv(p)
