@@ -144,33 +144,19 @@ def _play_calendar(days: DataFrame) -> DataFrame:
     return calendar(bounds, "_lo", "_hi", "day")
 
 
-def _dau(days: DataFrame) -> DataFrame:
-    return days.groupBy("day").agg(F.count_distinct("user_id").alias("dau"))
-
-
 def dau_wau_mau(fact_plays: DataFrame) -> DataFrame:
     """Per day from the first to the last play day: distinct users that day,
     over the trailing 7 and 30 days, and dau / mau."""
     days = _play_days(fact_plays)
-    cal = _play_calendar(days)
-    # Calendar-sized tables (one row per day) are broadcast into each other.
-    out = (
-        cal.join(F.broadcast(_dau(days)), "day", "left")
-        .join(F.broadcast(trailing_distinct(days, "user_id", "day", 7, "wau", cal)), "day", "left")
-        .join(F.broadcast(trailing_distinct(days, "user_id", "day", 30, "mau", cal)), "day", "left")
-    )
-    out = out.select("day", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("dau", "wau", "mau")])
-    return out.withColumn("stickiness", half_even_div("dau", "mau", 4))
+    counts = trailing_distinct(days, "user_id", "day", {"dau": 1, "wau": 7, "mau": 30}, _play_calendar(days))
+    return counts.withColumn("stickiness", half_even_div("dau", "mau", 4))
 
 
 def dau_trend(fact_plays: DataFrame) -> DataFrame:
     """Daily active users on a gap-free calendar, with the mean over the day
     and up to 6 days before (2 places) and the change from the day before."""
     days = _play_days(fact_plays)
-    cal = _play_calendar(days)
-    d = cal.join(F.broadcast(_dau(days)), "day", "left").select(
-        "day", F.coalesce(F.col("dau"), F.lit(0)).cast("long").alias("dau")
-    )
+    d = trailing_distinct(days, "user_id", "day", {"dau": 1}, _play_calendar(days))
     # The calendar has one row per day, so an unpartitioned window is small.
     w = Window.orderBy("day")
     trail = w.rowsBetween(-6, 0)
