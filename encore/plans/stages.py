@@ -184,7 +184,10 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
             fresh = warehouse.new_fact_rows(spark.read.parquet(target), facts, name)
         else:
             fresh = facts
-        fresh.write.mode("append").partitionBy("date_key").parquet(target)
+        # Facts are stored by month (yyyyMM): few folders, and reports that
+        # read a period prune the rest.
+        fresh = fresh.withColumn("month_key", (F.col("date_key") / 100).cast("int"))
+        fresh.hint("rebalance", "month_key").write.mode("append").partitionBy("month_key").parquet(target)
         counts.append((name, spark.read.parquet(target).count(), unmatched.count()))
     return spark.createDataFrame(counts, LOAD_DDL)
 
