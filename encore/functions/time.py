@@ -6,14 +6,9 @@ on dates, never with ``date_trunc`` (which returns a zoned timestamp).
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = _dt.datetime(1970, 1, 1)
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -29,15 +24,27 @@ def date_key(c: str | Column) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
+def epoch_micros(c: str | Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ wall-clock
+    value, read field by field as UTC, so the result never depends on the
+    session time zone or its daylight-saving changes."""
+    c = _col(c)
+    ltz = F.make_timestamp_ltz(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+        F.date_part(F.lit("SECOND"), c), F.lit("UTC"),
+    )
+    return F.unix_micros(ltz)
+
+
 def minutes_between(earlier: str | Column, later: str | Column) -> Column:
     """Fractional minutes from ``earlier`` to ``later`` (microsecond precision)."""
-    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / F.lit(60_000_000.0)
+    return (epoch_micros(later) - epoch_micros(earlier)) / F.lit(60_000_000.0)
 
 
 def micros_before_epoch(c: str | Column) -> Column:
     """Microseconds from the value back to 1970-01-01; larger times give
     smaller numbers, which turns a descending sort into an ascending one."""
-    return F.timestamp_diff("MICROSECOND", _col(c), F.lit(_EPOCH).cast("timestamp_ntz"))
+    return -epoch_micros(c)
 
 
 def week_start(c: str | Column) -> Column:
