@@ -180,7 +180,7 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
         counts.append((name, stored[name].count(), 0))
     for name, (facts, unmatched) in built.items():
         target = lake.path(root, "warehouse", name)
-        if lake._exists(spark, target):
+        if lake.dataset_exists(spark, target):
             fresh = warehouse.new_fact_rows(spark.read.parquet(target), facts, name)
         else:
             fresh = facts

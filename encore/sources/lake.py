@@ -44,7 +44,7 @@ def path(root: str, *parts: str) -> str:
     return os.path.join(root, *parts)
 
 
-def _exists(spark: SparkSession, p: str) -> bool:
+def dataset_exists(spark: SparkSession, p: str) -> bool:
     """Whether a Parquet dataset can be read at ``p``."""
     try:
         _ = spark.read.parquet(p).schema
@@ -57,7 +57,7 @@ def _exists(spark: SparkSession, p: str) -> bool:
 
 def read_or_empty(spark: SparkSession, p: str, schema: StructType | str) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    if _exists(spark, p):
+    if dataset_exists(spark, p):
         return spark.read.schema(schema).parquet(p)
     return spark.createDataFrame([], schema)
 
@@ -154,7 +154,7 @@ def read_bronze(spark: SparkSession, root: str, table: str, runs: list[int] | No
     (all committed runs by default).  Columns missing from a batch are NULL."""
     schema = raw_schema(table)
     base = path(root, "bronze", table)
-    if not _exists(spark, base):
+    if not dataset_exists(spark, base):
         return spark.createDataFrame([], schema)
     read_schema = StructType([*schema.fields]).add("extract_run", LongType())
     df = spark.read.schema(read_schema).option("basePath", base).parquet(base)
