@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, packing
+from encore.llm import bpe, digests, packing, simhash
 
 WORD_BPE = "word_bpe_49k.json"
 
@@ -39,3 +39,14 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens."""
     return packing.pack_documents(read(spark, folder, "documents"), tokenizer_path())
+
+
+def fingerprint_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of all documents, held against edited copies and the next document."""
+    return digests.edit_stability(read(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash over four-word shingles and its group of near duplicates."""
+    found = simhash.near_duplicates(read(spark, folder, "documents"), shingle=4, radius=4)
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
