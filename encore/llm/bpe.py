@@ -23,12 +23,10 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from encore.llm import flat
 
-SPACE, LETTER, NUMBER, OTHER = range(4)
 #: What follows an apostrophe in the contractions that are words of their own.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Distinct words that a worker remembers; beyond it the memory starts anew.
@@ -36,17 +34,6 @@ REMEMBERED_WORDS = 400_000
 _NO_PAIR = np.int32(2**31 - 1)
 
 
-@functools.cache
-def _characters() -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case code point and class of every code point."""
-    points = [chr(c) if not 0xD800 <= c < 0xE000 else " " for c in range(0x110000)]
-    lower = np.array([ord(x) if len(x := c.lower()) == 1 else ord(c) for c in points], np.uint32)
-    first = np.array([unicodedata.category(c)[0] for c in points])
-    kind = np.select([first == "L", first == "N"], [LETTER, NUMBER], OTHER).astype(np.uint8)
-    kind[[m.start() for m in regex.finditer(r"\s", "".join(points))]] = SPACE
-    return lower, kind[lower]
-
-
 def _byte_symbols() -> list[str]:
     """The printable character that stands for each byte: itself where it is
     printable in Latin-1, else the next free one from U+0100 on."""
@@ -153,9 +140,9 @@ class WordBpe:
         """Runs of letters, single numbers, runs of other marks, and contractions."""
         begins = np.ones(len(points), bool)
         np.not_equal(kind[1:], kind[:-1], out=begins[1:])
-        begins |= kind == NUMBER
+        begins |= kind == flat.NUMBER
         quotes = np.flatnonzero(points[:-1] == 0x27)
-        quotes = quotes[begins[quotes] & (kind[quotes + 1] == LETTER)]
+        quotes = quotes[begins[quotes] & (kind[quotes + 1] == flat.LETTER)]
         if len(quotes):
             padded = np.concatenate((points, np.zeros(2, points.dtype)))
             for tail in CONTRACTIONS:
@@ -165,11 +152,11 @@ class WordBpe:
                 begins[after[after < len(points)]] = True
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(points))
-        solid = kind[starts] != SPACE
+        solid = kind[starts] != flat.SPACE
         return starts[solid], ends[solid]
 
     def _encode_chunk(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        lower, kinds = _characters()
+        lower, kinds = flat.characters()
         joined = "\n".join(texts)
         if not unicodedata.is_normalized("NFC", joined) or "İ" in joined:
             texts = [unicodedata.normalize("NFC", t).replace("İ", "i̇") for t in texts]

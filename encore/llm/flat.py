@@ -7,12 +7,17 @@ tab, form feed and carriage return, as they stand in the text's UTF-8 form.
 
 from __future__ import annotations
 
+import functools
+import unicodedata
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 
+#: Classes of characters.
+SPACE, LETTER, NUMBER, OTHER = range(4)
 #: Characters that one round of array work holds, so arrays stay a few MB each.
 CHUNK_CHARS = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -21,6 +26,17 @@ _MASK = (1 << 64) - 1
 _SEPARATOR = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 
 
+@functools.cache
+def characters() -> tuple[np.ndarray, np.ndarray]:
+    """Lower-case code point and class of every code point."""
+    points = [chr(c) if not 0xD800 <= c < 0xE000 else " " for c in range(0x110000)]
+    lower = np.array([ord(x) if len(x := c.lower()) == 1 else ord(c) for c in points], np.uint32)
+    first = np.array([unicodedata.category(c)[0] for c in points])
+    kind = np.select([first == "L", first == "N"], [LETTER, NUMBER], OTHER).astype(np.uint8)
+    kind[[m.start() for m in regex.finditer(r"\s", "".join(points))]] = SPACE
+    return lower, kind[lower]
+
+
 def chunks(lengths: Sequence[int], limit: int = CHUNK_CHARS) -> Iterator[slice]:
     """Consecutive slices of texts of about ``limit`` characters; a longer text
     is a slice of its own."""

@@ -12,9 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, digests, packing, simhash
+from encore.llm import bpe, digests, language, packing, passages, simhash, urls, vectors
 
 WORD_BPE = "word_bpe_49k.json"
+#: Crawl rules by host and path.
+URL_RULES = (
+    urls.Rule("org", "/", urls.ALLOW),
+    urls.Rule("example.org", "/es/", urls.BLOCK),
+    urls.Rule("example.org", "/en/1", urls.BLOCK),
+    urls.Rule("com", "/fr/", urls.ALLOW),
+    urls.Rule("com", "/de/", urls.BLOCK),
+)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -50,3 +58,28 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash over four-word shingles and its group of near duplicates."""
     found = simhash.near_duplicates(read(spark, folder, "documents"), shingle=4, radius=4)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL may be crawled, and by which rule or template."""
+    return urls.judge(read(spark, folder, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    rows = read(spark, folder, "embeddings")
+    return vectors.nearest(rows, rows.where("vec_id % 100 = 0"), k=10)
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, by a model fitted on three quarters of them."""
+    docs = read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.fit(docs.where(~held_out))
+    found = language.identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat a passage of an earlier one."""
+    return passages.count_repeats(read(spark, folder, "documents"))
