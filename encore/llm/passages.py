@@ -11,7 +11,7 @@ are read again:
    passages of that document;
 3. passages are dealt to shards.  A shard compiles tiles of its passages, one of which
    lies in every window, into an Aho-Corasick automaton and streams the documents that
-   share a phrase with it.  Each hit is extended as far as the words agree.
+   share a phrase with it.  The windows around each hit are compared with its own.
 
 Busy shards are copied, and their documents dealt to the copies.
 """
@@ -140,41 +140,38 @@ def _letters(hashes: np.ndarray) -> str:
 
 
 class PassageFinder:
-    """An automaton over the tiles of passages; each passage has its document's key."""
+    """An automaton over the tiles of passages, which come with their documents' keys."""
 
     def __init__(self, keys: Sequence[int], texts: Sequence[bytes]):
-        words = flat.words(texts)
-        self.keys, hashes, first = keys, words[2], words[3]
-        self.passages = [hashes[a:b] for a, b in zip(first, first[1:])]
-        tiles: dict[str, list[tuple[int, int]]] = {}
-        for number, passage in enumerate(self.passages):
-            letters = _letters(passage)
-            for start in range(0, len(passage) - TILE + 1, TILE):
-                tiles.setdefault(letters[start : start + TILE], []).append((number, start))
+        words = Words(texts)
+        windows = flat.gram_hashes(words.hashes, WINDOW)[words.window]
+        order = np.argsort(windows)
+        self._windows, self._keys = windows[order], np.array(keys, np.int64)[words.text[words.window]][order]
         self._automaton = ahocorasick.Automaton()
-        for tile, places in tiles.items():
-            self._automaton.add_word(tile, places)
+        letters = _letters(words.hashes)
+        for begin, end in zip(words.first, words.first[1:]):
+            for start in range(begin, end - TILE + 1, TILE):
+                self._automaton.add_word(letters[start : start + TILE], True)
         self._automaton.make_automaton()
 
-    def spans(self, key: int, words: np.ndarray) -> list[tuple[int, int]]:
-        """Word spans of at least a window that passages of smaller keys hold."""
-        found, done = [], {}
-        for end, places in self._automaton.iter(_letters(words)) if len(words) >= WINDOW and len(self._automaton) else ():
-            at = end - TILE + 1
-            for number, start in places:
-                shift = at - start
-                if self.keys[number] >= key or done.get((number, shift), -1) > at:
-                    continue
-                passage = self.passages[number]
-                low, high = max(0, -shift), min(len(passage), len(words) - shift)
-                differ = np.flatnonzero(words[low + shift : high + shift] != passage[low:high]) + low
-                cut = np.searchsorted(differ, start)
-                left = differ[cut - 1] + 1 if cut else low
-                right = differ[cut] if cut < len(differ) else high
-                done[number, shift] = right + shift
-                if right - left >= WINDOW:
-                    found.append((int(left + shift), int(right + shift)))
-        return found
+    def spans(self, key: int, words: np.ndarray) -> np.ndarray:
+        """Word spans (start, end, start, end, ...) that passages of smaller keys hold.
+        The automaton finds tiles; the windows around them are compared by hash, so
+        passages that have a tile in common cost no more than one."""
+        count = len(words) - WINDOW + 1
+        if count <= 0 or not len(self._windows):
+            return np.zeros(0, np.int64)
+        ends = np.array([end for end, _ in self._automaton.iter(_letters(words))], np.int64) + 1
+        near = np.zeros(len(words) + 1, np.int64)
+        np.add.at(near, np.maximum(ends - WINDOW, 0), 1)
+        np.add.at(near, ends - TILE + 1, -1)
+        starts = np.flatnonzero(np.cumsum(near)[:count])
+        windows = flat.gram_hashes(words, WINDOW)[starts]
+        at = np.minimum(np.searchsorted(self._windows, windows), len(self._windows) - 1)
+        starts = starts[(self._windows[at] == windows) & (self._keys[at] < key)]
+        first = np.flatnonzero(np.diff(starts, prepend=-2) > 1)
+        last = np.append(first[1:], len(starts)) - 1
+        return np.column_stack((starts[first], starts[last] + WINDOW)).ravel() if len(starts) else starts
 
 
 def _located(rows: DataFrame) -> DataFrame:
@@ -194,9 +191,10 @@ def _located(rows: DataFrame) -> DataFrame:
                     texts.append(passage)
                     continue
                 finder = finder or PassageFinder(keys, texts)
-                if more := finder.spans(key, hashes[first[i] : first[i + 1]]):
+                more = finder.spans(key, hashes[first[i] : first[i + 1]])
+                if len(more):
                     found_in.append(key)
-                    spans.append(np.array(more, np.int64).ravel())
+                    spans.append(more)
             yield pa.RecordBatch.from_arrays([pa.array(found_in, pa.int64()), _lists(spans)], names=["doc_id", "spans"])
 
     return rows.mapInArrow(run, "doc_id bigint, spans array<bigint>")
