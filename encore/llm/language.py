@@ -82,12 +82,13 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=1, keepdims=True)
 
 
-def follow_the_leader(features: np.ndarray, target: np.ndarray, classes: int) -> np.ndarray:
-    """Weights of a multinomial logistic regression; ``target`` holds class numbers."""
+def follow_the_leader(features: np.ndarray, target: np.ndarray, classes: int, learnt: np.ndarray) -> np.ndarray:
+    """Weights of a multinomial logistic regression on the rows numbered in ``learnt``;
+    ``target`` holds class numbers."""
     z, n = np.zeros((2, features.shape[1], classes), np.float64)
     weights = np.zeros_like(z)
     for seed in range(PASSES):
-        for rows in np.array_split(np.random.default_rng(seed).permutation(len(target)), -(-len(target) // BATCH)):
+        for rows in np.array_split(np.random.default_rng(seed).permutation(learnt), -(-len(learnt) // BATCH)):
             error = softmax(features[rows] @ weights)
             error[np.arange(len(rows)), target[rows]] -= 1
             slope = features[rows].T @ error
@@ -146,7 +147,7 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str
         features[start : start + 256] = model.features(features[start : start + 256])
     target = np.array([languages.index(r["lang"]) for r in rows])
     aside = np.arange(len(rows)) % FIT_ASIDE == 0 if len(rows) > FIT_ASIDE else np.zeros(len(rows), bool)
-    model.weights = follow_the_leader(features[~aside], target[~aside], len(languages))
+    model.weights = follow_the_leader(features, target, len(languages), np.flatnonzero(~aside))
     if aside.any():
         scores, truth = features[aside] @ model.weights, target[aside]
         loss = lambda t: -np.log(softmax(scores / t)[np.arange(len(truth)), truth] + 1e-12).mean()
