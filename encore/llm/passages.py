@@ -10,8 +10,8 @@ are read again:
    the recurring ones and names the first document of each; consecutive ones form
    passages of that document;
 3. passages are dealt to shards.  A shard compiles tiles of its passages, one of which
-   lies in every window, into an Aho-Corasick automaton and streams the documents that
-   share a phrase with it.  The windows around each hit are compared with its own.
+   lies in every window, into an Aho-Corasick automaton and streams those stretches of
+   all documents that share a phrase with it.  The windows around each hit are compared with its own.
 
 Busy shards are copied, and their documents dealt to the copies.
 """
@@ -174,16 +174,43 @@ class PassageFinder:
         return np.column_stack((starts[first], starts[last] + WINDOW)).ravel() if len(starts) else starts
 
 
+def _stretches(documents: DataFrame) -> DataFrame:
+    """The stretches of each document (doc_id, text, wanted: phrases with the shards that
+    know them) that a shard has to read: _shard, doc_id, text, start (in words)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in flat.text_batches(batches, 1):
+            words = Words(_texts(batch, 1))
+            phrases, text = words.phrases(), words.text[words.window]
+            edges = np.searchsorted(text, np.arange(batch.num_rows + 1))
+            wanted = batch.column(2)
+            shards, known = (wanted.flatten().field(n).to_numpy(zero_copy_only=False) for n in (0, 1))
+            sizes = np.cumsum([0, *(len(w) for w in wanted)])
+            rows = []
+            for i in range(batch.num_rows):
+                own, mine = shards[sizes[i] : sizes[i + 1]], known[sizes[i] : sizes[i + 1]]
+                for shard in np.unique(own):
+                    starts = words.window[edges[i] : edges[i + 1]][np.isin(phrases[edges[i] : edges[i + 1]], mine[own == shard])]
+                    for part in np.split(starts, np.flatnonzero(np.diff(starts) > TILE) + 1):
+                        cut = words.joined[words.starts[part[0]] : words.ends[part[-1] + WINDOW - 1]]
+                        rows.append((shard, i, cut, part[0] - words.first[i]))
+            shard, row, cut, start = zip(*rows) if rows else ((),) * 4
+            columns = [pa.array(shard, pa.int64()), batch.column(0).take(pa.array(row, pa.int64())), pa.array(cut, pa.binary()), pa.array(start, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["_shard", "doc_id", "text", "start"])
+
+    return documents.select("doc_id", "text", "wanted").mapInArrow(run, "_shard bigint, doc_id bigint, text binary, start bigint")
+
+
 def _located(rows: DataFrame) -> DataFrame:
-    """Run each shard's automaton over its documents.  ``rows`` (shard, doc_id, passage,
-    text) are sorted so that a shard's passages come before its documents."""
+    """Run each shard's automaton over its stretches.  ``rows`` (shard, doc_id, passage, text,
+    start) are sorted so that a shard's passages come before the stretches of documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, keys, texts, finder = None, [], [], None
         for batch in flat.text_batches(batches, 3):
             hashes, first = flat.words(_texts(batch, 3))[2:4]
             found_in, spans = [], []
-            for i, (own, key, passage) in enumerate(zip(*(batch.column(c).to_pylist() for c in range(3)))):
+            for i, (own, key, passage, start) in enumerate(zip(*(batch.column(c).to_pylist() for c in (0, 1, 2, 4)))):
                 if own != shard:
                     shard, keys, texts, finder = own, [], [], None
                 if passage is not None:
@@ -194,7 +221,7 @@ def _located(rows: DataFrame) -> DataFrame:
                 more = finder.spans(key, hashes[first[i] : first[i + 1]])
                 if len(more):
                     found_in.append(key)
-                    spans.append(more)
+                    spans.append(more + start)
             yield pa.RecordBatch.from_arrays([pa.array(found_in, pa.int64()), _lists(spans)], names=["doc_id", "spans"])
 
     return rows.mapInArrow(run, "doc_id bigint, spans array<bigint>")
@@ -209,12 +236,13 @@ def repeated_spans(docs: DataFrame, surveyed: DataFrame) -> DataFrame:
     found = stored(passages(candidates, recurring_windows(candidates)), "passages")
     shards = 1 + (found.agg(F.sum("n_words")).first()[0] or 0) // SHARD_WORDS
     found = found.withColumn("_shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-    wanted = links.join(found.select(F.explode("phrases").alias("phrase"), "_shard").distinct(), "phrase").select("doc_id", "_shard").distinct()
-    copies = wanted.groupBy("_shard").agg((1 + F.floor(F.count("*") / SHARD_DOCUMENTS)).alias("_copies"))
-    streamed = candidates.join(wanted, "doc_id").join(F.broadcast(copies), "_shard").select(
-        F.xxhash64("_shard", F.pmod(F.xxhash64("doc_id"), "_copies")).alias("shard"), "doc_id", F.lit(None).cast("binary").alias("passage"), "text")
+    wanted = links.join(found.select(F.explode("phrases").alias("phrase"), "_shard").distinct(), "phrase")
+    copies = wanted.groupBy("_shard").agg((1 + F.floor(F.approx_count_distinct("doc_id") / SHARD_DOCUMENTS)).alias("_copies"))
+    reading = candidates.join(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("_shard", "phrase")).alias("wanted")), "doc_id")
+    copy = F.pmod(F.xxhash64("doc_id"), "_copies")
+    streamed = _stretches(reading).join(F.broadcast(copies), "_shard").select(F.xxhash64("_shard", copy).alias("shard"), "doc_id", F.lit(None).cast("binary").alias("passage"), "text", "start")
     dealt = found.join(F.broadcast(copies), "_shard").withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1)))
-    dealt = dealt.select(F.xxhash64("_shard", "_copy").alias("shard"), "doc_id", "passage", F.lit(None).cast("string").alias("text"))
+    dealt = dealt.select(F.xxhash64("_shard", "_copy").alias("shard"), "doc_id", "passage", F.lit(None).cast("binary").alias("text"), F.lit(0).cast("bigint").alias("start"))
     rows = dealt.union(streamed).repartition("shard").sortWithinPartitions("shard", F.col("passage").isNull())
     return _located(rows).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
