@@ -28,16 +28,17 @@ def half_even_div(num: str | Column, den: str | Column, places: int, scale: int
     """``num * scale / den`` rounded half-even to ``places`` decimals, computed
     exactly on integers; NULL when ``den`` is 0 or NULL.  Both inputs must be
     integral (counts, sums of whole seconds, units of 1/10,000)."""
-    n = _col(num).cast("long") * F.lit(int(scale) * 10**places)
-    d = _col(den).cast("long")
-    sign = F.signum(n) * F.signum(d)
-    an, ad = F.abs(n), F.abs(d)
-    q = ((an - an % ad) / ad).cast("long")
+    whole = "decimal(38,0)"
+    n = (_col(num).cast(whole) * F.lit(int(scale) * 10**places).cast("decimal(19,0)")).cast(whole)
+    d = _col(den).cast(whole)
+    an, ad = F.abs(n), F.nullif(F.abs(d), F.lit(0).cast(whole))
     r = an % ad
-    bump = (r * 2 > ad) | ((r * 2 == ad) & (q % 2 == 1))
-    rounded = q + F.when(bump, F.lit(1)).otherwise(F.lit(0))
-    value = sign * rounded / F.lit(float(10**places))
-    return F.when(d.isNull() | (d == 0), F.lit(None).cast("double")).otherwise(value.cast("double"))
+    q = ((an - r) / ad).cast(whole)
+    rest = ad - r
+    bump = (r > rest) | ((r == rest) & (q % 2 == 1))
+    rounded = (q + F.when(bump, 1).otherwise(0)).cast("double")
+    negative = (n < 0) != (d < 0)
+    return F.when(negative, -rounded).otherwise(rounded) / F.lit(float(10**places))
 
 
 def rate_units(rate: str | Column) -> Column:
@@ -48,4 +49,4 @@ def rate_units(rate: str | Column) -> Column:
 def exact_mean_4(units_sum: str | Column, n: str | Column) -> Column:
     """Mean of 4-place rates from the sum of their 1/10,000ths and their count,
     rounded half-even to 4 places."""
-    return half_even_div(units_sum, _col(n) * F.lit(10000), 4)
+    return half_even_div(units_sum, n, 0) / F.lit(10000.0)

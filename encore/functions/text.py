@@ -85,5 +85,4 @@ def to_decimal(c: str | Column, precision: int = 18, scale: int = 2) -> Column:
     plain or exponent number (including '', 'abc', 'NaN') becomes NULL.  The
     value is rounded half-up to ``scale`` places."""
     s = strip(c)
-    parsed = F.when(s.rlike(_NUMBER), s.try_cast("decimal(38,10)"))
-    return F.round(parsed, scale).try_cast(f"decimal({precision},{scale})")
+    return F.when(s.rlike(_NUMBER), s.try_cast(f"decimal({precision},{scale})"))

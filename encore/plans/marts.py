@@ -353,20 +353,20 @@ def revenue_by_plan(fact_payments: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_listeners(fact_plays: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per play day: estimated distinct listeners (HyperLogLog++, relative
-    standard deviation ``rsd``) and the exact plays."""
+def approx_daily_listeners(fact_plays: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Per play day: estimated distinct listeners and the exact plays.  The
+    sketch has 2**lg_size registers (14: a standard error of about 0.8%)."""
     return fact_plays.groupBy(F.to_date("played_at").alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_size)).cast("double").alias("listeners_approx"),
         F.count(F.lit(1)).alias("plays"),
     )
 
 
-def approx_song_listeners(fact_plays: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_song_listeners(fact_plays: DataFrame, lg_size: int = 14) -> DataFrame:
     """Per song: estimated distinct listeners and exact plays.  The sketch is
     merged from partial sketches, so a hot song costs no more than others."""
     return fact_plays.groupBy("song_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("listeners_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_size)).cast("double").alias("listeners_approx"),
         F.count(F.lit(1)).alias("plays"),
     )
 

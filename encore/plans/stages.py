@@ -30,8 +30,8 @@ def bronze_to_silver(
     landed: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Clean every landed table into silver with a quarantine.  Event tables
-    are cleaned per processing date and overwrite only the dates present;
-    catalogs are overwritten whole (an empty result included).  ``landed``
+    are cleaned per processing date, catalogs from their newest landed batch;
+    every table is replaced whole, so no date keeps rows that are no longer valid.  ``landed``
     gives the landed tables directly (for example a source folder that is
     already a landing area); by default they are read from ``root``'s bronze
     with their declared schemas.  Returns (table_name, rows_in, rows_out,
@@ -41,7 +41,10 @@ def bronze_to_silver(
     def bronze(table: str) -> DataFrame:
         if landed is not None:
             return landed[table]
-        return lake.read_bronze(spark, root, table).drop("extract_run")
+        rows = lake.read_bronze(spark, root, table)
+        if table in CATALOG_TABLES:  # a catalog lands whole with every run
+            rows = lake.latest_snapshot(rows, "extract_run")
+        return rows.drop("extract_run")
 
     songs_raw = bronze("songs")
     for table in (*CATALOG_TABLES, *EVENT_TABLES):
@@ -52,10 +55,9 @@ def bronze_to_silver(
             clean, rejected = cleaners.clean(raw, table, as_of)
         per_day = "batch_date" if "batch_date" in clean.columns else None
         rows_in = raw.count()
-        rows_out = lake.write_counted(clean, lake.path(root, "silver", table), per_day, f"silver_{table}")
-        rows_error = lake.write_counted(
-            rejected, lake.path(root, "silver", "_rejected", table), "batch_date" if "batch_date" in rejected.columns else None,
-            f"rejected_{table}",
+        rows_out = lake.write_partitioned(clean, lake.path(root, "silver", table), per_day)
+        rows_error = lake.write_partitioned(
+            rejected, lake.path(root, "silver", "_rejected", table), "batch_date" if "batch_date" in rejected.columns else None
         )
         counts.append((table, rows_in, rows_out, rows_error, rows_in - rows_out - rows_error))
     audit = spark.createDataFrame(counts, AUDIT_DDL)
@@ -66,7 +68,7 @@ def bronze_to_silver(
 def read_silver(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A silver table; an empty one (written with no rows) reads with the
     cleaner's columns."""
-    return spark.read.schema(silver_schema(spark, table)).parquet(lake.path(root, "silver", table))
+    return spark.read.schema(silver_schema(spark, table)).parquet(lake.path(root, "silver", table)).drop(lake.MONTH)
 
 
 def silver_schema(spark: SparkSession, table: str):
@@ -81,7 +83,7 @@ GOLD_COUNTS_DDL = "batch_date date, gold_table string, rows_in bigint, rows_drop
 
 def silver_to_gold(spark: SparkSession, root: str, min_seconds: int = plays.QUALIFYING_SECONDS) -> DataFrame:
     """Build the five gold aggregates per processing date from silver and
-    write each partitioned by batch_date (overwriting only those dates).
+    replace their tables, stored by month of batch_date.
     Returns per date and aggregate: rows received, plays dropped by the
     20-second rule, and rows written."""
     clean = read_silver(spark, root, "play_history")
@@ -239,7 +241,7 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     for name, df in frames.items():
         if name == "segment_summary":
             df = marts.segment_summary(spark.read.parquet(lake.path(root, "marts", "user_segmentation")))
-        n = lake.write_counted(df, lake.path(root, "marts", name), None, f"mart_{name}")
+        n = lake.write_partitioned(df, lake.path(root, "marts", name), None)
         counts.append((name, n))
     return spark.createDataFrame(counts, "mart_name string, row_count bigint")
 
@@ -257,12 +259,15 @@ def run_etl(
     """One run of the whole pipeline: land (from the last committed mark to
     ``started_at``, fixed before anything is read), then silver, gold,
     warehouse and marts over everything landed.  Stages already recorded for
-    this run are skipped, so a stopped run started again with the same run id
-    finishes without loading twice.  Returns per stage rows in, out and in
+    this run are skipped, so a stopped run started again finishes without
+    loading twice; without a ``run_id`` the unfinished run is taken up.  Returns per stage rows in, out and in
     error."""
     started_at = started_at or dt.datetime.now().replace(microsecond=0)
     window = lake.next_extract_window(spark, root).limit(1).collect()
     done = lake.read_or_empty(spark, lake.path(root, "_stages"), STAGES_DDL)
+    stopped = done.groupBy("run_id").agg(F.count_if(F.col("stage") == STAGE_ORDER[-1]).alias("ended")).where("ended = 0")
+    if run_id is None:  # a run that stopped after landing is finished first
+        run_id = stopped.agg(F.max("run_id")).first()[0]
     if run_id is None:
         run_id = int(window[0]["next_run_id"]) if window else 1
         lo = window[0]["next_extract_from"] if window else lake.FIRST_LOWER_BOUND

@@ -4,13 +4,13 @@ warehouse tables, and marts.
 
 Layout under one root folder::
 
-    bronze/<table>/extract_run=<run>/[batch_date=<day>/]   landed rows, unchanged
+    bronze/<table>/extract_run=<run>                     landed rows, unchanged
     bronze/_manifest                                     one row per landed batch
     bronze/_marks                                        one row per committed run
-    silver/<table>[/batch_date=<day>]                    clean rows
-    silver/_rejected/<table>/batch_date=<day>            quarantine
-    gold/<aggregate>/batch_date=<day>
-    warehouse/<table>/v=<n>  and  warehouse/_versions    versioned tables
+    silver/<table>[/batch_month=<yyyyMM>]                clean rows
+    silver/_rejected/<table>/batch_month=<yyyyMM>        quarantine
+    gold/<aggregate>/batch_month=<yyyyMM>
+    warehouse/<table>/v<n>-<id>  and  warehouse/_versions    versioned tables
     marts/<mart>
 
 Everything is Parquet and written by Spark.  Small bookkeeping tables
@@ -22,9 +22,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -98,8 +99,7 @@ def land_bronze(
     hi: dt.datetime,
 ) -> DataFrame:
     """Land one extraction run: event rows with lo < time <= hi and whole
-    catalog snapshots, unchanged, under ``bronze/<table>/extract_run=<run>``
-    (events and snapshots partitioned by their batch_date).  Appends one
+    catalog snapshots, unchanged, under ``bronze/<table>/extract_run=<run>``.  Appends one
     manifest row per non-empty batch, then commits the run mark last; an
     exception leaves the mark where it was.  Returns the run's manifest rows.
     """
@@ -110,16 +110,8 @@ def land_bronze(
         if batch.isEmpty():
             continue
         target = path(root, "bronze", table, f"extract_run={run_id}")
-        observed = batch
-        if "batch_date" in batch.columns:
-            # Rebalance lets adaptive execution merge small days and split
-            # big ones into files of the advisory size.
-            writer = observed.hint("rebalance", "batch_date").write.mode("overwrite").partitionBy("batch_date")
-        else:
-            writer = observed.write.mode("overwrite")
-        writer.parquet(target)
-        landed = spark.read.parquet(target).count()
-        manifest_rows.append((created, table, int(landed), int(run_id), lo, hi, target))
+        landed = write_partitioned(batch, target, None)
+        manifest_rows.append((created, table, landed, int(run_id), lo, hi, target))
     manifest = spark.createDataFrame(manifest_rows, MANIFEST_DDL)
     manifest.write.mode("append").parquet(path(root, "bronze", "_manifest"))
     mark = spark.createDataFrame([(int(run_id), lo, hi, dt.datetime.now().replace(microsecond=0))], MARKS_DDL)
@@ -134,7 +126,8 @@ def next_extract_window(spark: SparkSession, root: str, tables=EVENT_TABLES) ->
     new run re-extracts their window."""
     marks = read_or_empty(spark, path(root, "bronze", "_marks"), MARKS_DDL)
     manifest = read_or_empty(spark, path(root, "bronze", "_manifest"), MANIFEST_DDL)
-    committed = manifest.join(marks.select("run_id"), "run_id", "left_semi")
+    # A run that stopped between its manifest and its mark lists its batches twice.
+    committed = manifest.dropDuplicates(["run_id", "source_table"]).join(marks.select("run_id"), "run_id", "left_semi")
     last = marks.agg(
         F.coalesce(F.max("extract_to"), F.lit(FIRST_LOWER_BOUND).cast("timestamp_ntz")).alias("next_extract_from"),
         (F.coalesce(F.max("run_id"), F.lit(0)) + 1).alias("next_run_id"),
@@ -174,29 +167,29 @@ def latest_snapshot(df: DataFrame, day: str = "batch_date") -> DataFrame:
 
 # Silver, gold and marts ---------------------------------------------------------------
 
-def write_partitioned(df: DataFrame, target: str, by: str | None = "batch_date") -> None:
-    """Overwrite ``target``; with ``by``, only the partitions present in ``df``
-    are replaced (dynamic partition overwrite), so re-processing one day never
-    touches the others.  An empty result still writes (an empty table)."""
-    if by:
-        # Rebalance lets adaptive execution merge small days and split big
-        # ones into files of the advisory size before the partitioned write.
-        writer = df.hint("rebalance", by).write.mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(by)
-    else:
-        writer = df.write.mode("overwrite")
-    writer.parquet(target)
+MONTH = "batch_month"
 
 
-def write_counted(df: DataFrame, target: str, by: str | None, name: str) -> int:
-    """Write like :func:`write_partitioned` and return the rows now in the
-    written partitions (a Parquet row count, answered from file footers)."""
-    write_partitioned(df, target, by)
-    written = df.sparkSession.read.schema(df.schema).parquet(target)
+def _month(day) -> Column:
+    return F.date_format(day, "yyyyMM").cast("int")
+
+
+def write_partitioned(df: DataFrame, target: str, by: str | None = "batch_date") -> int:
+    """Replace the table at ``target`` and return the rows written, counted while
+    they are written.  With ``by``, rows are stored by month of that date: few
+    folders, and a reader of one date skips the other months.  A date that lost
+    its last row is gone too, and an empty result leaves an empty table."""
+    written = Observation()
+    writer = df
     if by:
-        days = df.select(by).distinct()
-        written = written.join(days, by, "left_semi")
-    return written.count()
+        # Rebalance lets adaptive execution merge small months and split big
+        # ones into files of the advisory size before the partitioned write.
+        writer = writer.withColumn(MONTH, _month(by)).hint("rebalance", MONTH)
+    writer = writer.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    if by:
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(MONTH)
+    writer.parquet(target)
+    return int(written.get.get("rows") or 0)
 
 
 # Versioned tables ------------------------------------------------------------------------
@@ -221,7 +214,7 @@ def write_versioned(spark: SparkSession, df: DataFrame, root: str, table: str, b
     """Write ``df`` as the next version of ``table``, beside (never over) the
     version it may have been computed from, then record the version."""
     v, _ = latest_version(spark, root, table)
-    target = path(root, "warehouse", table, f"v={v + 1}")
+    target = path(root, "warehouse", table, f"v{v + 1}-{uuid.uuid4().hex}")
     writer = df.write.mode("errorifexists")
     if by:
         writer = writer.partitionBy(by)
@@ -233,7 +226,7 @@ def write_versioned(spark: SparkSession, df: DataFrame, root: str, table: str, b
 
 __all__ = [
     "CATALOG_TABLES", "EVENT_TABLES", "extract_window", "land_bronze", "latest_snapshot", "next_extract_window",
-    "raw_schema", "read_bronze", "read_jdbc_table", "read_versioned", "write_counted", "write_partitioned",
+    "raw_schema", "read_bronze", "read_jdbc_table", "read_versioned", "write_partitioned",
     "write_versioned",
 ]
 
@@ -274,12 +267,14 @@ def write_landed_json(df: DataFrame, p: str) -> None:
 
 def read_silver_date(spark: SparkSession, p: str, day) -> DataFrame:
     """One processing date of a silver or gold table (partition pruned)."""
-    return spark.read.parquet(p).where(F.col("batch_date") == F.lit(day).cast("date"))
+    day = F.lit(day).cast("date")
+    return spark.read.parquet(p).where((F.col(MONTH) == _month(day)) & (F.col("batch_date") == day)).drop(MONTH)
 
 
 def read_silver_since(spark: SparkSession, p: str, day) -> DataFrame:
     """Processing dates on or after ``day`` (partition pruned)."""
-    return spark.read.parquet(p).where(F.col("batch_date") >= F.lit(day).cast("date"))
+    day = F.lit(day).cast("date")
+    return spark.read.parquet(p).where((F.col(MONTH) >= _month(day)) & (F.col("batch_date") >= day)).drop(MONTH)
 
 
 def read_csv_table(spark: SparkSession, p: str, schema: StructType | str) -> DataFrame:

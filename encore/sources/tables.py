@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.schemas import RAW_DDL, raw_schema
@@ -26,11 +27,9 @@ def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def read_optional(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Like :func:`read_raw`, but a missing table is an empty typed DataFrame."""
-    path = table_path(root, table)
-    if os.path.exists(path) or "://" in path:
-        try:
-            return read_raw(spark, root, table)
-        except Exception as exc:  # a missing remote path raises at analysis
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-    return spark.createDataFrame([], raw_schema(table))
+    try:
+        return read_raw(spark, root, table)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], raw_schema(table))
