@@ -110,8 +110,8 @@ def edit_stability(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict(nothing | {"doc_id": pa.array(keys, pa.int64()), "text": pa.array(starts, pa.string()), "open": pa.array(is_open)})
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if table.num_rows:
+        if whole := [b for b in batches if b.num_rows]:
+            table = pa.Table.from_batches(whole)
             rows = table.to_pydict()
             yield _compared(rows["doc_id"] + rows["doc_id"][:1], rows["text"] + rows["text"][:1]).filter(table.column("open").combine_chunks())
 

@@ -8,7 +8,7 @@ of the fit, makes its probabilities honest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,16 +82,17 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=1, keepdims=True)
 
 
-def follow_the_leader(features: np.ndarray, target: np.ndarray, classes: int, learnt: np.ndarray) -> np.ndarray:
+def follow_the_leader(features: Callable[[np.ndarray], np.ndarray], target: np.ndarray, classes: int, learnt: np.ndarray) -> np.ndarray:
     """Weights of a multinomial logistic regression on the rows numbered in ``learnt``;
-    ``target`` holds class numbers."""
-    z, n = np.zeros((2, features.shape[1], classes), np.float64)
+    ``features`` gives the matrix of some rows, ``target`` holds class numbers."""
+    z, n = np.zeros((2, BUCKETS, classes), np.float64)
     weights = np.zeros_like(z)
     for seed in range(PASSES):
         for rows in np.array_split(np.random.default_rng(seed).permutation(learnt), -(-len(learnt) // BATCH)):
-            error = softmax(features[rows] @ weights)
+            values = features(rows)
+            error = softmax(values @ weights)
             error[np.arange(len(rows)), target[rows]] -= 1
-            slope = features[rows].T @ error
+            slope = values.T @ error
             step = (np.sqrt(n + slope**2) - np.sqrt(n)) / ALPHA
             z += slope - step * weights
             n += slope**2
@@ -140,16 +141,20 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str
     model = Model(languages, np.log((1 + texts) / (1 + frequency)).astype(np.float32) + 1, np.zeros((BUCKETS, max(1, len(languages)))))
     if not languages:
         return model
-    features = np.zeros((len(rows), BUCKETS), np.float32)
-    for i, r in enumerate(rows):
-        features[i, np.frombuffer(r["buckets"], "<u2")] = np.frombuffer(r["counts"], "<u4")
-    for start in range(0, len(rows), 256):
-        features[start : start + 256] = model.features(features[start : start + 256])
+
+    def features(chosen: np.ndarray) -> np.ndarray:
+        counts = np.zeros((len(chosen), BUCKETS), np.float32)
+        for i, r in enumerate(chosen):
+            counts[i, np.frombuffer(rows[r]["buckets"], "<u2")] = np.frombuffer(rows[r]["counts"], "<u4")
+        return model.features(counts)
+
     target = np.array([languages.index(r["lang"]) for r in rows])
-    aside = np.arange(len(rows)) % FIT_ASIDE == 0 if len(rows) > FIT_ASIDE else np.zeros(len(rows), bool)
-    model.weights = follow_the_leader(features, target, len(languages), np.flatnonzero(~aside))
+    number = np.arange(len(rows))
+    aside = number % FIT_ASIDE == 0 if len(rows) > FIT_ASIDE else np.zeros(len(rows), bool)
+    model.weights = follow_the_leader(features, target, len(languages), number[~aside])
     if aside.any():
-        scores, truth = features[aside] @ model.weights, target[aside]
+        scores = np.concatenate([features(part) @ model.weights for part in np.array_split(number[aside], -(-len(rows) // 256))])
+        truth = target[aside]
         loss = lambda t: -np.log(softmax(scores / t)[np.arange(len(truth)), truth] + 1e-12).mean()
         model.temperature = float(min(np.geomspace(0.05, 5, 60), key=loss))
     return model

@@ -135,8 +135,8 @@ def links(values: DataFrame, radius: int) -> DataFrame:
     fingerprint in each shard."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if table.num_rows:
+        if whole := [b for b in batches if b.num_rows]:
+            table = pa.Table.from_batches(whole)
             shard, ids, value = (table.column(i).to_numpy() for i in range(3))
             order = np.lexsort((ids, shard))
             shard, ids, value = shard[order], ids[order], value[order].view(np.uint64)
