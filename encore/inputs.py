@@ -67,7 +67,7 @@ class Inputs:
     @cached_property
     def plays_once(self) -> DataFrame:
         """Each clean play once over all processing dates."""
-        return plays.clean_plays_once(self.raw("play_history"), self.raw("songs"))
+        return plays.clean_plays_once(self.raw("play_history"), plays.song_lookup(self.raw("songs")))
 
     @cached_property
     def qualified_plays(self) -> DataFrame:
@@ -107,11 +107,29 @@ class Warehouse(Inputs):
     def dim_date(self) -> DataFrame:
         return warehouse.dim_date({t: self.clean(t) for t in warehouse.EVENT_TIMES})
 
+    def _keys(self, table: str, member: str) -> DataFrame:
+        """Ids and surrogate keys of a dimension, without its other columns."""
+        ids = cleaners.clean_columns(self.raw(table), table, [f"{member}_id"])
+        return ids.withColumn(f"{member}_key", warehouse.surrogate_key(f"{member}_id"))
+
+    @cached_property
+    def user_keys(self) -> DataFrame:
+        return warehouse.current_user_keys(
+            cleaners.clean_columns(self.raw("users"), "users", ["batch_date", "user_id", "role", "plan"]),
+            cleaners.clean_columns(
+                self.raw("user_profiles"), "user_profiles", ["batch_date", "user_id", "country", "gender"]
+            ),
+        )
+
     @cached_property
     def _fact_plays(self) -> tuple[DataFrame, DataFrame]:
-        return warehouse.fact_plays(
-            self.plays_once, self.dim_user, self.dim_song, self.dim_artist, self.dim_genre, once=True
+        # Artist and genre belong to the song, so their keys are put on the
+        # song lookup and plays are joined to songs once.
+        songs = warehouse.with_song_keys(
+            plays.song_lookup(self.raw("songs")),
+            self._keys("songs", "song"), self._keys("artists", "artist"), self._keys("genres", "genre"),
         )
+        return warehouse.keyed_fact_plays(plays.clean_plays_once(self.raw("play_history"), songs), self.user_keys)
 
     @cached_property
     def fact_plays(self) -> DataFrame:
@@ -119,7 +137,7 @@ class Warehouse(Inputs):
 
     @cached_property
     def _fact_payments(self) -> tuple[DataFrame, DataFrame]:
-        return warehouse.fact_payments(self.clean("payments"), self.dim_user)
+        return warehouse.fact_payments(self.clean("payments"), self.user_keys)
 
     @cached_property
     def fact_payments(self) -> DataFrame:
@@ -127,7 +145,7 @@ class Warehouse(Inputs):
 
     @cached_property
     def _fact_likes(self) -> tuple[DataFrame, DataFrame]:
-        return warehouse.fact_likes(self.clean("likes"), self.dim_user, self.dim_song)
+        return warehouse.fact_likes(self.clean("likes"), self.user_keys, self._keys("songs", "song"))
 
     @cached_property
     def fact_likes(self) -> DataFrame:
@@ -135,7 +153,9 @@ class Warehouse(Inputs):
 
     @cached_property
     def _fact_ad_impressions(self) -> tuple[DataFrame, DataFrame]:
-        return warehouse.fact_ad_impressions(self.clean("ad_impressions"), self.dim_ad, self.dim_user)
+        return warehouse.fact_ad_impressions(
+            self.clean("ad_impressions"), self._keys("ads", "ad"), self.user_keys
+        )
 
     @cached_property
     def fact_ad_impressions(self) -> DataFrame:

@@ -50,19 +50,32 @@ def keep_first(
     ``df`` in their order.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
+    key_cols: list[Column] = []
     fields: list[Column] = []
-    for i, name in enumerate(order):
-        desc = name.startswith("-")
-        col_name = name[1:] if desc else name
-        c = F.col(col_name)
-        fields.append(c.isNull().alias(f"_on{i}"))
-        fields.append((_descending(c, types[col_name]) if desc else c).alias(f"_ov{i}"))
-    for i, name in enumerate(df.columns):
-        fields.append(F.col(name).isNull().alias(f"_cn{i}"))
-        fields.append(F.col(name).alias(f"_cv{i}"))
-
-    key_cols = []
+    # Where each output column is found after the aggregate.  Key columns are
+    # equal within a group, so they are neither compared nor carried.
+    found: dict[str, str] = {}
     for i, k in enumerate(keys):
         key_cols.append((F.col(k) if isinstance(k, str) else k).alias(f"_k{i}"))
-    best = df.groupBy(*key_cols).agg(F.min(F.struct(*fields)).alias("_best"))
-    return best.select(*[F.col(f"_best._cv{i}").alias(name) for i, name in enumerate(df.columns)])
+        if isinstance(k, str):
+            found[k] = f"_k{i}"
+
+    def compare(c: Column) -> str:
+        i = len(fields)
+        fields.extend([c.isNull().alias(f"_n{i}"), c.alias(f"_v{i}")])
+        return f"_best._v{i}"
+
+    for name in order:
+        column = name.removeprefix("-")
+        if column in found:
+            continue
+        if name.startswith("-"):
+            compare(_descending(F.col(column), types[column]))
+        else:
+            found[column] = compare(F.col(column))
+    for name in df.columns:
+        if name not in found:
+            found[name] = compare(F.col(name))
+
+    best = df.groupBy(*key_cols).agg(F.min(F.struct(*(fields or [F.lit(True)]))).alias("_best"))
+    return best.select(*[F.col(found[name]).alias(name) for name in df.columns])

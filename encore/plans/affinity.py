@@ -125,13 +125,14 @@ def user_candidate_songs(users: DataFrame, top_genres: DataFrame, hot: DataFrame
     everyone = no_genre.select("user_id", F.explode(hot_list.scalar()).alias("_c")).select(
         "user_id", "_c.song_id", "_c.hot_rank"
     )
-    return by_genre.unionByName(everyone).distinct()
+    return by_genre.unionByName(everyone)
 
 
 def song_recommendations(candidates: DataFrame, hot: DataFrame, fact_plays: DataFrame, n: int = 10) -> DataFrame:
     """Per user, up to ``n`` candidates the user has never played, by their
     hot-song plays (ties to the ascending song id)."""
-    played = fact_plays.select("user_id", "song_id").distinct()
+    hot_ids = F.broadcast(hot.select("song_id"))
+    played = fact_plays.select("user_id", "song_id").join(hot_ids, "song_id", "left_semi").distinct()
     fresh = candidates.join(played, ["user_id", "song_id"], "left_anti")
     scored = fresh.join(F.broadcast(hot.select("song_id", "plays")), "song_id")
     w = Window.partitionBy("user_id").orderBy(F.col("plays").desc(), F.col("song_id").asc())

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +62,23 @@ class CleanSpec:
     distinct: bool = False
 
 
+def _deciding(spec: CleanSpec, wanted: Sequence[str]) -> list[str]:
+    """The output columns that choose the survivors as far as ``wanted`` can
+    tell: remaining ties go to the least row, compared column by column, so
+    the columns after the last wanted one have no say in it."""
+    later = [c.removeprefix("-") for keys, order in spec.passes[1:] for c in (*keys, *order)]
+    last = max(spec.columns.index(c) for c in (*wanted, *spec.passes[0][0], *later))
+    first_order = [c.removeprefix("-") for c in spec.passes[0][1]]
+    return [c for i, c in enumerate(spec.columns) if i <= last or c in first_order]
+
+
+def clean_columns(raw: DataFrame, table: str, wanted: Sequence[str]) -> DataFrame:
+    """Only the ``wanted`` columns of a de-duplicated clean table, without
+    reading the columns that neither validate nor choose its rows."""
+    spec = SPECS[table]
+    return apply_spec(raw, replace(spec, columns=tuple(_deciding(spec, wanted))))[0].select(*wanted)
+
+
 def apply_spec(raw: DataFrame, spec: CleanSpec, as_of: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """Run a cleaner: returns (clean rows, rejected rows with ``reject_reason``).
 

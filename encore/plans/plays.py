@@ -53,26 +53,31 @@ def song_lookup(songs_raw: DataFrame) -> DataFrame:
     return latest.select("song_id", "duration", "artist_id", "genre_id")
 
 
-def play_identity(df: DataFrame) -> list[Column]:
+def _added(lookup: DataFrame) -> list[str]:
+    return [c for c in lookup.columns if c not in ("song_id", "duration", "artist_id", "genre_id")]
+
+
+def play_identity() -> list[str | Column]:
     """The identity of a play: its play_id, or (user_id, song_id, played_at)
     for a play without one.  Falling back row by row keeps id-less plays
     apart instead of merging them all into one."""
     fallback = F.when(F.col("play_id").isNull(), F.struct("user_id", "song_id", "played_at"))
-    return [F.col("play_id"), fallback]
+    return ["play_id", fallback]
 
 
 def validate_and_derive(
     plays_raw: DataFrame,
-    songs_raw: DataFrame,
+    lookup: DataFrame,
     completed_at: float = COMPLETED_AT,
     skipped_at: float = SKIPPED_AT,
 ) -> tuple[DataFrame, DataFrame]:
     """Valid plays with song columns, completion and clock columns (before
-    sessions and de-duplication), and the rejected input rows with
+    sessions and de-duplication), and the rejected input rows.  ``lookup`` is
+    a :func:`song_lookup`; columns added to it are carried along.  Rejects have
     ``reject_reason``: 'invalid' for a failed field rule, 'unknown_song' when
     the fields pass but the song is missing or has no positive duration."""
     plays = plays_raw.select(*RAW_PLAY_COLUMNS)
-    songs = song_lookup(songs_raw).withColumnRenamed("song_id", "_song_id")
+    songs = lookup.withColumnRenamed("song_id", "_song_id")
     joined = plays.join(songs, plays["song_id"] == songs["_song_id"], "left").drop("_song_id")
     kept, rejected = split_valid(
         joined,
@@ -96,6 +101,7 @@ def validate_and_derive(
         rate.alias("completion_rate"),
         F.hour("played_at").alias("hour_of_day"),
         weekday("played_at").alias("day_of_week"),
+        *_added(lookup),
     )
     return derived, rejected
 
@@ -117,7 +123,7 @@ def clean_play_history(
 
     With ``sessions=False`` ``session_id`` is NULL and the session scan is
     skipped (loads that do not need it)."""
-    derived, rejected = validate_and_derive(plays_raw, songs_raw, completed_at, skipped_at)
+    derived, rejected = validate_and_derive(plays_raw, song_lookup(songs_raw), completed_at, skipped_at)
     if sessions:
         numbered = gaps_and_sessions(derived, ["batch_date", "user_id"], "played_at", gap_minutes)
         # The label's date is that of the lowest user's earliest play of the
@@ -136,18 +142,19 @@ def clean_play_history(
     else:
         with_session = derived.withColumn("session_id", F.lit(None).cast("string"))
     silver = with_session.select(*CLEAN_PLAY_COLUMNS)
-    silver = keep_first(silver, [F.col("batch_date"), *play_identity(silver)], SURVIVOR_ORDER)
+    silver = keep_first(silver, ["batch_date", *play_identity()], SURVIVOR_ORDER)
     return silver, rejected
 
 
-def clean_plays_once(plays_raw: DataFrame, songs_raw: DataFrame) -> DataFrame:
+def clean_plays_once(plays_raw: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each valid play once over all processing dates, as cleaning per date
     and then keeping the earliest date's row would give, in one aggregate:
     per play identity the least row by (batch_date, then the per-date
-    survivor order).  ``session_id`` is NULL."""
-    derived, _ = validate_and_derive(plays_raw, songs_raw)
-    rows = derived.withColumn("session_id", F.lit(None).cast("string")).select(*CLEAN_PLAY_COLUMNS)
-    return keep_first(rows, play_identity(rows), ("batch_date", *SURVIVOR_ORDER))
+    survivor order).  Columns added to the song lookup follow the others;
+    there is no ``session_id``."""
+    derived, _ = validate_and_derive(plays_raw, lookup)
+    rows = derived.select(*CLEAN_PLAY_COLUMNS[:-1], *_added(lookup))
+    return keep_first(rows, play_identity(), ("batch_date", *SURVIVOR_ORDER))
 
 
 def qualified_plays(clean: DataFrame, min_seconds: int = QUALIFYING_SECONDS) -> DataFrame:
@@ -163,7 +170,7 @@ def qualified_plays(clean: DataFrame, min_seconds: int = QUALIFYING_SECONDS) ->
 def plays_once(clean: DataFrame) -> DataFrame:
     """Each play once over all processing dates: the row of its earliest
     batch_date (re-extracted rows land again on later dates)."""
-    return keep_first(clean, play_identity(clean), ("batch_date",))
+    return keep_first(clean, play_identity(), ("batch_date",))
 
 
 def play_gaps(clean: DataFrame, gap_minutes: float = SESSION_GAP_MINUTES) -> DataFrame:

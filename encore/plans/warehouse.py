@@ -109,6 +109,17 @@ def _differs(a: str, b: str) -> Column:
     return ~F.col(a).eqNullSafe(F.col(b))
 
 
+def _compared(snapshots: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """Snapshots beside the user's previous one; whether a row is the user's
+    first; and the names of its changed columns (empty for none)."""
+    w = Window.partitionBy("user_id").orderBy("batch_date")
+    rows = snapshots.select(
+        "*", *[F.lag(c).over(w).alias(f"_prev_{c}") for c in TRACKED], F.lag(F.lit(True)).over(w).alias("_seen")
+    )
+    changed = F.concat_ws(",", *[F.when(_differs(c, f"_prev_{c}"), F.lit(c)) for c in TRACKED])
+    return rows, F.col("_seen").isNull(), changed
+
+
 def user_versions(snapshots: DataFrame) -> DataFrame:
     """The snapshot rows on which a user's dimension row opens: the user's
     first snapshot and every snapshot whose tracked values differ (NULL equals
@@ -119,20 +130,23 @@ def user_versions(snapshots: DataFrame) -> DataFrame:
     snapshot's tracked values, so comparing each snapshot with the user's
     previous one gives the same history in one pass; the window holds one row
     per snapshot of a user."""
-    w = Window.partitionBy("user_id").orderBy("batch_date")
-    prev = snapshots
-    for c in TRACKED:
-        prev = prev.withColumn(f"_prev_{c}", F.lag(c).over(w))
-    prev = prev.withColumn("_seen", F.lag(F.lit(True)).over(w))
-    changed = [F.when(_differs(c, f"_prev_{c}"), F.lit(c)) for c in TRACKED]
-    any_change = F.lit(False)
-    for c in TRACKED:
-        any_change = any_change | _differs(c, f"_prev_{c}")
-    first = F.col("_seen").isNull()
-    opened = prev.where(first | any_change)
-    return opened.withColumn("change_kind", F.when(first, F.lit("new")).otherwise(F.lit("changed"))).withColumn(
-        "changed_columns", F.when(first, F.lit(None).cast("string")).otherwise(F.concat_ws(",", *changed))
-    ).drop(*[f"_prev_{c}" for c in TRACKED], "_seen")
+    rows, first, changed = _compared(snapshots)
+    return rows.where(first | (changed != "")).select(
+        *snapshots.columns,
+        F.when(first, "new").otherwise("changed").alias("change_kind"),
+        F.when(~first, changed).alias("changed_columns"),
+    )
+
+
+def current_user_keys(clean_users: DataFrame, clean_profiles: DataFrame) -> DataFrame:
+    """(user_id, user_key, is_current) of each user's current version, as in
+    :func:`dim_user_scd2`.  Where a plan only asks whether a user exists,
+    Spark drops the comparison of snapshots and the profiles altogether."""
+    rows, first, changed = _compared(user_snapshots(clean_users, clean_profiles))
+    opened = F.max(F.when(first | (changed != ""), F.col("batch_date")))
+    return rows.groupBy("user_id").agg(opened.alias("_day")).select(
+        "user_id", surrogate_key("user_id", "_day").alias("user_key"), F.lit(True).alias("is_current")
+    )
 
 
 def dim_user_scd2(clean_users: DataFrame, clean_profiles: DataFrame) -> DataFrame:
@@ -246,6 +260,20 @@ def _date_check(df: DataFrame, ts: str, dates: DataFrame | None) -> tuple[DataFr
     return df, F.col("_d").isNotNull()
 
 
+def with_song_keys(df: DataFrame, dim_song_: DataFrame, dim_artist_: DataFrame, dim_genre_: DataFrame) -> DataFrame:
+    """Add song_key, artist_key and genre_key by the ids in ``df``, NULL where
+    the dimension has no such member."""
+    songs = dim_song_.select(F.col("song_id").alias("_s"), "song_key")
+    artists = dim_artist_.select(F.col("artist_id").alias("_a"), "artist_key")
+    genres = F.broadcast(dim_genre_.select(F.col("genre_id").alias("_g"), "genre_key"))
+    return (
+        df.join(songs, df["song_id"] == songs["_s"], "left")
+        .join(artists, df["artist_id"] == artists["_a"], "left")
+        .join(genres, df["genre_id"] == genres["_g"], "left")
+        .drop("_s", "_a", "_g")
+    )
+
+
 def fact_plays(
     plays: DataFrame,
     dim_user: DataFrame,
@@ -253,29 +281,26 @@ def fact_plays(
     dim_artist_: DataFrame,
     dim_genre_: DataFrame,
     dates: DataFrame | None = None,
-    once: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """(fact rows, unmatched rows with ``missing_key``) from clean plays of
-    all dates (``once=True`` when they are already one row per play).
-    Requires user, song, artist and day; genre is optional."""
-    from encore.plans.plays import play_identity
+    all dates.  Requires user, song, artist and day; genre is optional."""
+    from encore.plans.plays import plays_once
+
+    return keyed_fact_plays(with_song_keys(plays_once(plays), dim_song_, dim_artist_, dim_genre_), dim_user, dates)
 
-    p = plays if once else once_per_event(plays, play_identity(plays))
+
+def keyed_fact_plays(
+    plays: DataFrame, dim_user: DataFrame, dates: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`fact_plays` from plays that are one row per play and already
+    have the keys of :func:`with_song_keys`."""
     users = _current_users(dim_user)
-    songs = dim_song_.select(F.col("song_id").alias("_s"), "song_key")
-    artists = dim_artist_.select(F.col("artist_id").alias("_a"), "artist_key")
-    genres = F.broadcast(dim_genre_.select(F.col("genre_id").alias("_g"), "genre_key"))
-    j = (
-        p.join(users, p["user_id"] == users["_u"], "left")
-        .join(songs, p["song_id"] == songs["_s"], "left")
-        .join(artists, p["artist_id"] == artists["_a"], "left")
-        .join(genres, p["genre_id"] == genres["_g"], "left")
-    )
+    j = plays.join(users, plays["user_id"] == users["_u"], "left")
     j, date_ok = _date_check(j, "played_at", dates)
     j = _with_missing(
         j,
         [
-            ("user", F.col("user_key").isNotNull()),
+            ("user", F.col("_u").isNotNull()),
             ("song", F.col("song_key").isNotNull()),
             ("artist", F.col("artist_key").isNotNull()),
             ("date", date_ok),
@@ -304,7 +329,7 @@ def fact_payments(
     users = _current_users(dim_user)
     j = p.join(users, p["user_id"] == users["_u"], "left")
     j, date_ok = _date_check(j, "paid_at", dates)
-    j = _with_missing(j, [("user", F.col("user_key").isNotNull()), ("date", date_ok)])
+    j = _with_missing(j, [("user", F.col("_u").isNotNull()), ("date", date_ok)])
     cols = [
         "payment_id", "user_id", "user_key", "date_key", "amount", "currency", "plan", "duration_days",
         "status", "paid_at",
@@ -322,7 +347,7 @@ def fact_likes(
     j = p.join(users, p["user_id"] == users["_u"], "left").join(songs, p["song_id"] == songs["_s"], "left")
     j, date_ok = _date_check(j, "liked_at", dates)
     j = _with_missing(
-        j, [("user", F.col("user_key").isNotNull()), ("song", F.col("song_key").isNotNull()), ("date", date_ok)]
+        j, [("user", F.col("_u").isNotNull()), ("song", F.col("song_key").isNotNull()), ("date", date_ok)]
     )
     cols = ["like_id", "user_id", "song_id", "user_key", "song_key", "date_key", "liked_at"]
     return _split(j, cols, ["like_id", "user_id", "song_id", "liked_at", "batch_date"])
@@ -339,7 +364,7 @@ def fact_ad_impressions(
     j = p.join(ads, p["ad_id"] == ads["_ad"], "left").join(users, p["user_id"] == users["_u"], "left")
     j, date_ok = _date_check(j, "shown_at", dates)
     j = _with_missing(
-        j, [("user", F.col("user_key").isNotNull()), ("ad", F.col("ad_key").isNotNull()), ("date", date_ok)]
+        j, [("user", F.col("_u").isNotNull()), ("ad", F.col("ad_key").isNotNull()), ("date", date_ok)]
     )
     cols = [
         "impression_id", "ad_id", "user_id", "ad_key", "user_key", "date_key",
