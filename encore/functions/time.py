@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -47,6 +48,12 @@ def micros_before_epoch(c: str | Column) -> Column:
     return -epoch_micros(c)
 
 
+def hour_start(c: str | Column) -> Column:
+    """The start of the value's clock hour, as TIMESTAMP_NTZ."""
+    c = _col(c)
+    return c - F.make_dt_interval(mins=F.minute(c), secs=F.date_part(F.lit("SECOND"), c))
+
+
 def week_start(c: str | Column) -> Column:
     """Monday of the Monday-to-Sunday week of the value's day."""
     d = F.to_date(_col(c))

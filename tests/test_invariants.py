@@ -78,6 +78,14 @@ def test_scans_are_pruned(spark):
     assert schemas and all("run_id" not in line for line in schemas)
 
 
+def test_reports_read_no_descriptions(spark):
+    plan = _plan(jobs.dau_trend(spark, data_dir("sf0.001")))
+    read = " ".join(line for line in plan.splitlines() if line.startswith("ReadSchema"))
+    assert "played_at" in read
+    for column in ("lyrics", "bio", "image_url", "avatar_url", "total_tracks", "description"):
+        assert column not in read, column
+
+
 def test_approx_listeners_within_five_percent(spark):
     folder = data_dir("odd")
     w = Warehouse(spark, folder)

@@ -3,6 +3,7 @@ arrives in two parts with a restart in between."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import duckdb
@@ -13,6 +14,7 @@ from conftest import data_dir
 from encore import jobs
 from encore.sources.scratch import fresh_dir
 from encore.sources.tables import read_raw
+from encore.schemas import raw_schema
 from encore.streaming import incremental, streams_sql
 from encore.streaming import plays as streams
 
@@ -46,3 +48,33 @@ def test_restart_resumes_without_loss_or_double_counting(spark):
     expected = _duck(folder).execute(streams_sql.STREAM_DEDUP_IMPRESSIONS_SQL).df()
     got = streams.read_dedup_impressions(spark, result).toPandas()
     assert diff(expected, got) is None, diff(expected, got)
+
+
+def test_play_that_moves_leaves_nothing_behind(spark):
+    """A copy of an earlier processing date arrives late and moves the play to
+    another user and day, which were all that the old ones had; the write of the
+    sessions fails once in between."""
+    work = fresh_dir(spark, "moved")
+    source = os.path.join(work, "landed")
+    songs = spark.createDataFrame([(1, 200, 1, 1, None)], "song_id long, duration long, artist_id long, genre_id long, updated_at timestamp_ntz")
+
+    def land(part: str, user: int, day: int) -> None:  # made-up plays
+        values = {"play_id": 7, "user_id": user, "song_id": 1, "played_at": dt.datetime(2025, 1, day, 9, 30), "duration_played": 100,
+                  "run_id": day, "batch_date": dt.date(2025, 1, day)}
+        schema = raw_schema("play_history")
+        row = spark.createDataFrame([tuple(values.get(f.name) for f in schema)], schema)
+        incremental.land_event_files(row, os.path.join(source, part), 1)
+
+    land("part1", user=1, day=9)
+    streams.stream_play_rollups(spark, source, songs, work)
+    land("part2", user=2, day=8)
+    with pytest.MonkeyPatch.context() as patch:
+        def stop(*_args, **_kwargs):
+            raise InterruptedError
+
+        patch.setattr(streams, "session_rollup", stop)
+        with pytest.raises(Exception):
+            streams.stream_play_rollups(spark, source, songs, work)
+    out = streams.stream_play_rollups(spark, source, songs, work)
+    assert [r.user_id for r in streams.read_sessions(spark, out["sessions"]).collect()] == [2]
+    assert [r.hour_start for r in streams.read_hourly(spark, out["hourly"]).collect()] == [dt.datetime(2025, 1, 8, 9)]

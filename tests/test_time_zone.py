@@ -8,6 +8,7 @@ import datetime as dt
 from compare import diff
 from conftest import data_dir
 from encore import jobs
+from encore.functions.time import hour_start
 from encore.operators.sessions import gaps_and_sessions
 
 
@@ -19,9 +20,11 @@ def test_gaps_ignore_daylight_saving(spark):
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         got = sorted((r.played_at, r.session_no) for r in gaps_and_sessions(df, ["user_id"], "played_at").collect())
+        hours = [r[0].hour for r in df.select(hour_start("played_at")).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert [n for _, n in got] == [1, 1, 2]
+    assert hours == [1, 2, 3]
 
 
 def test_cleaning_same_in_any_zone(spark):
