@@ -36,7 +36,6 @@ def bronze_to_silver(
     already a landing area); by default they are read from ``root``'s bronze
     with their declared schemas.  Returns (table_name, rows_in, rows_out,
     rows_error, rows_duplicate)."""
-    counts = []
 
     def bronze(table: str) -> DataFrame:
         if landed is not None:
@@ -47,7 +46,8 @@ def bronze_to_silver(
         return rows.drop("extract_run")
 
     songs_raw = bronze("songs")
-    for table in (*CATALOG_TABLES, *EVENT_TABLES):
+
+    def write(table: str) -> tuple:
         raw = bronze(table)
         if table == "play_history":
             clean, rejected = plays.clean_play_history(raw, songs_raw)
@@ -59,8 +59,9 @@ def bronze_to_silver(
         rows_error = lake.write_partitioned(
             rejected, lake.path(root, "silver", "_rejected", table), "batch_date" if "batch_date" in rejected.columns else None
         )
-        counts.append((table, rows_in, rows_out, rows_error, rows_in - rows_out - rows_error))
-    audit = spark.createDataFrame(counts, AUDIT_DDL)
+        return table, rows_in, rows_out, rows_error, rows_in - rows_out - rows_error
+
+    audit = spark.createDataFrame(lake.side_by_side(write, (*EVENT_TABLES, *CATALOG_TABLES)), AUDIT_DDL)
     audit.write.mode("append").parquet(lake.path(root, "silver", "_audit"))
     return audit
 
@@ -96,8 +97,7 @@ def silver_to_gold(spark: SparkSession, root: str, min_seconds: int = plays.QUAL
         "daily_genre_stats": gold.daily_genre_stats(qualified),
         "daily_ad_stats": gold.daily_ad_stats(impressions),
     }
-    for name, df in outputs.items():
-        lake.write_partitioned(df, lake.path(root, "gold", name))
+    lake.side_by_side(lambda name: lake.write_partitioned(outputs[name], lake.path(root, "gold", name)), outputs)
     plays_in = clean.groupBy("batch_date").agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(~(F.coalesce(F.col("duration_played"), F.lit(0)) > min_seconds)).alias("rows_dropped"),
@@ -177,10 +177,9 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
             s["ad_impressions"], stored["dim_ad"], stored["dim_user"], dates
         ),
     }
-    counts = []
-    for name in DIMENSIONS:
-        counts.append((name, stored[name].count(), 0))
-    for name, (facts, unmatched) in built.items():
+
+    def append(name: str) -> tuple:
+        facts, unmatched = built[name]
         target = lake.path(root, "warehouse", name)
         if lake.dataset_exists(spark, target):
             fresh = warehouse.new_fact_rows(spark.read.parquet(target), facts, name)
@@ -190,8 +189,10 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
         # read a period prune the rest.
         fresh = fresh.withColumn("month_key", (F.col("date_key") / 100).cast("int"))
         fresh.hint("rebalance", "month_key").write.mode("append").partitionBy("month_key").parquet(target)
-        counts.append((name, spark.read.parquet(target).count(), unmatched.count()))
-    return spark.createDataFrame(counts, LOAD_DDL)
+        return name, spark.read.parquet(target).count(), unmatched.count()
+
+    counts = [(name, stored[name].count(), 0) for name in DIMENSIONS]
+    return spark.createDataFrame(counts + lake.side_by_side(append, built), LOAD_DDL)
 
 
 def mart_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -237,12 +238,14 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     segment_summary is computed from the stored user_segmentation.  Returns
     (mart_name, row_count)."""
     frames = mart_frames(spark, root)
-    counts = []
-    for name, df in frames.items():
-        if name == "segment_summary":
-            df = marts.segment_summary(spark.read.parquet(lake.path(root, "marts", "user_segmentation")))
-        n = lake.write_partitioned(df, lake.path(root, "marts", name), None)
-        counts.append((name, n))
+
+    def write(name: str) -> tuple[str, int]:
+        return name, lake.write_partitioned(frames[name], lake.path(root, "marts", name), None)
+
+    summary = "segment_summary"
+    counts = lake.side_by_side(write, [name for name in frames if name != summary])
+    frames[summary] = marts.segment_summary(spark.read.parquet(lake.path(root, "marts", "user_segmentation")))
+    counts.append(write(summary))
     return spark.createDataFrame(counts, "mart_name string, row_count bigint")
 
 

@@ -23,8 +23,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -32,6 +35,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from encore.schemas import CATALOG_TABLES, EVENT_TABLES, EVENT_TIME, raw_schema
 
 FIRST_LOWER_BOUND = dt.datetime(2000, 1, 1)
+#: Tables that a stage writes at the same time.
+WRITERS = 4
+T = TypeVar("T")
 
 MANIFEST_DDL = (
     "created_at timestamp_ntz, source_table string, row_count bigint, run_id bigint, "
@@ -63,6 +69,14 @@ def read_or_empty(spark: SparkSession, p: str, schema: StructType | str) -> Data
     return spark.createDataFrame([], schema)
 
 
+def side_by_side(write: Callable[[str], T], names: Iterable[str]) -> list[T]:
+    """``write(name)`` for each name, a few at a time: independent tables need
+    not wait for each other's last tasks.  The first failure is raised once the
+    writes under way have ended."""
+    with ThreadPoolExecutor(WRITERS) as pool:
+        return list(pool.map(inheritable_thread_target(write), names))
+
+
 # Extraction -------------------------------------------------------------------------
 
 def extract_window(df: DataFrame, ts: str, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
@@ -104,14 +118,16 @@ def land_bronze(
     exception leaves the mark where it was.  Returns the run's manifest rows.
     """
     created = dt.datetime.now().replace(microsecond=0)
-    manifest_rows = []
-    for table, df in sources.items():
+
+    def land(table: str) -> tuple | None:
+        df = sources[table]
         batch = extract_window(df, EVENT_TIME[table], lo, hi) if table in EVENT_TIME else df
         if batch.isEmpty():
-            continue
+            return None
         target = path(root, "bronze", table, f"extract_run={run_id}")
-        landed = write_partitioned(batch, target, None)
-        manifest_rows.append((created, table, landed, int(run_id), lo, hi, target))
+        return created, table, write_partitioned(batch, target, None), int(run_id), lo, hi, target
+
+    manifest_rows = [row for row in side_by_side(land, sources) if row]
     manifest = spark.createDataFrame(manifest_rows, MANIFEST_DDL)
     manifest.write.mode("append").parquet(path(root, "bronze", "_manifest"))
     mark = spark.createDataFrame([(int(run_id), lo, hi, dt.datetime.now().replace(microsecond=0))], MARKS_DDL)
