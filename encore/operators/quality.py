@@ -32,16 +32,3 @@ def split_valid(
     kept = tagged.where(F.col(reason_col).isNull()).drop(reason_col)
     rejected = tagged.where(F.col(reason_col).isNotNull())
     return kept, rejected
-
-
-def conform(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """Select exactly ``columns`` (name, type): missing ones become typed NULLs,
-    extra ones are dropped, present ones are cast leniently."""
-    present = set(df.columns)
-    out = []
-    for name, dtype in columns:
-        if name in present:
-            out.append(F.col(name).try_cast(dtype).alias(name) if dict(df.dtypes)[name] != dtype else F.col(name))
-        else:
-            out.append(F.lit(None).cast(dtype).alias(name))
-    return df.select(*out)

@@ -347,12 +347,4 @@ def clean(raw: DataFrame, table: str, as_of: dt.datetime | None = None) -> tuple
     return apply_spec(raw, SPECS[table], as_of)
 
 
-def clean_rows(raw: DataFrame, table: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return clean(raw, table, as_of)[0]
-
-
-def rejected_rows(raw: DataFrame, table: str, as_of: dt.datetime | None = None) -> DataFrame:
-    return clean(raw, table, as_of)[1]
-
-
 __all__: Sequence[str] = ["CleanSpec", "SPECS", "apply_spec", "clean", "clean_playlist_songs"]

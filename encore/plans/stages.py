@@ -165,6 +165,7 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     stored = {}
     for name, df in dims.items():
         stored[name] = spark.read.parquet(lake.write_versioned(spark, df, root, name))
+    lake.side_by_side(lambda name: warehouse.assert_unique_keys(stored[name], f"{name.removeprefix('dim_')}_key"), stored)
 
     dates = stored["dim_date"]
     built = {

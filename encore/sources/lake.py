@@ -218,14 +218,6 @@ def latest_version(spark: SparkSession, root: str, table: str) -> tuple[int, str
     return int(row[0]["version"]), row[0]["path"]
 
 
-def read_versioned(spark: SparkSession, root: str, table: str, schema: StructType | str) -> DataFrame:
-    _, p = latest_version(spark, root, table)
-    if p is None:
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(p)
-
-
 def write_versioned(spark: SparkSession, df: DataFrame, root: str, table: str, by: str | None = None) -> str:
     """Write ``df`` as the next version of ``table``, beside (never over) the
     version it may have been computed from, then record the version."""
@@ -242,7 +234,7 @@ def write_versioned(spark: SparkSession, df: DataFrame, root: str, table: str, b
 
 __all__ = [
     "CATALOG_TABLES", "EVENT_TABLES", "extract_window", "land_bronze", "latest_snapshot", "next_extract_window",
-    "raw_schema", "read_bronze", "read_jdbc_table", "read_versioned", "write_partitioned",
+    "raw_schema", "read_bronze", "read_jdbc_table", "write_partitioned",
     "write_versioned",
 ]
 
