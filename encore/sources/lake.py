@@ -73,8 +73,9 @@ def side_by_side(write: Callable[[str], T], names: Iterable[str]) -> list[T]:
     """``write(name)`` for each name, a few at a time: independent tables need
     not wait for each other's last tasks.  The first failure is raised once the
     writes under way have ended."""
+    in_session = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(WRITERS) as pool:
-        return list(pool.map(inheritable_thread_target(write), names))
+        return list(pool.map(in_session(write), names))
 
 
 # Extraction -------------------------------------------------------------------------
