@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.inputs import Inputs, Warehouse
-from encore.plans import accounting, affinity, gold, history, marts, plays, stages, warehouse
+from encore.plans import accounting, affinity, audience, gold, history, marts, plays, stages, warehouse
 from encore.sources import lake
 from encore.sources.scratch import fresh_dir
 from encore.streaming import incremental
@@ -401,6 +401,47 @@ def approx_song_listeners(spark: SparkSession, root: str) -> DataFrame:
     return marts.approx_song_listeners(Warehouse(spark, root).fact_plays)
 
 
+# Audience --------------------------------------------------------------------------
+
+def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners who come back, by month of first listening and months since."""
+    return audience.retention_cohorts(Warehouse(spark, root).fact_plays)
+
+
+def subscriber_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Paying subscribers at each month end: new, returned and lost."""
+    return audience.subscriber_movement(Warehouse(spark, root).fact_payments)
+
+
+def ad_campaign_report(spark: SparkSession, root: str) -> DataFrame:
+    """Reach, clicks and off-schedule impressions per ad."""
+    w = Warehouse(spark, root)
+    return audience.ad_campaign_report(w.clean("ads"), w.fact_ad_impressions)
+
+
+def similar_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Per liked song, the ten songs with the most fans in common."""
+    return audience.similar_songs(Warehouse(spark, root).fact_likes)
+
+
+# Playlists -------------------------------------------------------------------------
+
+def clean_playlists(spark: SparkSession, root: str) -> DataFrame:
+    """Playlists with defaults, newest row per playlist."""
+    return Inputs(spark, root).clean("playlists")
+
+
+def clean_playlist_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Playlist entries: one per id, then the earliest per playlist and song."""
+    return Inputs(spark, root).clean("playlist_songs")
+
+
+def playlist_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Playlists with their entries and seconds counted from the entries."""
+    i = Inputs(spark, root)
+    return affinity.playlist_totals(i.clean("playlists"), i.clean("playlist_songs"), i.clean("songs"))
+
+
 # Accounting ------------------------------------------------------------------------
 
 def rejected_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -428,6 +469,7 @@ def daily_play_stats_by_event_day(spark: SparkSession, root: str) -> DataFrame:
 
 # The first run's extraction window starts here.
 FIRST_RUN_FROM = dt.datetime(2000, 1, 1)
+FIRST_RUN_TO = dt.datetime(2027, 1, 1)
 
 
 def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -436,10 +478,8 @@ def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def land_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """Land one first run (everything up to now) and return its manifest."""
-    target = fresh_dir(spark, "land")
-    now = dt.datetime.now().replace(microsecond=0)
-    return lake.land_bronze(spark, _sources(spark, root), target, 1, FIRST_RUN_FROM, now)
+    """Land one first run (2000-01-01, 2027-01-01] and return its manifest."""
+    return lake.land_bronze(spark, _sources(spark, root), fresh_dir(spark, "land"), 1, FIRST_RUN_FROM, FIRST_RUN_TO)
 
 
 def next_extract_window(spark: SparkSession, root: str) -> DataFrame:

@@ -11,12 +11,12 @@ import pytest
 from compare import diff
 from conftest import data_dir
 from encore import jobs
-from encore.plans import cleaners_sql, marts_sql, plays_sql
+from encore.plans import audience_sql, cleaners_sql, marts_sql, plays_sql
 
 
 def _pairs() -> list[tuple[str, str]]:
     out = []
-    for mod in (cleaners_sql, plays_sql, marts_sql):
+    for mod in (cleaners_sql, plays_sql, marts_sql, audience_sql):
         for const, sql in vars(mod).items():
             if const.endswith("_SQL") and isinstance(sql, str):
                 name = const[: -len("_SQL")].lower()
@@ -31,6 +31,7 @@ PAIRS = _pairs()
 DIRTY = {
     "clean_users", "clean_user_profiles", "clean_genres", "clean_songs", "clean_payments", "clean_likes",
     "clean_play_history", "daily_play_stats", "play_gaps", "table_row_audit", "user_changes", "top_songs_weekly",
+    "retention_cohorts", "subscriber_movement", "ad_campaign_report", "similar_songs",
 }
 
 
