@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.inputs import Inputs, Warehouse
-from encore.plans import accounting, affinity, audience, gold, history, marts, plays, stages, warehouse
+from encore.plans import accounting, affinity, audience, gold, history, marts, plays, stages, updates, warehouse
 from encore.sources import lake
 from encore.sources.scratch import fresh_dir
 from encore.streaming import incremental
@@ -538,6 +538,32 @@ def run_etl(spark: SparkSession, root: str) -> DataFrame:
     return stages.run_etl(spark, _sources(spark, root), fresh_dir(spark, "run"))
 
 
+def incremental_etl(spark: SparkSession, root: str, cut: dt.datetime = dt.datetime(2025, 12, 1)) -> DataFrame:
+    """Load everything up to ``cut``, then run the next incremental load on top;
+    what that second run read and wrote."""
+    lake_root, sources = fresh_dir(spark, "incremental"), _sources(spark, root)
+    updates.incremental_run(spark, sources, lake_root, 1, FIRST_RUN_FROM, cut)
+    return updates.incremental_run(spark, sources, lake_root, 2, cut, FIRST_RUN_TO)
+
+
+def reprocess_dates(
+    spark: SparkSession, root: str, first: dt.date = dt.date(2025, 11, 1), last: dt.date = dt.date(2025, 11, 30)
+) -> DataFrame:
+    """Load all plays, land a song catalog without its withdrawn songs, and judge the
+    plays of ``first`` to ``last`` again by it; what the lake then holds per date."""
+    i, lake_root = Inputs(spark, root), fresh_dir(spark, "reprocess")
+    songs = i.raw("songs")
+    lake.land_batch(i.raw("play_history"), lake_root, "play_history", 1)
+    lake.land_batch(songs, lake_root, "songs", 1)
+    days = lake.landed_days(spark, lake_root, "play_history", [1])
+    updates.reprocess_plays(spark, lake_root, [1], days, "first-load")
+    withdrawn = i.clean("songs").where("not is_active").select("song_id")
+    lake.land_batch(songs.join(withdrawn, "song_id", "left_anti"), lake_root, "songs", 2)
+    chosen = [day for day in days if first <= day <= last]
+    updates.reprocess_plays(spark, lake_root, [1, 2], chosen, "corrected-songs")
+    return updates.play_dates_report(spark, lake_root, [1, 2], first, last)
+
+
 # Streams ---------------------------------------------------------------------------
 
 # Landed event files handed to each stream; several micro-batches result.

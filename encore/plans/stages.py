@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from encore.plans import cleaners, gold, marts, plays, warehouse
@@ -66,10 +66,13 @@ def bronze_to_silver(
     return audit
 
 
-def read_silver(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A silver table; an empty one (written with no rows) reads with the
-    cleaner's columns."""
-    return spark.read.schema(silver_schema(spark, table)).parquet(lake.path(root, "silver", table)).drop(lake.MONTH)
+def read_silver(spark: SparkSession, root: str, table: str, days: list[dt.date] | None = None) -> DataFrame:
+    """A silver table, or only the given processing dates of it; an empty one
+    (written with no rows) reads with the cleaner's columns."""
+    schema = silver_schema(spark, table)
+    if "batch_date" in schema.names:
+        return lake.read_by_month(spark, lake.path(root, "silver", table), schema, days)
+    return spark.read.schema(schema).parquet(lake.path(root, "silver", table))
 
 
 def silver_schema(spark: SparkSession, table: str):
@@ -82,6 +85,17 @@ def silver_schema(spark: SparkSession, table: str):
 GOLD_COUNTS_DDL = "batch_date date, gold_table string, rows_in bigint, rows_dropped bigint, rows_out bigint"
 
 
+def play_aggregates(clean: DataFrame, min_seconds: int = plays.QUALIFYING_SECONDS) -> dict[str, DataFrame]:
+    """The four gold aggregates of clean plays."""
+    qualified = plays.qualified_plays(clean, min_seconds)
+    return {
+        "daily_play_stats": gold.daily_play_stats(qualified),
+        "daily_user_stats": gold.daily_user_stats(qualified),
+        "hourly_stats": gold.hourly_stats(qualified),
+        "daily_genre_stats": gold.daily_genre_stats(qualified),
+    }
+
+
 def silver_to_gold(spark: SparkSession, root: str, min_seconds: int = plays.QUALIFYING_SECONDS) -> DataFrame:
     """Build the five gold aggregates per processing date from silver and
     replace their tables, stored by month of batch_date.
@@ -89,14 +103,7 @@ def silver_to_gold(spark: SparkSession, root: str, min_seconds: int = plays.QUAL
     20-second rule, and rows written."""
     clean = read_silver(spark, root, "play_history")
     impressions = read_silver(spark, root, "ad_impressions")
-    qualified = plays.qualified_plays(clean, min_seconds)
-    outputs = {
-        "daily_play_stats": gold.daily_play_stats(qualified),
-        "daily_user_stats": gold.daily_user_stats(qualified),
-        "hourly_stats": gold.hourly_stats(qualified),
-        "daily_genre_stats": gold.daily_genre_stats(qualified),
-        "daily_ad_stats": gold.daily_ad_stats(impressions),
-    }
+    outputs = play_aggregates(clean, min_seconds) | {"daily_ad_stats": gold.daily_ad_stats(impressions)}
     lake.side_by_side(lambda name: lake.write_partitioned(outputs[name], lake.path(root, "gold", name)), outputs)
     plays_in = clean.groupBy("batch_date").agg(
         F.count(F.lit(1)).alias("rows_in"),
@@ -124,7 +131,10 @@ def silver_to_gold(spark: SparkSession, root: str, min_seconds: int = plays.QUAL
 
 
 DIMENSIONS = ("dim_genre", "dim_artist", "dim_ad", "dim_song", "dim_user", "dim_date")
-FACTS = ("fact_plays", "fact_payments", "fact_likes", "fact_ad_impressions")
+#: The facts and the silver tables that hold their events.
+FACTS = {
+    "fact_plays": "play_history", "fact_payments": "payments", "fact_likes": "likes", "fact_ad_impressions": "ad_impressions",
+}
 LOAD_DDL = "table_name string, rows_total bigint, rows_unmatched bigint"
 
 
@@ -134,10 +144,20 @@ def _existing(spark: SparkSession, root: str, table: str) -> DataFrame | None:
 
 
 def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Load the star schema from silver: dimensions first (insert-only, user
-    history applied snapshot by snapshot), each written as a new version;
-    then facts, appending only events not yet loaded.  Returns per table the
-    rows after the load and the events left out for a missing key."""
+    """Load the star schema from silver: dimensions first, then the facts of
+    events not yet loaded.  Returns per table the rows after the load and the
+    events left out for a missing key."""
+    stored = load_dimensions(spark, root)
+    counts = [(name, df.count(), 0) for name, df in stored.items()]
+    loaded = append_facts(spark, root, stored)
+    for name, (_, unmatched) in loaded.items():
+        counts.append((name, spark.read.parquet(lake.path(root, "warehouse", name)).count(), unmatched.count()))
+    return spark.createDataFrame(counts, LOAD_DDL)
+
+
+def load_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Bring the dimensions up to date with silver (insert-only, user history
+    applied snapshot by snapshot), each written as a new version."""
     s = {t: read_silver(spark, root, t) for t in (*CATALOG_TABLES, *EVENT_TABLES)}
     dims = {
         "dim_genre": warehouse.dim_genre(s["genres"], _existing(spark, root, "dim_genre")),
@@ -166,7 +186,15 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     for name, df in dims.items():
         stored[name] = spark.read.parquet(lake.write_versioned(spark, df, root, name))
     lake.side_by_side(lambda name: warehouse.assert_unique_keys(stored[name], f"{name.removeprefix('dim_')}_key"), stored)
+    return stored
+
 
+def append_facts(
+    spark: SparkSession, root: str, stored: dict[str, DataFrame], days: dict[str, list[dt.date]] | None = None
+) -> dict[str, tuple[int, DataFrame]]:
+    """Append the events not yet loaded from silver, or only from the given processing
+    dates of each table; per fact the rows appended, and the events without a key."""
+    s = {t: read_silver(spark, root, t, days and days[t]) for t in FACTS.values()}
     dates = stored["dim_date"]
     built = {
         "fact_plays": warehouse.fact_plays(
@@ -179,7 +207,7 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
         ),
     }
 
-    def append(name: str) -> tuple:
+    def append(name: str) -> tuple[str, tuple[int, DataFrame]]:
         facts, unmatched = built[name]
         target = lake.path(root, "warehouse", name)
         if lake.dataset_exists(spark, target):
@@ -189,11 +217,12 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
         # Facts are stored by month (yyyyMM): few folders, and reports that
         # read a period prune the rest.
         fresh = fresh.withColumn("month_key", (F.col("date_key") / 100).cast("int"))
-        fresh.hint("rebalance", "month_key").write.mode("append").partitionBy("month_key").parquet(target)
-        return name, spark.read.parquet(target).count(), unmatched.count()
+        written = Observation()
+        fresh = fresh.hint("rebalance", "month_key").observe(written, F.count(F.lit(1)).alias("rows"))
+        fresh.write.mode("append").partitionBy("month_key").parquet(target)
+        return name, (int(written.get.get("rows") or 0), unmatched)
 
-    counts = [(name, stored[name].count(), 0) for name in DIMENSIONS]
-    return spark.createDataFrame(counts + lake.side_by_side(append, built), LOAD_DDL)
+    return dict(lake.side_by_side(append, built))
 
 
 def mart_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -301,7 +330,7 @@ def run_etl(
         record("gold", sources_in[0] or 0, out, sources_in[1] or 0)
     if "warehouse" not in finished:
         loaded = load_warehouse(spark, root)
-        events_in = sum(read_silver(spark, root, t).count() for t in ("play_history", "payments", "likes", "ad_impressions"))
+        events_in = sum(read_silver(spark, root, t).count() for t in FACTS.values())
         facts = loaded.where(F.col("table_name").isin(*FACTS)).agg(F.sum("rows_total"), F.sum("rows_unmatched")).collect()[0]
         record("warehouse", events_in, facts[0] or 0, facts[1] or 0)
     if "mart" not in finished:

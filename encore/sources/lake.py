@@ -4,7 +4,7 @@ warehouse tables, and marts.
 
 Layout under one root folder::
 
-    bronze/<table>/extract_run=<run>                     landed rows, unchanged
+    bronze/<table>/extract_run=<run>[/batch_month=<yyyyMM>]   landed rows, unchanged
     bronze/_manifest                                     one row per landed batch
     bronze/_marks                                        one row per committed run
     silver/<table>[/batch_month=<yyyyMM>]                clean rows
@@ -105,6 +105,16 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: Mappi
     return reader.load()
 
 
+def batch_path(root: str, table: str, run_id: int) -> str:
+    return path(root, "bronze", table, f"extract_run={run_id}")
+
+
+def land_batch(batch: DataFrame, root: str, table: str, run_id: int) -> int:
+    """Land rows unchanged as a run's batch of a table, events by month of their
+    processing date; the rows landed."""
+    return write_partitioned(batch, batch_path(root, table, run_id), "batch_date" if table in EVENT_TIME else None)
+
+
 def land_bronze(
     spark: SparkSession,
     sources: Mapping[str, DataFrame],
@@ -112,11 +122,13 @@ def land_bronze(
     run_id: int,
     lo: dt.datetime,
     hi: dt.datetime,
+    commit: bool = True,
 ) -> DataFrame:
     """Land one extraction run: event rows with lo < time <= hi and whole
     catalog snapshots, unchanged, under ``bronze/<table>/extract_run=<run>``.  Appends one
     manifest row per non-empty batch, then commits the run mark last; an
-    exception leaves the mark where it was.  Returns the run's manifest rows.
+    exception leaves the mark where it was.  A caller that commits the mark itself,
+    after later steps, passes ``commit=False``.  Returns the run's manifest rows.
     """
     created = dt.datetime.now().replace(microsecond=0)
 
@@ -125,15 +137,20 @@ def land_bronze(
         batch = extract_window(df, EVENT_TIME[table], lo, hi) if table in EVENT_TIME else df
         if batch.isEmpty():
             return None
-        target = path(root, "bronze", table, f"extract_run={run_id}")
-        return created, table, write_partitioned(batch, target, None), int(run_id), lo, hi, target
+        return created, table, land_batch(batch, root, table, run_id), int(run_id), lo, hi, batch_path(root, table, run_id)
 
     manifest_rows = [row for row in side_by_side(land, sources) if row]
     manifest = spark.createDataFrame(manifest_rows, MANIFEST_DDL)
     manifest.write.mode("append").parquet(path(root, "bronze", "_manifest"))
+    if commit:
+        commit_mark(spark, root, run_id, lo, hi)
+    return manifest.drop("created_at", "file")
+
+
+def commit_mark(spark: SparkSession, root: str, run_id: int, lo: dt.datetime, hi: dt.datetime) -> None:
+    """Record that a run is complete: the next one starts at ``hi``."""
     mark = spark.createDataFrame([(int(run_id), lo, hi, dt.datetime.now().replace(microsecond=0))], MARKS_DDL)
     mark.write.mode("append").parquet(path(root, "bronze", "_marks"))
-    return manifest.drop("created_at", "file")
 
 
 def next_extract_window(spark: SparkSession, root: str, tables=EVENT_TABLES) -> DataFrame:
@@ -159,13 +176,15 @@ def next_extract_window(spark: SparkSession, root: str, tables=EVENT_TABLES) ->
     )
 
 
-def read_bronze(spark: SparkSession, root: str, table: str, runs: list[int] | None = None) -> DataFrame:
+def read_bronze(spark: SparkSession, root: str, table: str, runs: list[int] | None = None,
+                days: list[dt.date] | None = None) -> DataFrame:
     """Landed rows of a table with its declared schema, from the given runs
-    (all committed runs by default).  Columns missing from a batch are NULL."""
+    (all committed runs by default), and of the given processing dates of an event
+    table (all by default).  Columns missing from a batch are NULL."""
     schema = raw_schema(table)
     base = path(root, "bronze", table)
     if not dataset_exists(spark, base):
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).withColumn("extract_run", F.lit(None).cast("long"))
     read_schema = StructType([*schema.fields]).add("extract_run", LongType())
     df = spark.read.schema(read_schema).option("basePath", base).parquet(base)
     if runs is None:
@@ -173,7 +192,15 @@ def read_bronze(spark: SparkSession, root: str, table: str, runs: list[int] | No
         df = df.join(F.broadcast(marks.select(F.col("run_id").alias("extract_run"))), "extract_run", "left_semi")
     else:
         df = df.where(F.col("extract_run").isin([int(r) for r in runs]))
-    return df
+    if days is not None:
+        df = df.where(F.col(MONTH).isin(_months_of(days)) & F.col("batch_date").isin(days))
+    return df.drop(MONTH)
+
+
+def landed_days(spark: SparkSession, root: str, table: str, runs: list[int]) -> list[dt.date]:
+    """The processing dates for which the runs landed rows: at most one per calendar day."""
+    rows = read_bronze(spark, root, table, runs).select("batch_date").distinct()
+    return sorted(r["batch_date"] for r in rows.collect())
 
 
 def latest_snapshot(df: DataFrame, day: str = "batch_date") -> DataFrame:
@@ -209,6 +236,41 @@ def write_partitioned(df: DataFrame, target: str, by: str | None = "batch_date")
     return int(written.get.get("rows") or 0)
 
 
+def _months_of(days: list[dt.date]) -> list[int]:
+    return sorted({d.year * 100 + d.month for d in days})
+
+
+def replace_days(spark: SparkSession, df: DataFrame, target: str, days: list[dt.date], aside: str) -> int:
+    """Replace the rows of ``days`` in a table stored by month with ``df``, which holds
+    rows of those processing dates only; other dates keep theirs.  The rows of ``days`` written.
+
+    The months concerned are written whole to ``aside`` first and put in place from
+    there.  A call that stopped in between is finished by the same call again, so
+    ``aside`` must be new for every update.  A month left without rows gets one that
+    is NULL but for the month; read such tables with :func:`read_by_month`."""
+    if not dataset_exists(spark, target):
+        return write_partitioned(df, target)
+    if not days:
+        return 0
+    months = _months_of(days)
+    if not dataset_exists(spark, aside):
+        kept = spark.read.parquet(target).where(F.col(MONTH).isin(months) & ~F.col("batch_date").isin(days))
+        df.unionByName(kept.drop(MONTH)).write.mode("overwrite").parquet(aside)
+    rows = spark.read.parquet(aside).withColumn(MONTH, _month("batch_date"))
+    emptied = spark.createDataFrame([(m,) for m in months], f"{MONTH} int").join(rows, MONTH, "left_anti")
+    whole = rows.unionByName(emptied, allowMissingColumns=True).hint("rebalance", MONTH)
+    whole.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(target)
+    return rows.where(F.col("batch_date").isin(days)).count()
+
+
+def read_by_month(spark: SparkSession, p: str, schema: StructType, days: list[dt.date] | None = None) -> DataFrame:
+    """A table stored by month, or only the given processing dates of it."""
+    df = spark.read.schema(schema).parquet(p).where("batch_date is not null")
+    if days is not None:
+        df = df.where(F.col(MONTH).isin(_months_of(days)) & F.col("batch_date").isin(days))
+    return df.drop(MONTH)
+
+
 # Versioned tables ------------------------------------------------------------------------
 
 def latest_version(spark: SparkSession, root: str, table: str) -> tuple[int, str | None]:
