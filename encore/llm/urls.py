@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 ALLOW, BLOCK = "allow", "block"
 #: Path segments that make a template; deeper ones do not matter.
 DEPTH = 3
-#: A segment stays literal if it has this share of its branch's URLs, and this many.
-LITERAL_SHARE, LITERAL_LEAST = 0.05, 3
+#: A segment stays literal if it has LITERAL_ENOUGH URLs, whatever its branch has: their labels
+#: then outweigh the host's.  With fewer it needs this share of its branch's URLs, and this many.
+LITERAL_ENOUGH, LITERAL_SHARE, LITERAL_LEAST = 20, 0.05, 3
 #: Standard errors by which the blocked shares of separate branches differ.
 SIGNIFICANT = 1.96
 #: The blocked share assumed of a host without labels, how many labels the wider share
@@ -65,7 +66,8 @@ def with_templates(urls: DataFrame) -> DataFrame:
         urls = urls.withColumn("_part", F.coalesce(F.get("_parts", F.lit(level)), F.lit("")))
         counts = urls.groupBy("host", "template", "_part").agg(F.count("*").alias("_n"))
         share = F.col("_n") / F.sum("_n").over(Window.partitionBy("host", "template"))
-        literal = counts.where("_part != ''").withColumn("_share", share).where((F.col("_share") >= LITERAL_SHARE) & (F.col("_n") >= LITERAL_LEAST))
+        common = (F.col("_share") >= LITERAL_SHARE) & (F.col("_n") >= LITERAL_LEAST)
+        literal = counts.where("_part != ''").withColumn("_share", share).where(common | (F.col("_n") >= LITERAL_ENOUGH))
         literal = literal.select("host", "template", "_part", F.lit(True).alias("_literal"))
         step = F.when(F.col("_part") == "", "").when(F.col("_literal"), F.concat(F.lit("/"), "_part")).otherwise("/*")
         urls = urls.join(literal, ["host", "template", "_part"], "left").withColumn("template", F.concat("template", step)).drop("_literal")

@@ -51,3 +51,10 @@ def test_nearest_vectors_match_brute_force(spark):
         assert best.vec_id.tolist() == np.lexsort((np.arange(600), away))[:10].tolist()
         assert np.allclose(best.score, away[best.vec_id], atol=1e-12)
     assert set(found.query_id) == set(range(0, 600, 100))
+
+
+def test_sections_of_a_busy_host_are_judged_apart(spark):
+    rules = [urls.Rule("com", "/fr/", urls.ALLOW), urls.Rule("com", "/de/", urls.BLOCK)]
+    paths = [f"/{section}/{i}" for section, n in {"de": 40, "es": 40, "fr": 150, "en": 770}.items() for i in range(n)]
+    found = urls.judge(spark.createDataFrame(list(enumerate("http://busy.com" + p for p in paths)), "page_id bigint, url string"), rules)
+    assert {tuple(r) for r in found.select("template", "verdict").distinct().collect()} == {("/de/*", "block"), ("/es/*", "allow"), ("/fr/*", "allow"), ("/en/*", "allow")}
