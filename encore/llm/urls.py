@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.llm.store import stored
+
 ALLOW, BLOCK = "allow", "block"
-#: Path segments that make a template; deeper ones do not matter.
-DEPTH = 3
 #: A segment stays literal if it has LITERAL_ENOUGH URLs, whatever its branch has: their labels
 #: then outweigh the host's.  With fewer it needs this share of its branch's URLs, and this many.
 LITERAL_ENOUGH, LITERAL_SHARE, LITERAL_LEAST = 20, 0.05, 3
@@ -59,19 +60,29 @@ def _by_rules(rules: Sequence[Rule], value: str) -> Column:
 
 def with_templates(urls: DataFrame) -> DataFrame:
     """Add ``template`` to rows with host and path.  Each level counts segments
-    before it joins, so a busy host costs one row per segment and task."""
+    before it joins, so a busy host costs one row per segment and task.  Rows leave
+    after their last segment, and the levels end when no branch has enough rows left
+    for a literal segment."""
+    columns, ended = urls.columns, []
     parts = F.filter(F.split("path", "/"), lambda s: s != "")
     urls = urls.withColumn("template", F.lit("")).withColumn("_parts", parts)
-    for level in range(DEPTH):
-        urls = urls.withColumn("_part", F.coalesce(F.get("_parts", F.lit(level)), F.lit("")))
+    while True:
+        urls = urls.withColumn("_part", F.coalesce(F.get("_parts", F.lit(len(ended))), F.lit("")))
         counts = urls.groupBy("host", "template", "_part").agg(F.count("*").alias("_n"))
-        share = F.col("_n") / F.sum("_n").over(Window.partitionBy("host", "template"))
-        common = (F.col("_share") >= LITERAL_SHARE) & (F.col("_n") >= LITERAL_LEAST)
-        literal = counts.where("_part != ''").withColumn("_share", share).where(common | (F.col("_n") >= LITERAL_ENOUGH))
+        segments = counts.where("_part != ''")
+        totals = segments.groupBy("host", "template").agg(F.sum("_n").alias("_all"))
+        needed = F.least(F.lit(LITERAL_ENOUGH), F.greatest(F.lit(LITERAL_LEAST), F.col("_all") * LITERAL_SHARE))
+        literal = segments.where(F.col("_n") >= LITERAL_LEAST).join(totals, ["host", "template"]).where(F.col("_n") >= needed)
         literal = literal.select("host", "template", "_part", F.lit(True).alias("_literal"))
         step = F.when(F.col("_part") == "", "").when(F.col("_literal"), F.concat(F.lit("/"), "_part")).otherwise("/*")
-        urls = urls.join(literal, ["host", "template", "_part"], "left").withColumn("template", F.concat("template", step)).drop("_literal")
-    return urls.drop("_parts", "_part")
+        urls = urls.join(literal, ["host", "template", "_part"], "left").withColumn("template", F.concat("template", step))
+        urls = stored(urls.select(*columns, "template", "_parts"), "templates")
+        left = F.size("_parts") - len(ended) - 1
+        ended.append(urls.where(left <= 0))
+        urls = urls.where(left > 0)
+        if urls.groupBy("host", "template").count().where(F.col("count") >= LITERAL_LEAST).isEmpty():
+            ended.append(urls.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), left))))
+            return reduce(DataFrame.union, ended).drop("_parts")
 
 
 def judged_templates(urls: DataFrame) -> DataFrame:

@@ -58,3 +58,12 @@ def test_sections_of_a_busy_host_are_judged_apart(spark):
     paths = [f"/{section}/{i}" for section, n in {"de": 40, "es": 40, "fr": 150, "en": 770}.items() for i in range(n)]
     found = urls.judge(spark.createDataFrame(list(enumerate("http://busy.com" + p for p in paths)), "page_id bigint, url string"), rules)
     assert {tuple(r) for r in found.select("template", "verdict").distinct().collect()} == {("/de/*", "block"), ("/es/*", "allow"), ("/fr/*", "allow"), ("/en/*", "allow")}
+
+
+def test_templates_follow_paths_to_any_depth(spark):
+    rules = [urls.Rule("deep.com", "/a/b/c/d/spam/1", urls.BLOCK), urls.Rule("deep.com", "/a/b/c/d/news/1", urls.ALLOW)]
+    paths = [f"/a/b/c/d/{section}/{i}" for section in ("spam", "news") for i in range(100, 220)] + ["", "/a/b/x/y/z"]
+    found = urls.judge(spark.createDataFrame(list(enumerate("http://deep.com" + p for p in paths)), "page_id bigint, url string"), rules)
+    assert found.count() == len(paths)
+    assert {tuple(r) for r in found.select("template", "verdict").distinct().collect()} == {
+        ("/a/b/c/d/spam/*", "block"), ("/a/b/c/d/news/*", "allow"), ("", "allow"), ("/a/b/*/*/*", "allow")}
