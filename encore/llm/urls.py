@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.store import stored
@@ -22,8 +22,9 @@ ALLOW, BLOCK = "allow", "block"
 #: A segment stays literal if it has LITERAL_ENOUGH URLs, whatever its branch has: their labels
 #: then outweigh the host's.  With fewer it needs this share of its branch's URLs, and this many.
 LITERAL_ENOUGH, LITERAL_SHARE, LITERAL_LEAST = 20, 0.05, 3
-#: Standard errors by which the blocked shares of separate branches differ.
-SIGNIFICANT = 1.96
+#: Standard errors by which the blocked shares of separate branches differ, and what
+#: stands for the share, in hundredths, of templates without labels.
+SIGNIFICANT, NO_LABELS = 1.96, 101
 #: The blocked share assumed of a host without labels, how many labels the wider share
 #: counts for in smoothing, and the blocked share that rejects a branch.
 PRIOR_SHARE, PRIOR_WEIGHT, REJECT_ABOVE = 0.5, 5.0, 0.8
@@ -85,23 +86,40 @@ def with_templates(urls: DataFrame) -> DataFrame:
             return reduce(DataFrame.union, ended).drop("_parts")
 
 
+def _branches(shares: Column) -> Column:
+    """Merge (share, labels, blocked), ordered by share, into branches (shares, labels,
+    blocked).  Each is compared with all that its branch holds so far, so small steps
+    don't add up.  What has no labels stays apart."""
+
+    def add(branches: Column, x: Column) -> Column:
+        last = F.get(branches, F.size(branches) - 1)
+        own, others = F.greatest(x.labels, F.lit(1)), F.greatest(last.labels, F.lit(1))
+        pooled = (x.blocked + last.blocked) / (own + others)
+        error = F.sqrt(pooled * (1 - pooled) * (1 / own + 1 / others))
+        alike = (x.labels > 0) & (x.blocked / own - last.blocked / others <= SIGNIFICANT * error)
+        branch = lambda shares, labels, blocked: F.array(F.struct(shares.alias("shares"), labels.alias("labels"), blocked.alias("blocked")))
+        joined = branch(F.concat(last.shares, F.array(x.share)), last.labels + x.labels, last.blocked + x.blocked)
+        return F.when(alike, F.concat(F.slice(branches, 1, F.size(branches) - 1), joined)).otherwise(F.concat(branches, branch(F.array(x.share), x.labels, x.blocked)))
+
+    return F.aggregate(shares, F.array().cast("array<struct<shares: array<int>, labels: bigint, blocked: bigint>>"), add)
+
+
 def judged_templates(urls: DataFrame) -> DataFrame:
     """host, template, branch, purity and verdict from rows with ``label`` (allow,
-    block or null): the smoothed share of blocked labels of each merged branch."""
+    block or null): the smoothed share of blocked labels of each merged branch.
+
+    Templates of a host whose shares lie in the same hundredth are merged first, so
+    a host has about a hundred shares to compare, however many templates."""
     blocked = F.count_if(F.col("label") == BLOCK)
     counts = urls.groupBy("host", "template").agg(F.count("label").alias("labels"), blocked.alias("blocked"))
-    counts = counts.withColumn("_share", F.col("blocked") / F.greatest("labels", F.lit(1)))
-    order = Window.partitionBy("host").orderBy(F.col("labels") == 0, "_share", "template")
-    last_labels, last_share = F.lag("labels").over(order), F.lag("_share").over(order)
-    pooled = (F.col("blocked") + last_share * last_labels) / (F.col("labels") + last_labels)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labels") + 1 / last_labels))
-    apart = (F.col("labels") == 0) != (last_labels == 0)
-    parted = apart | ((F.col("labels") > 0) & (F.col("_share") - last_share > SIGNIFICANT * error))
-    counts = counts.withColumn("_parted", F.coalesce(parted, F.lit(False)).cast("int")).withColumn("branch", F.sum("_parted").over(order))
-    host, branch = Window.partitionBy("host"), Window.partitionBy("host", "branch")
-    smooth = lambda window, prior: (F.sum("blocked").over(window) + PRIOR_WEIGHT * prior) / (F.sum("labels").over(window) + PRIOR_WEIGHT)
-    found = counts.withColumn("_host", smooth(host, F.lit(PRIOR_SHARE)))
-    found = found.withColumn("purity", smooth(branch, F.col("_host")))
+    share = F.when(F.col("labels") == 0, NO_LABELS).otherwise(F.floor(100 * F.col("blocked") / F.greatest("labels", F.lit(1)))).cast("int")
+    counts = counts.withColumn("share", share)
+    shares = counts.groupBy("host", "share").agg(F.sum("labels").alias("labels"), F.sum("blocked").alias("blocked"))
+    smooth = lambda prior: (F.col("blocked") + PRIOR_WEIGHT * prior) / (F.col("labels") + PRIOR_WEIGHT)
+    hosts = shares.groupBy("host").agg(F.sum("labels").alias("labels"), F.sum("blocked").alias("blocked"), F.sort_array(F.collect_list(F.struct("share", "labels", "blocked"))).alias("shares"))
+    merged = hosts.select("host", smooth(F.lit(PRIOR_SHARE)).alias("_host"), F.posexplode(_branches(F.col("shares"))).alias("branch", "_merged"))
+    merged = merged.select("host", "_host", "branch", "_merged.*").withColumn("purity", smooth(F.col("_host")))
+    found = counts.select("host", "template", "share").join(merged.select("host", "branch", "purity", F.explode("shares").alias("share")), ["host", "share"])
     return found.select("host", "template", "branch", "purity", F.when(F.col("purity") > REJECT_ABOVE, BLOCK).otherwise(ALLOW).alias("template_verdict"))
 
 

@@ -67,3 +67,11 @@ def test_templates_follow_paths_to_any_depth(spark):
     assert found.count() == len(paths)
     assert {tuple(r) for r in found.select("template", "verdict").distinct().collect()} == {
         ("/a/b/c/d/spam/*", "block"), ("/a/b/c/d/news/*", "allow"), ("", "allow"), ("/a/b/*/*/*", "allow")}
+
+
+def test_small_steps_do_not_merge_allowed_and_blocked_templates(spark):
+    rows = [("steps.com", f"/{t:02}", urls.BLOCK if i < 2.5 * t else urls.ALLOW) for t in range(21) for i in range(50)] + [("steps.com", "/none", None)]
+    found = {r["template"]: r for r in urls.judged_templates(spark.createDataFrame(rows, "host string, template string, label string")).collect()}
+    assert len(found) == 22
+    assert found["/00"]["purity"] < 0.2 and found["/20"]["template_verdict"] == urls.BLOCK
+    assert found["/00"]["branch"] == found["/01"]["branch"] and abs(found["/none"]["purity"] - 0.5) < 0.01
