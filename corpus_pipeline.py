@@ -15,8 +15,12 @@ from encore.llm.store import stored
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any letter, whose language cannot be told; the others
-    get the predicted language where they had none."""
-    found = language.identify(docs, language.fit(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    get the predicted language where they had none.  If there is no language to learn
+    from, they stay as they are."""
+    model = language.fit(docs)
+    if not model.languages:
+        return language.with_letters(docs)
+    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -160,6 +160,17 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str
     return model
 
 
+def with_letters(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows whose text has a letter."""
+    at = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, _, letters in _counted(batches, at):
+            yield batch.filter(pa.array(letters > 0))
+
+    return docs.mapInArrow(run, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema))
+
+
 def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """All columns of ``docs``, lang_pred and its probability ``score``.  A text that
     is null or has no letter, or any text if the model knows no language, is

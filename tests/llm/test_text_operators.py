@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from encore.llm import bpe, digests, language, packing, passages, rollups, simhash
 
 WORDS = "the of and river stone über naïve I'm don't 12 ½ 漢字 aaaa x,y".split()
@@ -134,3 +135,8 @@ def test_empty_tables_give_empty_results(documents, tokenizer, operator):
         "language": lambda: language.identify(none, language.fit(none)),
     }
     assert results[operator]().count() == 0
+
+
+def test_documents_stay_if_no_language_is_known(spark, documents):
+    kept = corpus_pipeline.keep_known_languages(spark, documents(ODD | {90: "12 !?"}), "").collect()
+    assert {r["doc_id"]: r["text"] for r in kept} == {k: t for k, t in ODD.items() if k > 2}
