@@ -140,3 +140,8 @@ def test_empty_tables_give_empty_results(documents, tokenizer, operator):
 def test_documents_stay_if_no_language_is_known(spark, documents):
     kept = corpus_pipeline.keep_known_languages(spark, documents(ODD | {90: "12 !?"}), "").collect()
     assert {r["doc_id"]: r["text"] for r in kept} == {k: t for k, t in ODD.items() if k > 2}
+
+
+def test_repeated_rows_of_a_document_stay_once(spark, documents):
+    rows = [(5, prose(60, 5)), (5, prose(60, 5)), (6, prose(60, 5)), (7, prose(60, 7))]
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_one_near_duplicate(spark, documents(rows), "").collect()) == [5, 7]
