@@ -26,10 +26,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near duplicates, and
-    of rows that share this doc_id the least one."""
-    groups = simhash.near_duplicates(docs, shingle=4, radius=4)
-    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
-    row = F.row_number().over(Window.partitionBy("doc_id").orderBy(*docs.columns))
+    of rows that share this doc_id the least one.  Documents without a doc_id come after
+    all others and go by the hash of their text."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.xxhash64("text")).alias("id"))
+    keyed = docs.withColumn("_key", key)
+    groups = simhash.near_duplicates(keyed, shingle=4, radius=4, key="_key")
+    kept = keyed.join(groups.where("_key = component_id").select("_key"), "_key", "left_semi")
+    row = F.row_number().over(Window.partitionBy("_key").orderBy(*docs.columns))
     return kept.withColumn("_row", row).where("_row = 1").select(docs.columns)
 
 

@@ -150,9 +150,13 @@ def links(values: DataFrame, radius: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
     """key, fingerprint (signed 64-bit) and component_id for every document: the
-    smallest key that it reaches over links of at most ``radius`` differing bits."""
+    smallest key that it reaches over links of at most ``radius`` differing bits.
+
+    Fingerprints are linked, not keys, so documents whose key is null take part;
+    component_id is null only if no document of the group has a key."""
     marks = stored(fingerprints(docs, shingle, key, text), "fingerprints")
     distinct = marks.groupBy("fingerprint").agg(F.min(key).alias("id"))
-    reached = components(links(distinct, radius))
-    named = distinct.join(reached, F.col("id") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
+    reached = components(links(distinct.select(F.col("fingerprint").alias("id"), "fingerprint"), radius))
+    grouped = distinct.join(reached, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "id", F.coalesce("component", "fingerprint").alias("group"))
+    named = grouped.join(grouped.groupBy("group").agg(F.min("id").alias("component_id")), "group").select("fingerprint", "component_id")
     return marks.join(named, "fingerprint").select(key, "fingerprint", "component_id")

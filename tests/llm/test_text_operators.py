@@ -145,3 +145,11 @@ def test_documents_stay_if_no_language_is_known(spark, documents):
 def test_repeated_rows_of_a_document_stay_once(spark, documents):
     rows = [(5, prose(60, 5)), (5, prose(60, 5)), (6, prose(60, 5)), (7, prose(60, 7))]
     assert sorted(r["doc_id"] for r in corpus_pipeline.keep_one_near_duplicate(spark, documents(rows), "").collect()) == [5, 7]
+
+
+def test_documents_without_id_join_groups(spark, documents):
+    rows = [(5, prose(60, 5)), (None, prose(60, 5)), (None, prose(60, 8)), (None, prose(60, 8)), (7, prose(60, 7))]
+    found = simhash.near_duplicates(documents(rows)).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found) == [(0, 0), (0, 0), (0, 5), (5, 5), (7, 7)]
+    kept = corpus_pipeline.keep_one_near_duplicate(spark, documents(rows), "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, prose(60, 8)), (5, prose(60, 5)), (7, prose(60, 7))]
