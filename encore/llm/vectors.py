@@ -30,6 +30,11 @@ def usable(vectors: DataFrame, vector: str = "embedding") -> DataFrame:
     return vectors.where(v.isNotNull() & finite & F.exists(v, lambda x: x != 0))
 
 
+def one_each(vectors: DataFrame, size: int, key: str, vector: str) -> DataFrame:
+    """Each key once, with its vector of ``size`` dimensions as ``vector``; the least if it has several."""
+    return vectors.where(F.size(vector) == size).groupBy(key).agg(F.min(F.col(vector).cast("array<double>")).alias("vector"))
+
+
 def rotation(dimensions: int, seed: int = 0) -> np.ndarray:
     """A random orthogonal matrix."""
     q, r = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions, dimensions)))
@@ -45,7 +50,7 @@ def encode(vectors: np.ndarray, centre: np.ndarray, turn: np.ndarray) -> tuple[n
 
 
 def index(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """Encode every usable vector; the table, the centre and the rotation.
+    """Encode the usable vector of every key; the table, the centre and the rotation.
 
     The dimension is that of the sampled row with the smallest hashed key; vectors
     of other lengths take no part."""
@@ -62,8 +67,7 @@ def index(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") ->
                 columns = [*batch.columns, pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(length), pa.array(match)]
                 yield pa.RecordBatch.from_arrays(columns, names=[key, "vector", "code", "length", "match"])
 
-    whole = vectors.where(F.size("vector") == size)
-    return stored(whole.mapInArrow(run, f"`{key}` bigint, vector array<double>, code binary, length double, match double"), "vector-codes"), centre, turn
+    return stored(one_each(vectors, size, key, "vector").mapInArrow(run, f"`{key}` bigint, vector array<double>, code binary, length double, match double"), "vector-codes"), centre, turn
 
 
 def rows_of(column: pa.Array) -> np.ndarray:
@@ -113,9 +117,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id",
     ``vectors`` nearest to each row of ``queries``, never the query's own key.
 
     Queries go out in blocks of about QUERY_BLOCK vectors, each compared with the
-    whole index in one pass.  Unusable vectors take no part."""
+    whole index in one pass.  Unusable vectors take no part, and repeated keys count once."""
     coded, centre, turn = index(vectors, key, vector)
-    asked = usable(queries, vector).where(F.size(vector) == len(centre)).select(key, F.col(vector).cast("array<double>").alias("vector"))
+    asked = one_each(usable(queries, vector), len(centre), key, vector)
     blocks = -(-asked.count() // QUERY_BLOCK)
     schema = f"query_id bigint, `{key}` bigint, score double"
     found = None

@@ -75,3 +75,10 @@ def test_small_steps_do_not_merge_allowed_and_blocked_templates(spark):
     assert len(found) == 22
     assert found["/00"]["purity"] < 0.2 and found["/20"]["template_verdict"] == urls.BLOCK
     assert found["/00"]["branch"] == found["/01"]["branch"] and abs(found["/none"]["purity"] - 0.5) < 0.01
+
+
+def test_repeated_keys_take_one_place_each(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(30)]
+    table = spark.createDataFrame(rows + rows[:12] + rows[:1], "vec_id bigint, embedding array<double>")
+    found = vectors.nearest(table, table.where("vec_id = 0"), 10).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in found] == [(i, i) for i in range(1, 11)]
