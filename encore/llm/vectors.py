@@ -52,12 +52,13 @@ def encode(vectors: np.ndarray, centre: np.ndarray, turn: np.ndarray) -> tuple[n
 def index(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """Encode the usable vector of every key; the table, the centre and the rotation.
 
-    The dimension is that of the sampled row with the smallest hashed key; vectors
-    of other lengths take no part."""
+    The dimension is the most common length of usable vectors, the larger of equally
+    common ones; vectors of other lengths take no part."""
     vectors = usable(vectors, vector).select(key, F.col(vector).cast("array<double>").alias("vector"))
-    sample = [r["vector"] for r in vectors.orderBy(F.xxhash64(key)).limit(CENTRE_SAMPLE).collect()]
-    size = len(sample[0]) if sample else 1
-    centre = np.mean([v for v in sample if len(v) == size], axis=0) if sample else np.zeros(1)
+    lengths = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
+    size = lengths["size"] if lengths else 1
+    sample = [r["vector"] for r in vectors.where(F.size("vector") == size).orderBy(F.xxhash64(key)).limit(CENTRE_SAMPLE).collect()]
+    centre = np.mean(sample, axis=0) if sample else np.zeros(1)
     turn = rotation(size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -82,3 +82,11 @@ def test_repeated_keys_take_one_place_each(spark):
     table = spark.createDataFrame(rows + rows[:12] + rows[:1], "vec_id bigint, embedding array<double>")
     found = vectors.nearest(table, table.where("vec_id = 0"), 10).orderBy("rank").collect()
     assert [(r["rank"], r["vec_id"]) for r in found] == [(i, i) for i in range(1, 11)]
+
+
+def test_the_most_common_length_is_the_dimension(spark):
+    keys = spark.range(40).selectExpr("id", "xxhash64(id) as h").orderBy("h").collect()
+    short = keys[0]["id"]
+    table = spark.createDataFrame([(i, [1.0] if i == short else [float(i), 1.0]) for i in range(40)], "vec_id bigint, embedding array<double>")
+    found = vectors.nearest(table, table, 3)
+    assert {r["query_id"] for r in found.select("query_id").distinct().collect()} == set(range(40)) - {short}
