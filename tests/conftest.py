@@ -1,7 +1,4 @@
-"""Shared fixtures: one local Spark session and the data folders.
-
-The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
-"""
+"""Shared fixtures: one local Spark session."""
 
 from __future__ import annotations
 
@@ -16,10 +13,6 @@ sys.path.insert(0, ROOT)
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

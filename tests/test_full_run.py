@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import data_dir
+from folders import data_dir
 
 from encore.plans import stages
 from encore.schemas import CATALOG_TABLES, EVENT_TABLES

@@ -9,7 +9,7 @@ import io
 from pyspark.sql import functions as F
 
 from compare import diff
-from conftest import data_dir
+from folders import data_dir
 from encore import jobs
 from encore.inputs import Warehouse
 

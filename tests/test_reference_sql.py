@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from compare import diff
-from conftest import data_dir
+from folders import data_dir
 from encore import jobs
 from encore.plans import audience_sql, cleaners_sql, marts_sql, plays_sql
 

@@ -8,7 +8,7 @@ import os
 import tempfile
 
 from compare import diff
-from conftest import data_dir
+from folders import data_dir
 from encore.schemas import raw_schema
 from encore.sources import lake
 from encore.sources.tables import read_raw

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from compare import diff
-from conftest import data_dir
+from folders import data_dir
 from encore import jobs
 from encore.sources.scratch import fresh_dir
 from encore.sources.tables import read_raw

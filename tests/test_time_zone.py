@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from compare import diff
-from conftest import data_dir
+from folders import data_dir
 from encore import jobs
 from encore.functions.time import hour_start
 from encore.operators.sessions import gaps_and_sessions

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import data_dir
+from folders import data_dir
 
 from encore.plans import gold, plays, stages, updates
 from encore.schemas import CATALOG_TABLES, EVENT_TABLES, raw_schema
