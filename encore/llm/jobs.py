@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, digests, language, packing, passages, simhash, urls, vectors
+from encore.llm import bpe, digests, language, main_text, packing, passages, phrases, simhash, urls, vectors
 
 WORD_BPE = "word_bpe_49k.json"
 #: Crawl rules by host and path.
@@ -83,3 +83,14 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat a passage of an earlier one."""
     return passages.count_repeats(read(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language, by shards of all documents."""
+    return phrases.collocations(read(spark, folder, "documents"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    found = main_text.main_texts(read(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
