@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm import flat
-from encore.llm.store import stored
+from encore.llm.store import stored, stored_by
 
 #: Words that one shard holds at most, but for those of its last texts.
-SHARD_WORDS = 3_000_000
+SHARD_WORDS = 1_500_000
 #: Rows of one batch that leaves a task.
 BATCH = 1 << 18
 UNKNOWN = "und"
@@ -160,8 +160,10 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, pa.Ar
 
 
 def _known(shards: DataFrame, frequent: Sequence[DataFrame]) -> DataFrame:
+    """Shards with their frequent intervals of every length counted so far.  The hint makes the
+    short lists of intervals come to the large indexes, which stay where they are."""
     for length, found in enumerate(frequent, 1):
-        shards = shards.join(found.withColumnRenamed("places", f"places_{length}"), "shard", "left")
+        shards = shards.join(found.withColumnRenamed("places", f"places_{length}").hint("shuffle_hash"), "shard", "left")
     return shards.select("shard", "lang", "words", "counts", "following", *[f"places_{n}" for n in range(1, len(frequent) + 1)])
 
 
@@ -228,7 +230,8 @@ def collocations(
     the language) and score.  Null texts are empty, null languages count as "und", repeated
     documents count again, and without frequent phrases there are no rows."""
     lang = F.coalesce("lang", F.lit(UNKNOWN))
-    shards = stored(index(docs.select(lang.alias("lang"), F.coalesce("text", F.lit("")).alias("text")), longest - 1, shard_words), "phrase-index")
+    texts = docs.select(lang.alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    shards = stored_by(index(texts, longest - 1, shard_words), "phrase-index", "shard")
     frequent: list[DataFrame] = []
     for _ in range(1, longest):
         frequent.append(stored(frequent_places(shards, frequent, least), "frequent-places"))
