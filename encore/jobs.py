@@ -546,6 +546,16 @@ def incremental_etl(spark: SparkSession, root: str, cut: dt.datetime = dt.dateti
     return updates.incremental_run(spark, sources, lake_root, 2, cut, FIRST_RUN_TO)
 
 
+def undo_run(spark: SparkSession, root: str, cut: dt.datetime = dt.datetime(2025, 12, 1)) -> DataFrame:
+    """Load two runs, then take the second one back; rows of the event, gold and fact tables
+    before and after."""
+    lake_root, sources = fresh_dir(spark, "undo"), _sources(spark, root)
+    updates.incremental_run(spark, sources, lake_root, 1, FIRST_RUN_FROM, cut)
+    updates.incremental_run(spark, sources, lake_root, 2, cut, FIRST_RUN_TO)
+    shown = (*lake.EVENT_TABLES, *updates.LAYERS["gold"], *stages.FACTS)
+    return updates.undo_run(spark, lake_root, 2).where(F.col("table_name").isin(*shown) & (F.col("layer") != "silver/_rejected"))
+
+
 def reprocess_dates(
     spark: SparkSession, root: str, first: dt.date = dt.date(2025, 11, 1), last: dt.date = dt.date(2025, 11, 30)
 ) -> DataFrame:

@@ -2,22 +2,23 @@
 load and the mart refresh, and one run of all of them in order.
 
 Each stage reads what the previous one wrote under the lake root, writes its
-own tables, and returns a small DataFrame of row counts.  Failures raise;
-the extraction mark is committed only after landing succeeds, and a run's
-completed stages are recorded so a restarted run resumes after the last one.
+own tables, and returns a small DataFrame of row counts.  Failures raise.  A
+run's window is fixed before anything is read, its completed stages are recorded so a
+restarted run resumes after the last one, and its mark is committed last.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.plans import cleaners, gold, marts, plays, warehouse
 from encore.plans.affinity import hot_songs, song_recommendations, user_candidate_songs, user_top_genres
 from encore.schemas import CATALOG_TABLES, EVENT_TABLES
-from encore.sources import lake
+from encore.sources import lake, snapshots
+from encore.sources.scratch import fresh_dir
 
 AUDIT_DDL = "table_name string, rows_in bigint, rows_out bigint, rows_error bigint, rows_duplicate bigint"
 STAGES_DDL = "run_id bigint, stage string, rows_in bigint, rows_out bigint, rows_error bigint, finished_at timestamp_ntz"
@@ -28,19 +29,20 @@ def bronze_to_silver(
     root: str,
     as_of: dt.datetime | None = None,
     landed: dict[str, DataFrame] | None = None,
+    runs: list[int] | None = None,
 ) -> DataFrame:
     """Clean every landed table into silver with a quarantine.  Event tables
     are cleaned per processing date, catalogs from their newest landed batch;
     every table is replaced whole, so no date keeps rows that are no longer valid.  ``landed``
     gives the landed tables directly (for example a source folder that is
     already a landing area); by default they are read from ``root``'s bronze
-    with their declared schemas.  Returns (table_name, rows_in, rows_out,
+    with their declared schemas, from the given ``runs`` or all committed ones.  Returns (table_name, rows_in, rows_out,
     rows_error, rows_duplicate)."""
 
     def bronze(table: str) -> DataFrame:
         if landed is not None:
             return landed[table]
-        rows = lake.read_bronze(spark, root, table)
+        rows = lake.read_bronze(spark, root, table, runs)
         if table in CATALOG_TABLES:  # a catalog lands whole with every run
             rows = lake.latest_snapshot(rows, "extract_run")
         return rows.drop("extract_run")
@@ -55,8 +57,8 @@ def bronze_to_silver(
             clean, rejected = cleaners.clean(raw, table, as_of)
         per_day = "batch_date" if "batch_date" in clean.columns else None
         rows_in = raw.count()
-        rows_out = lake.write_partitioned(clean, lake.path(root, "silver", table), per_day)
-        rows_error = lake.write_partitioned(
+        rows_out = snapshots.replace(clean, lake.path(root, "silver", table), per_day)
+        rows_error = snapshots.replace(
             rejected, lake.path(root, "silver", "_rejected", table), "batch_date" if "batch_date" in rejected.columns else None
         )
         return table, rows_in, rows_out, rows_error, rows_in - rows_out - rows_error
@@ -67,19 +69,8 @@ def bronze_to_silver(
 
 
 def read_silver(spark: SparkSession, root: str, table: str, days: list[dt.date] | None = None) -> DataFrame:
-    """A silver table, or only the given processing dates of it; an empty one
-    (written with no rows) reads with the cleaner's columns."""
-    schema = silver_schema(spark, table)
-    if "batch_date" in schema.names:
-        return lake.read_by_month(spark, lake.path(root, "silver", table), schema, days)
-    return spark.read.schema(schema).parquet(lake.path(root, "silver", table))
-
-
-def silver_schema(spark: SparkSession, table: str):
-    empty = spark.createDataFrame([], lake.raw_schema(table))
-    if table == "play_history":
-        return plays.clean_play_history(empty, spark.createDataFrame([], lake.raw_schema("songs")))[0].schema
-    return cleaners.clean(empty, table)[0].schema
+    """A silver table, or only the given processing dates of it."""
+    return snapshots.read(spark, lake.path(root, "silver", table), days)
 
 
 GOLD_COUNTS_DDL = "batch_date date, gold_table string, rows_in bigint, rows_dropped bigint, rows_out bigint"
@@ -104,7 +95,7 @@ def silver_to_gold(spark: SparkSession, root: str, min_seconds: int = plays.QUAL
     clean = read_silver(spark, root, "play_history")
     impressions = read_silver(spark, root, "ad_impressions")
     outputs = play_aggregates(clean, min_seconds) | {"daily_ad_stats": gold.daily_ad_stats(impressions)}
-    lake.side_by_side(lambda name: lake.write_partitioned(outputs[name], lake.path(root, "gold", name)), outputs)
+    lake.side_by_side(lambda name: snapshots.replace(outputs[name], lake.path(root, "gold", name), "batch_date"), outputs)
     plays_in = clean.groupBy("batch_date").agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(~(F.coalesce(F.col("duration_played"), F.lit(0)) > min_seconds)).alias("rows_dropped"),
@@ -114,7 +105,7 @@ def silver_to_gold(spark: SparkSession, root: str, min_seconds: int = plays.QUAL
     )
     parts = []
     for name in outputs:
-        written = spark.read.parquet(lake.path(root, "gold", name)).groupBy("batch_date").agg(
+        written = snapshots.read(spark, lake.path(root, "gold", name)).groupBy("batch_date").agg(
             F.count(F.lit(1)).alias("rows_out")
         )
         source = imps_in if name == "daily_ad_stats" else plays_in
@@ -135,12 +126,13 @@ DIMENSIONS = ("dim_genre", "dim_artist", "dim_ad", "dim_song", "dim_user", "dim_
 FACTS = {
     "fact_plays": "play_history", "fact_payments": "payments", "fact_likes": "likes", "fact_ad_impressions": "ad_impressions",
 }
+WINDOWS_DDL = "run_id bigint, extract_from timestamp_ntz, extract_to timestamp_ntz"
 LOAD_DDL = "table_name string, rows_total bigint, rows_unmatched bigint"
 
 
 def _existing(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    version, p = lake.latest_version(spark, root, table)
-    return spark.read.parquet(p) if p else None
+    path = lake.path(root, "warehouse", table)
+    return snapshots.read(spark, path) if snapshots.latest(spark, path) else None
 
 
 def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
@@ -151,13 +143,13 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     counts = [(name, df.count(), 0) for name, df in stored.items()]
     loaded = append_facts(spark, root, stored)
     for name, (_, unmatched) in loaded.items():
-        counts.append((name, spark.read.parquet(lake.path(root, "warehouse", name)).count(), unmatched.count()))
+        counts.append((name, _existing(spark, root, name).count(), unmatched.count()))
     return spark.createDataFrame(counts, LOAD_DDL)
 
 
-def load_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def load_dimensions(spark: SparkSession, root: str, commit: str | None = None) -> dict[str, DataFrame]:
     """Bring the dimensions up to date with silver (insert-only, user history
-    applied snapshot by snapshot), each written as a new version."""
+    applied snapshot by snapshot)."""
     s = {t: read_silver(spark, root, t) for t in (*CATALOG_TABLES, *EVENT_TABLES)}
     dims = {
         "dim_genre": warehouse.dim_genre(s["genres"], _existing(spark, root, "dim_genre")),
@@ -168,13 +160,13 @@ def load_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         ),
     }
     current_user = _existing(spark, root, "dim_user")
-    snapshots = warehouse.user_snapshots(s["users"], s["user_profiles"])
+    user_days = warehouse.user_snapshots(s["users"], s["user_profiles"])
     if current_user is None:
         dims["dim_user"] = warehouse.dim_user_scd2(s["users"], s["user_profiles"])
     else:
         applied = current_user.agg(F.max("effective_date")).scalar()
         dims["dim_user"] = current_user
-        pending = snapshots.where(F.col("batch_date") > applied)
+        pending = user_days.where(F.col("batch_date") > applied)
         # One pass per pending snapshot day: snapshots are few (quarterly).
         for row in pending.select("batch_date").distinct().orderBy("batch_date").collect():
             day = row["batch_date"]
@@ -184,13 +176,15 @@ def load_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     dims["dim_date"] = warehouse.dim_date({t: s[t] for t in EVENT_TABLES})
     stored = {}
     for name, df in dims.items():
-        stored[name] = spark.read.parquet(lake.write_versioned(spark, df, root, name))
+        snapshots.replace(df, lake.path(root, "warehouse", name), commit=commit)
+        stored[name] = _existing(spark, root, name)
     lake.side_by_side(lambda name: warehouse.assert_unique_keys(stored[name], f"{name.removeprefix('dim_')}_key"), stored)
     return stored
 
 
 def append_facts(
-    spark: SparkSession, root: str, stored: dict[str, DataFrame], days: dict[str, list[dt.date]] | None = None
+    spark: SparkSession, root: str, stored: dict[str, DataFrame], days: dict[str, list[dt.date]] | None = None,
+    commit: str | None = None,
 ) -> dict[str, tuple[int, DataFrame]]:
     """Append the events not yet loaded from silver, or only from the given processing
     dates of each table; per fact the rows appended, and the events without a key."""
@@ -209,27 +203,23 @@ def append_facts(
 
     def append(name: str) -> tuple[str, tuple[int, DataFrame]]:
         facts, unmatched = built[name]
-        target = lake.path(root, "warehouse", name)
-        if lake.dataset_exists(spark, target):
-            fresh = warehouse.new_fact_rows(spark.read.parquet(target), facts, name)
-        else:
-            fresh = facts
-        # Facts are stored by month (yyyyMM): few folders, and reports that
-        # read a period prune the rest.
-        fresh = fresh.withColumn("month_key", (F.col("date_key") / 100).cast("int"))
-        written = Observation()
-        fresh = fresh.hint("rebalance", "month_key").observe(written, F.count(F.lit(1)).alias("rows"))
-        fresh.write.mode("append").partitionBy("month_key").parquet(target)
-        return name, (int(written.get.get("rows") or 0), unmatched)
+        existing = _existing(spark, root, name)
+        if existing is not None:
+            # Written first, so that Spark knows how few they are and sends them to the history.
+            pending = fresh_dir(spark, name)
+            facts.write.parquet(pending)
+            facts = warehouse.new_fact_rows(existing, spark.read.schema(facts.schema).parquet(pending), name)
+        rows = snapshots.append(facts, lake.path(root, "warehouse", name), warehouse.EVENT_TIMES[FACTS[name]], commit)
+        return name, (rows, unmatched)
 
     return dict(lake.side_by_side(append, built))
 
 
 def mart_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The 22 marts as plans over the stored warehouse tables."""
-    fp = spark.read.parquet(lake.path(root, "warehouse", "fact_plays"))
-    fpay = spark.read.parquet(lake.path(root, "warehouse", "fact_payments"))
-    fl = spark.read.parquet(lake.path(root, "warehouse", "fact_likes"))
+    fp = _existing(spark, root, "fact_plays")
+    fpay = _existing(spark, root, "fact_payments")
+    fl = _existing(spark, root, "fact_likes")
     dim_user = _existing(spark, root, "dim_user")
     dim_song = _existing(spark, root, "dim_song")
     songs = read_silver(spark, root, "songs")
@@ -270,11 +260,11 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     frames = mart_frames(spark, root)
 
     def write(name: str) -> tuple[str, int]:
-        return name, lake.write_partitioned(frames[name], lake.path(root, "marts", name), None)
+        return name, snapshots.replace(frames[name], lake.path(root, "marts", name))
 
     summary = "segment_summary"
     counts = lake.side_by_side(write, [name for name in frames if name != summary])
-    frames[summary] = marts.segment_summary(spark.read.parquet(lake.path(root, "marts", "user_segmentation")))
+    frames[summary] = marts.segment_summary(snapshots.read(spark, lake.path(root, "marts", "user_segmentation")))
     counts.append(write(summary))
     return spark.createDataFrame(counts, "mart_name string, row_count bigint")
 
@@ -282,6 +272,11 @@ def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
 STAGE_ORDER = ("extract", "silver", "gold", "warehouse", "mart")
 
 
+def _record_stage(spark: SparkSession, root: str, row: tuple) -> None:
+    done = spark.createDataFrame([(*row, dt.datetime.now().replace(microsecond=0))], STAGES_DDL)
+    done.write.mode("append").parquet(lake.path(root, "_stages"))
+
+
 def run_etl(
     spark: SparkSession,
     sources: dict[str, DataFrame],
@@ -290,36 +285,33 @@ def run_etl(
     run_id: int | None = None,
 ) -> DataFrame:
     """One run of the whole pipeline: land (from the last committed mark to
-    ``started_at``, fixed before anything is read), then silver, gold,
-    warehouse and marts over everything landed.  Stages already recorded for
-    this run are skipped, so a stopped run started again finishes without
-    loading twice; without a ``run_id`` the unfinished run is taken up.  Returns per stage rows in, out and in
-    error."""
-    started_at = started_at or dt.datetime.now().replace(microsecond=0)
-    window = lake.next_extract_window(spark, root).limit(1).collect()
+    ``started_at``), then silver, gold, warehouse and marts over everything landed.  The
+    window is recorded before anything is read, and the run's mark is committed last.  A run
+    without a mark is taken up where it stopped, with its own window, so it finishes
+    without loading twice.  Returns per stage rows in, out and in error."""
+    marks = lake.read_marks(spark, root)
+    windows = lake.read_or_empty(spark, lake.path(root, "_windows"), WINDOWS_DDL)
+    stopped = windows.where(F.col("run_id") == run_id) if run_id else windows.join(marks, "run_id", "left_anti")
+    window = stopped.orderBy(F.desc("run_id")).first()
+    if window is None:
+        new = lake.next_extract_window(spark, root).first()
+        row = (run_id or new["next_run_id"], new["next_extract_from"], started_at or dt.datetime.now().replace(microsecond=0))
+        spark.createDataFrame([row], WINDOWS_DDL).write.mode("append").parquet(lake.path(root, "_windows"))
+        window = row
+    run_id, lo, hi = window
+    runs = sorted({r["run_id"] for r in marks.select("run_id").collect()} | {run_id})
     done = lake.read_or_empty(spark, lake.path(root, "_stages"), STAGES_DDL)
-    stopped = done.groupBy("run_id").agg(F.count_if(F.col("stage") == STAGE_ORDER[-1]).alias("ended")).where("ended = 0")
-    if run_id is None:  # a run that stopped after landing is finished first
-        run_id = stopped.agg(F.max("run_id")).first()[0]
-    if run_id is None:
-        run_id = int(window[0]["next_run_id"]) if window else 1
-        lo = window[0]["next_extract_from"] if window else lake.FIRST_LOWER_BOUND
-    else:
-        marks = lake.read_or_empty(spark, lake.path(root, "bronze", "_marks"), lake.MARKS_DDL)
-        earlier = marks.where(F.col("run_id") < run_id).agg(F.max("extract_to")).collect()[0][0]
-        lo = earlier or lake.FIRST_LOWER_BOUND
     finished = {r["stage"] for r in done.where(F.col("run_id") == run_id).select("stage").collect()}
 
     def record(stage: str, rows_in: int, rows_out: int, rows_error: int) -> None:
-        row = [(run_id, stage, int(rows_in), int(rows_out), int(rows_error), dt.datetime.now().replace(microsecond=0))]
-        spark.createDataFrame(row, STAGES_DDL).write.mode("append").parquet(lake.path(root, "_stages"))
+        _record_stage(spark, root, (run_id, stage, int(rows_in), int(rows_out), int(rows_error)))
 
     if "extract" not in finished:
-        manifest = lake.land_bronze(spark, sources, root, run_id, lo, started_at)
+        manifest = lake.land_bronze(spark, sources, root, run_id, lo, hi, commit=False)
         landed = manifest.agg(F.coalesce(F.sum("row_count"), F.lit(0))).collect()[0][0]
         record("extract", landed, landed, 0)
     if "silver" not in finished:
-        audit = bronze_to_silver(spark, root).agg(*[F.sum(c) for c in ("rows_in", "rows_out", "rows_error")]).collect()[0]
+        audit = bronze_to_silver(spark, root, runs=runs).agg(*[F.sum(c) for c in ("rows_in", "rows_out", "rows_error")]).collect()[0]
         record("silver", *audit)
     if "gold" not in finished:
         g = silver_to_gold(spark, root)
@@ -336,6 +328,7 @@ def run_etl(
     if "mart" not in finished:
         m = refresh_marts(spark, root)
         record("mart", len(marts.MARTS), m.agg(F.sum("row_count")).collect()[0][0] or 0, 0)
+    lake.commit_mark(spark, root, run_id, lo, hi)
     stages = lake.read_or_empty(spark, lake.path(root, "_stages"), STAGES_DDL).where(F.col("run_id") == run_id)
     return stages.groupBy("stage").agg(
         F.max("rows_in").alias("rows_in"), F.max("rows_out").alias("rows_out"), F.max("rows_error").alias("rows_error")

@@ -16,6 +16,7 @@ keep the source event id, so a repeated load adds nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -385,12 +386,17 @@ def _identity_cols(df: DataFrame, fact: str) -> list[Column]:
 def new_fact_rows(existing: DataFrame, fresh: DataFrame, fact: str) -> DataFrame:
     """Rows of ``fresh`` whose event identity (NULL-safe) is not in
     ``existing``; a play without id is identified by user, song and start."""
-    ids = existing.select(*[c.alias(f"_x{i}") for i, c in enumerate(_identity_cols(existing, fact))])
-    cond = None
-    for i, c in enumerate(_identity_cols(fresh, fact)):
-        e = c.eqNullSafe(ids[f"_x{i}"])
-        cond = e if cond is None else cond & e
-    return fresh.join(ids, cond, "left_anti")
+
+    def identity(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*[c.alias(f"{name}{i}") for i, c in enumerate(_identity_cols(df, fact))])
+
+    def same(columns: list[Column], ids: DataFrame) -> Column:
+        return reduce(Column.__and__, [a.eqNullSafe(ids[b]) for a, b in zip(columns, ids.columns)])
+
+    # The fresh rows go to the history, not the history to them: few of its ids are left to compare.
+    history, wanted = identity(existing, "_h"), identity(fresh, "_w")
+    loaded = history.join(wanted, same([history[c] for c in history.columns], wanted), "left_semi")
+    return fresh.join(loaded, same(_identity_cols(fresh, fact), loaded), "left_anti")
 
 
 def append_new_facts(existing: DataFrame, fresh: DataFrame, fact: str) -> DataFrame:

@@ -7,32 +7,31 @@ Layout under one root folder::
     bronze/<table>/extract_run=<run>[/batch_month=<yyyyMM>]   landed rows, unchanged
     bronze/_manifest                                     one row per landed batch
     bronze/_marks                                        one row per committed run
-    silver/<table>[/batch_month=<yyyyMM>]                clean rows
-    silver/_rejected/<table>/batch_month=<yyyyMM>        quarantine
-    gold/<aggregate>/batch_month=<yyyyMM>
-    warehouse/<table>/v<n>-<id>  and  warehouse/_versions    versioned tables
-    marts/<mart>
-
-Everything is Parquet and written by Spark.  Small bookkeeping tables
-(manifest, marks, versions) are appended, never rewritten, so a stopped run
-leaves the previous state readable.
+    silver/<table>                                       clean rows
+    silver/_rejected/<table>                             quarantine
+    gold/<aggregate>, warehouse/<table>, marts/<mart>
+
+Everything is Parquet and written by Spark.  Marks, silver, gold, the warehouse and
+marts change by commits (:mod:`encore.sources.snapshots`), so a stopped run leaves
+every table as it was or as it should be.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from encore.schemas import CATALOG_TABLES, EVENT_TABLES, EVENT_TIME, raw_schema
+from encore.sources import snapshots
+from encore.sources.snapshots import MONTH, month_of, months_of
 
 FIRST_LOWER_BOUND = dt.datetime(2000, 1, 1)
 #: Tables that a stage writes at the same time.
@@ -44,7 +43,6 @@ MANIFEST_DDL = (
     "extract_from timestamp_ntz, extract_to timestamp_ntz, file string"
 )
 MARKS_DDL = "run_id bigint, extract_from timestamp_ntz, extract_to timestamp_ntz, committed_at timestamp_ntz"
-VERSIONS_DDL = "table_name string, version bigint, path string, committed_at timestamp_ntz"
 
 
 def path(root: str, *parts: str) -> str:
@@ -150,7 +148,18 @@ def land_bronze(
 def commit_mark(spark: SparkSession, root: str, run_id: int, lo: dt.datetime, hi: dt.datetime) -> None:
     """Record that a run is complete: the next one starts at ``hi``."""
     mark = spark.createDataFrame([(int(run_id), lo, hi, dt.datetime.now().replace(microsecond=0))], MARKS_DDL)
-    mark.write.mode("append").parquet(path(root, "bronze", "_marks"))
+    snapshots.append(mark, path(root, "bronze", "_marks"), commit=run_commit(run_id))
+
+
+def run_commit(run_id: int) -> str:
+    """The name under which a run's changes are committed."""
+    return f"run-{run_id}"
+
+
+def read_marks(spark: SparkSession, root: str) -> DataFrame:
+    """Run and window of every committed run."""
+    marks = path(root, "bronze", "_marks")
+    return snapshots.read(spark, marks) if snapshots.latest(spark, marks) else spark.createDataFrame([], MARKS_DDL)
 
 
 def next_extract_window(spark: SparkSession, root: str, tables=EVENT_TABLES) -> DataFrame:
@@ -158,7 +167,7 @@ def next_extract_window(spark: SparkSession, root: str, tables=EVENT_TABLES) ->
     committed run, or 2000-01-01 before any), the next run id, and the rows
     landed so far.  Runs without a mark (stopped or failed) are ignored, so a
     new run re-extracts their window."""
-    marks = read_or_empty(spark, path(root, "bronze", "_marks"), MARKS_DDL)
+    marks = read_marks(spark, root)
     manifest = read_or_empty(spark, path(root, "bronze", "_manifest"), MANIFEST_DDL)
     # A run that stopped between its manifest and its mark lists its batches twice.
     committed = manifest.dropDuplicates(["run_id", "source_table"]).join(marks.select("run_id"), "run_id", "left_semi")
@@ -188,12 +197,12 @@ def read_bronze(spark: SparkSession, root: str, table: str, runs: list[int] | No
     read_schema = StructType([*schema.fields]).add("extract_run", LongType())
     df = spark.read.schema(read_schema).option("basePath", base).parquet(base)
     if runs is None:
-        marks = read_or_empty(spark, path(root, "bronze", "_marks"), MARKS_DDL)
+        marks = read_marks(spark, root)
         df = df.join(F.broadcast(marks.select(F.col("run_id").alias("extract_run"))), "extract_run", "left_semi")
     else:
         df = df.where(F.col("extract_run").isin([int(r) for r in runs]))
     if days is not None:
-        df = df.where(F.col(MONTH).isin(_months_of(days)) & F.col("batch_date").isin(days))
+        df = df.where(F.col(MONTH).isin(months_of(days)) & F.col("batch_date").isin(days))
     return df.drop(MONTH)
 
 
@@ -209,14 +218,7 @@ def latest_snapshot(df: DataFrame, day: str = "batch_date") -> DataFrame:
     return df.where(F.col(day) == newest)
 
 
-# Silver, gold and marts ---------------------------------------------------------------
-
-MONTH = "batch_month"
-
-
-def _month(day) -> Column:
-    return F.date_format(day, "yyyyMM").cast("int")
-
+# Landed files ---------------------------------------------------------------------------
 
 def write_partitioned(df: DataFrame, target: str, by: str | None = "batch_date") -> int:
     """Replace the table at ``target`` and return the rows written, counted while
@@ -228,7 +230,7 @@ def write_partitioned(df: DataFrame, target: str, by: str | None = "batch_date")
     if by:
         # Rebalance lets adaptive execution merge small months and split big
         # ones into files of the advisory size before the partitioned write.
-        writer = writer.withColumn(MONTH, _month(by)).hint("rebalance", MONTH)
+        writer = writer.withColumn(MONTH, month_of(by)).hint("rebalance", MONTH)
     writer = writer.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
     if by:
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(MONTH)
@@ -236,73 +238,7 @@ def write_partitioned(df: DataFrame, target: str, by: str | None = "batch_date")
     return int(written.get.get("rows") or 0)
 
 
-def _months_of(days: list[dt.date]) -> list[int]:
-    return sorted({d.year * 100 + d.month for d in days})
-
-
-def replace_days(spark: SparkSession, df: DataFrame, target: str, days: list[dt.date], aside: str) -> int:
-    """Replace the rows of ``days`` in a table stored by month with ``df``, which holds
-    rows of those processing dates only; other dates keep theirs.  The rows of ``days`` written.
-
-    The months concerned are written whole to ``aside`` first and put in place from
-    there.  A call that stopped in between is finished by the same call again, so
-    ``aside`` must be new for every update.  A month left without rows gets one that
-    is NULL but for the month; read such tables with :func:`read_by_month`."""
-    if not dataset_exists(spark, target):
-        return write_partitioned(df, target)
-    if not days:
-        return 0
-    months = _months_of(days)
-    if not dataset_exists(spark, aside):
-        kept = spark.read.parquet(target).where(F.col(MONTH).isin(months) & ~F.col("batch_date").isin(days))
-        df.unionByName(kept.drop(MONTH)).write.mode("overwrite").parquet(aside)
-    rows = spark.read.parquet(aside).withColumn(MONTH, _month("batch_date"))
-    emptied = spark.createDataFrame([(m,) for m in months], f"{MONTH} int").join(rows, MONTH, "left_anti")
-    whole = rows.unionByName(emptied, allowMissingColumns=True).hint("rebalance", MONTH)
-    whole.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(target)
-    return rows.where(F.col("batch_date").isin(days)).count()
-
-
-def read_by_month(spark: SparkSession, p: str, schema: StructType, days: list[dt.date] | None = None) -> DataFrame:
-    """A table stored by month, or only the given processing dates of it."""
-    df = spark.read.schema(schema).parquet(p).where("batch_date is not null")
-    if days is not None:
-        df = df.where(F.col(MONTH).isin(_months_of(days)) & F.col("batch_date").isin(days))
-    return df.drop(MONTH)
-
-
-# Versioned tables ------------------------------------------------------------------------
-
-def latest_version(spark: SparkSession, root: str, table: str) -> tuple[int, str | None]:
-    versions = read_or_empty(spark, path(root, "warehouse", "_versions"), VERSIONS_DDL)
-    row = versions.where(F.col("table_name") == table).orderBy(F.col("version").desc()).limit(1).collect()
-    if not row:
-        return 0, None
-    return int(row[0]["version"]), row[0]["path"]
-
-
-def write_versioned(spark: SparkSession, df: DataFrame, root: str, table: str, by: str | None = None) -> str:
-    """Write ``df`` as the next version of ``table``, beside (never over) the
-    version it may have been computed from, then record the version."""
-    v, _ = latest_version(spark, root, table)
-    target = path(root, "warehouse", table, f"v{v + 1}-{uuid.uuid4().hex}")
-    writer = df.write.mode("errorifexists")
-    if by:
-        writer = writer.partitionBy(by)
-    writer.parquet(target)
-    rec = spark.createDataFrame([(table, v + 1, target, dt.datetime.now().replace(microsecond=0))], VERSIONS_DDL)
-    rec.write.mode("append").parquet(path(root, "warehouse", "_versions"))
-    return target
-
-
-__all__ = [
-    "CATALOG_TABLES", "EVENT_TABLES", "extract_window", "land_bronze", "latest_snapshot", "next_extract_window",
-    "raw_schema", "read_bronze", "read_jdbc_table", "write_partitioned",
-    "write_versioned",
-]
-
-
-# Other landed shapes, date-bounded silver reads and CSV side tables ------------------
+# Other landed shapes and CSV side tables ------------------------------------------------
 
 def read_landed_json(spark: SparkSession, p: str, table: str, shape: str = "lines") -> DataFrame:
     """Read a landed JSON batch with every column as text, then cast each to
@@ -336,18 +272,6 @@ def write_landed_json(df: DataFrame, p: str) -> None:
     df.write.mode("errorifexists").json(p)
 
 
-def read_silver_date(spark: SparkSession, p: str, day) -> DataFrame:
-    """One processing date of a silver or gold table (partition pruned)."""
-    day = F.lit(day).cast("date")
-    return spark.read.parquet(p).where((F.col(MONTH) == _month(day)) & (F.col("batch_date") == day)).drop(MONTH)
-
-
-def read_silver_since(spark: SparkSession, p: str, day) -> DataFrame:
-    """Processing dates on or after ``day`` (partition pruned)."""
-    day = F.lit(day).cast("date")
-    return spark.read.parquet(p).where((F.col(MONTH) >= _month(day)) & (F.col("batch_date") >= day)).drop(MONTH)
-
-
 def read_csv_table(spark: SparkSession, p: str, schema: StructType | str) -> DataFrame:
     """A headed CSV side table with a declared schema."""
     return spark.read.schema(schema).option("header", "true").csv(p)

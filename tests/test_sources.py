@@ -53,15 +53,10 @@ def test_window_bounds(spark):
     assert [r.id for r in got] == [2]
 
 
-def test_csv_and_dated_reads(spark):
+def test_csv_side_tables(spark):
     root = tempfile.mkdtemp(prefix="encore-csv-")
     side = spark.createDataFrame([(1, "heavy", "Viet Nam"), (2, "casual", None)], "user_id long, segment string, country string")
     lake.write_csv_table(side, os.path.join(root, "segments"))
     back = lake.read_csv_table(spark, os.path.join(root, "segments"), "user_id long, segment string, country string")
     assert diff(side.toPandas(), back.toPandas()) is None
-    silver = read_raw(spark, data_dir("sf0.001"), "likes")
-    lake.write_partitioned(silver, os.path.join(root, "likes"))
-    day = silver.agg({"batch_date": "max"}).first()[0]
-    assert lake.read_silver_date(spark, os.path.join(root, "likes"), day).count() == silver.where(silver.batch_date == day).count()
-    assert lake.read_silver_since(spark, os.path.join(root, "likes"), day).count() == silver.where(silver.batch_date >= day).count()
-    assert set(raw_schema("likes").fieldNames()) == set(silver.columns)
+    assert set(raw_schema("likes").fieldNames()) == set(read_raw(spark, data_dir("sf0.001"), "likes").columns)

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from folders import data_dir
 
 from encore.plans import gold, plays, stages, updates
 from encore.schemas import CATALOG_TABLES, EVENT_TABLES, raw_schema
-from encore.sources import lake
+from encore.sources import lake, snapshots
 from encore.sources.tables import read_raw
 
 START, CUT, END = dt.datetime(2000, 1, 1), dt.datetime(2025, 12, 1), dt.datetime(2027, 1, 1)
@@ -19,22 +20,35 @@ def _rows(df):
     return sorted(map(str, df.select(sorted(df.columns)).collect()))
 
 
+def _held(spark, root):
+    """What some tables of each layer hold."""
+    tables = ("silver/play_history", "silver/_rejected/likes", "gold/hourly_stats", "warehouse/dim_user", "warehouse/fact_plays")
+    return {t: _rows(snapshots.read(spark, lake.path(root, t))) for t in tables}
+
+
 def test_second_run_equals_one_load_and_repeats_without_effect(spark, tmp_path):
     sources = {t: read_raw(spark, data_dir("sf0.001"), t) for t in (*EVENT_TABLES, *CATALOG_TABLES)}
     root = str(tmp_path)
     updates.incremental_run(spark, sources, root, 1, START, CUT)
+    after_first = _held(spark, root)
     updates.incremental_run(spark, sources, root, 2, CUT, END)
     landed = lake.extract_window(sources["play_history"], "played_at", START, END)
     clean, _ = plays.clean_play_history(landed, sources["songs"])
     assert _rows(stages.read_silver(spark, root, "play_history")) == _rows(clean)
     stats = gold.daily_play_stats(plays.qualified_plays(clean))
-    stored = lake.read_by_month(spark, lake.path(root, "gold", "daily_play_stats"), stats.schema)
-    assert _rows(stored) == _rows(stats)
-    facts = spark.read.parquet(lake.path(root, "warehouse", "fact_plays")).count()
+    assert _rows(snapshots.read(spark, lake.path(root, "gold", "daily_play_stats"))) == _rows(stats)
+    facts = _held(spark, root)
     again = updates.incremental_run(spark, sources, root, 2, CUT, END)
     assert again.where("stage = 'warehouse' and rows_out > 0").count() == 0
-    assert spark.read.parquet(lake.path(root, "warehouse", "fact_plays")).count() == facts
-    assert _rows(stages.read_silver(spark, root, "play_history")) == _rows(clean)
+    assert _held(spark, root) == facts and facts != after_first
+
+    undone = updates.undo_run(spark, root, 2)
+    assert undone.where("rows_before > rows_after").count() > 10
+    assert _held(spark, root) == after_first
+    assert lake.next_extract_window(spark, root).first()["next_run_id"] == 2
+    assert updates.undo_run(spark, root, 2).where("rows_before != rows_after").count() == 0
+    updates.incremental_run(spark, sources, root, 2, CUT, END)
+    assert _held(spark, root) == facts
 
 
 def test_reprocessed_dates_follow_the_new_catalog_and_others_do_not(spark, tmp_path):
@@ -62,9 +76,32 @@ def test_reprocessed_dates_follow_the_new_catalog_and_others_do_not(spark, tmp_p
         ]
 
 
-def test_a_month_that_loses_all_its_rows_is_empty(spark, tmp_path):
-    target = str(tmp_path / "t")
-    rows = spark.sql("select id, date'2025-01-01' + id * 40 as batch_date from values (0), (1) as t(id)")
-    lake.write_partitioned(rows, target)
-    assert lake.replace_days(spark, rows.where("false"), target, [dt.date(2025, 1, 1)], str(tmp_path / "aside")) == 0
-    assert [r.id for r in lake.read_by_month(spark, target, rows.schema).collect()] == [1]
+def _dated(spark, values):
+    return spark.sql(f"select id, date'2025-01-01' + id * 20 as batch_date from values {values} as t(id)")
+
+
+def _ids(spark, target):
+    return sorted(r["id"] for r in snapshots.read(spark, target).collect())
+
+
+def test_an_update_that_stops_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
+    target, first = str(tmp_path / "t"), [dt.date(2025, 1, 1)]
+    snapshots.replace(_dated(spark, "(0), (1), (2)"), target, "batch_date")
+
+    def stop(*_args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(snapshots, "_record", stop)
+        with pytest.raises(InterruptedError):
+            snapshots.replace_days(_dated(spark, "(0), (0)"), target, first, "a")
+    assert _ids(spark, target) == [0, 1, 2]
+    assert snapshots.replace_days(_dated(spark, "(0), (0)"), target, first, "a") == 2
+    assert _ids(spark, target) == [0, 0, 1, 2]
+    assert snapshots.replace_days(_dated(spark, "(0)").where("false"), target, first, "b") == 0
+    assert _ids(spark, target) == [1, 2]
+    snapshots.replace_days(_dated(spark, "(0), (0)"), target, first, "a")  # an old update, repeated
+    assert _ids(spark, target) == [1, 2]
+    with pytest.raises(ValueError):
+        snapshots.take_back(spark, target, "a")
+    assert snapshots.take_back(spark, target, "b") == (2, 4) and _ids(spark, target) == [0, 0, 1, 2]
