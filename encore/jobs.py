@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.inputs import Inputs, Warehouse
-from encore.plans import accounting, affinity, audience, gold, history, marts, plays, stages, updates, warehouse
+from encore.plans import accounting, affinity, audience, churn, gold, history, marts, plays, stages, updates, usage, warehouse
 from encore.sources import lake
 from encore.sources.scratch import fresh_dir
 from encore.streaming import incremental
@@ -257,22 +257,23 @@ def hot_artists(spark: SparkSession, root: str) -> DataFrame:
     return affinity.hot_artists(w.clean("follows"), w.clean("artists"))
 
 
-def _candidates(w: Warehouse) -> tuple[DataFrame, DataFrame]:
-    hot = _hot_songs(w)
-    users = w.dim_user.where("is_current").select("user_id")
-    return affinity.user_candidate_songs(users, affinity.user_top_genres(w.fact_plays), hot), hot
-
-
 def user_candidate_songs(spark: SparkSession, root: str) -> DataFrame:
     """Hot songs in each user's top genres, or all hot songs."""
-    return _candidates(Warehouse(spark, root))[0]
+    w = Warehouse(spark, root)
+    users = w.dim_user.where("is_current").select("user_id")
+    return affinity.user_candidate_songs(users, affinity.user_top_genres(w.fact_plays), _hot_songs(w))
 
 
 def song_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Up to ten unplayed hot songs per user."""
     w = Warehouse(spark, root)
-    candidates, hot = _candidates(w)
-    return affinity.song_recommendations(candidates, hot, w.fact_plays)
+    return affinity.song_recommendations(w.dim_user.where("is_current"), affinity.user_top_genres(w.fact_plays), _hot_songs(w), w.fact_plays)
+
+
+def recommendation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How often songs recommended thirty days earlier were then played."""
+    w = Warehouse(spark, root)
+    return affinity.recommendation_backtest(w.fact_plays, w.dim_user.where("is_current"), w.clean("songs"), w.clean("genres"))
 
 
 # Marts --------------------------------------------------------------------------------
@@ -424,6 +425,39 @@ def similar_songs(spark: SparkSession, root: str) -> DataFrame:
     return audience.similar_songs(Warehouse(spark, root).fact_likes)
 
 
+# Usage and churn -------------------------------------------------------------------
+
+def peak_streams(spark: SparkSession, root: str) -> DataFrame:
+    """The most plays at one moment of each day."""
+    return usage.peak_streams(Warehouse(spark, root).fact_plays)
+
+
+def artist_payouts(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribers' payments shared among the artists they heard."""
+    w = Warehouse(spark, root)
+    return usage.artist_payouts(w.fact_payments, w.fact_plays)
+
+
+def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """The risk of every active listener to stay away for thirty days."""
+    return churn.churn_scores(_histories(spark, root))
+
+
+def churn_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How well churn scores rank the listeners, against ranking them by fewest active days."""
+    histories = _histories(spark, root)
+    plain = histories.where("cutoff = 0").withColumn("few", -F.col("days_90"))
+    scored = churn.ranking_quality(churn.churn_scores(histories)).withColumn("ranked_by", F.lit("churn_score"))
+    return scored.unionByName(churn.ranking_quality(plain, "few").withColumn("ranked_by", F.lit("fewest active days")))
+
+
+def _histories(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners' histories as a table: training and scoring read them, and plays are read once."""
+    path = fresh_dir(spark, "histories")
+    churn.cutoff_histories(Warehouse(spark, root).fact_plays).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Playlists -------------------------------------------------------------------------
 
 def clean_playlists(spark: SparkSession, root: str) -> DataFrame:

@@ -7,9 +7,12 @@ and results never depend on partitioning.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.functions.numeric import half_even_div
 from encore.operators.tables import update_from
 from encore.operators.topn import ranked, top_n_per_group
 
@@ -128,16 +131,52 @@ def user_candidate_songs(users: DataFrame, top_genres: DataFrame, hot: DataFrame
     return by_genre.unionByName(everyone)
 
 
-def song_recommendations(candidates: DataFrame, hot: DataFrame, fact_plays: DataFrame, n: int = 10) -> DataFrame:
-    """Per user, up to ``n`` candidates the user has never played, by their
-    hot-song plays (ties to the ascending song id)."""
-    hot_ids = F.broadcast(hot.select("song_id"))
-    played = fact_plays.select("user_id", "song_id").join(hot_ids, "song_id", "left_semi").distinct()
-    fresh = candidates.join(played, ["user_id", "song_id"], "left_anti")
-    scored = fresh.join(F.broadcast(hot.select("song_id", "plays")), "song_id")
-    w = Window.partitionBy("user_id").orderBy(F.col("plays").desc(), F.col("song_id").asc())
-    return (
-        scored.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= n)
-        .select("user_id", F.col("rank").cast("int"), "song_id", "plays")
+def unplayed_hot_songs(
+    users: DataFrame, hot: DataFrame, fact_plays: DataFrame, top_genres: DataFrame | None = None, n: int = 10
+) -> DataFrame:
+    """Per user (one ``user_id`` per row), up to ``n`` hot songs that the user never played, best first.
+    With ``top_genres``, only songs of the user's top genres, or of any for users without one.
+
+    The hot list is bounded, so each user's played hot songs and genres are two short
+    lists, and the hot list is walked against them; no user is joined to all hot songs."""
+    ids = F.broadcast(hot.select("song_id"))
+    heard = fact_plays.select("user_id", "song_id").join(ids, "song_id", "left_semi").groupBy("user_id").agg(F.collect_set("song_id").alias("_heard"))
+    lists = users.select("user_id").join(heard, "user_id", "left")
+    if top_genres is not None:
+        lists = lists.join(top_genres.groupBy("user_id").agg(F.collect_set("genre_id").alias("_genres")), "user_id", "left")
+    ranking = hot.agg(F.sort_array(F.collect_list(F.struct("rank", "song_id", "genre_id", "plays")))).scalar()
+
+    def wanted(song):
+        new = ~F.coalesce(F.array_contains("_heard", song["song_id"]), F.lit(False))
+        return new if top_genres is None else new & F.coalesce(F.array_contains("_genres", song["genre_id"]), F.lit(True))
+
+    best = F.slice(F.filter("_hot", wanted), 1, n)
+    return lists.withColumn("_hot", ranking).select("user_id", F.posexplode(best).alias("_at", "_s")).select(
+        "user_id", (F.col("_at") + 1).cast("int").alias("rank"), "_s.song_id", "_s.plays"
+    )
+
+
+def song_recommendations(users: DataFrame, top_genres: DataFrame, hot: DataFrame, fact_plays: DataFrame, n: int = 10) -> DataFrame:
+    """Per user, up to ``n`` hot songs of the user's top genres that the user has never played, by
+    their plays (ties to the ascending song id)."""
+    return unplayed_hot_songs(users, hot, fact_plays, top_genres, n)
+
+
+def recommendation_backtest(
+    fact_plays: DataFrame, current_users: DataFrame, clean_songs: DataFrame, clean_genres: DataFrame, days: int = 30
+) -> DataFrame:
+    """How often songs recommended ``days`` before the latest play day were then played, per
+    place in the list: users with such a place, hits and their rate (4 places).  Method 'genre' is
+    :func:`song_recommendations`, 'popular' the hottest unplayed songs of any genre; both see
+    only the plays up to that day, and go to current users who played after it."""
+    day = F.to_date("played_at")
+    cut = F.date_sub(fact_plays.agg(F.max(day)).scalar(), days)
+    before, after = fact_plays.where(day <= cut), fact_plays.where(day > cut).select("user_id", "song_id").distinct()
+    users = current_users.select("user_id").join(after, "user_id", "left_semi")
+    hot = hot_songs(before, clean_songs, clean_genres)
+    lists = {"genre": song_recommendations(users, user_top_genres(before), hot, before), "popular": unplayed_hot_songs(users, hot, before)}
+    listed = reduce(DataFrame.unionByName, [rows.withColumn("method", F.lit(name)) for name, rows in lists.items()])
+    tried = listed.join(after.withColumn("_hit", F.lit(True)), ["user_id", "song_id"], "left")
+    return tried.groupBy("method", "rank").agg(F.count(F.lit(1)).alias("users"), F.count("_hit").alias("hits")).withColumn(
+        "hit_rate", half_even_div("hits", "users", 4)
     )

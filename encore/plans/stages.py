@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.plans import cleaners, gold, marts, plays, warehouse
-from encore.plans.affinity import hot_songs, song_recommendations, user_candidate_songs, user_top_genres
+from encore.plans.affinity import hot_songs, song_recommendations, user_top_genres
 from encore.schemas import CATALOG_TABLES, EVENT_TABLES
 from encore.sources import lake, snapshots
 from encore.sources.scratch import fresh_dir
@@ -226,7 +226,6 @@ def mart_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     genres = read_silver(spark, root, "genres")
     segments = marts.user_segmentation(fp, dim_user)
     hot = hot_songs(fp, songs, genres)
-    candidates = user_candidate_songs(dim_user.where("is_current").select("user_id"), user_top_genres(fp), hot)
     return {
         "top_songs_daily": marts.top_songs(fp, "day"),
         "top_songs_weekly": marts.top_songs(fp, "week"),
@@ -249,7 +248,7 @@ def mart_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "revenue_daily": marts.revenue_daily(fpay),
         "revenue_monthly": marts.revenue_monthly(fpay),
         "revenue_by_plan": marts.revenue_by_plan(fpay),
-        "song_recommendations": song_recommendations(candidates, hot, fp),
+        "song_recommendations": song_recommendations(dim_user.where("is_current"), user_top_genres(fp), hot, fp),
     }
 
 

@@ -11,12 +11,12 @@ import pytest
 from compare import diff
 from folders import data_dir
 from encore import jobs
-from encore.plans import audience_sql, cleaners_sql, marts_sql, plays_sql
+from encore.plans import audience_sql, cleaners_sql, marts_sql, plays_sql, usage_sql
 
 
 def _pairs() -> list[tuple[str, str]]:
     out = []
-    for mod in (cleaners_sql, plays_sql, marts_sql, audience_sql):
+    for mod in (cleaners_sql, plays_sql, marts_sql, audience_sql, usage_sql):
         for const, sql in vars(mod).items():
             if const.endswith("_SQL") and isinstance(sql, str):
                 name = const[: -len("_SQL")].lower()
@@ -31,10 +31,15 @@ PAIRS = _pairs()
 DIRTY = {
     "clean_users", "clean_user_profiles", "clean_genres", "clean_songs", "clean_payments", "clean_likes",
     "clean_play_history", "daily_play_stats", "play_gaps", "table_row_audit", "user_changes", "top_songs_weekly",
-    "retention_cohorts", "subscriber_movement", "ad_campaign_report", "similar_songs",
+    "retention_cohorts", "subscriber_movement", "ad_campaign_report", "similar_songs", "peak_streams",
+    "artist_payouts", "recommendation_backtest",
 }
 
 
+# Sums of shares differ in the last digits by their order.
+ROUNDED = {"artist_payouts": {"payout": 4}}
+
+
 def _duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for f in sorted(os.listdir(folder)):
@@ -61,7 +66,7 @@ def test_every_reference_has_a_job():
 def test_matches_reference_small(spark, small, name, sql):
     folder, con = small
     expected = con.execute(sql).df()
-    got = getattr(jobs, name)(spark, folder).toPandas()
+    got = getattr(jobs, name)(spark, folder).toPandas().round(ROUNDED.get(name, {}))
     assert diff(expected, got) is None, diff(expected, got)
 
 
@@ -69,5 +74,5 @@ def test_matches_reference_small(spark, small, name, sql):
 def test_matches_reference_dirty(spark, odd, name, sql):
     folder, con = odd
     expected = con.execute(sql).df()
-    got = getattr(jobs, name)(spark, folder).toPandas()
+    got = getattr(jobs, name)(spark, folder).toPandas().round(ROUNDED.get(name, {}))
     assert diff(expected, got) is None, diff(expected, got)
