@@ -580,6 +580,16 @@ def incremental_etl(spark: SparkSession, root: str, cut: dt.datetime = dt.dateti
     return updates.incremental_run(spark, sources, lake_root, 2, cut, FIRST_RUN_TO)
 
 
+def update_marts(spark: SparkSession, root: str, cut: dt.datetime = dt.datetime(2025, 12, 1)) -> DataFrame:
+    """Load a first run and its marts, then a second run, and bring the marts up to date; the
+    periods and rows rewritten."""
+    lake_root, sources = fresh_dir(spark, "update-marts"), _sources(spark, root)
+    updates.incremental_run(spark, sources, lake_root, 1, FIRST_RUN_FROM, cut)
+    stages.refresh_marts(spark, lake_root)
+    updates.incremental_run(spark, sources, lake_root, 2, cut, FIRST_RUN_TO)
+    return stages.update_marts(spark, lake_root, 2)
+
+
 def undo_run(spark: SparkSession, root: str, cut: dt.datetime = dt.datetime(2025, 12, 1)) -> DataFrame:
     """Load two runs, then take the second one back; rows of the event, gold and fact tables
     before and after."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.plans import cleaners, gold, marts, plays, warehouse
@@ -226,14 +226,9 @@ def mart_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     genres = read_silver(spark, root, "genres")
     segments = marts.user_segmentation(fp, dim_user)
     hot = hot_songs(fp, songs, genres)
-    return {
-        "top_songs_daily": marts.top_songs(fp, "day"),
-        "top_songs_weekly": marts.top_songs(fp, "week"),
-        "top_songs_monthly": marts.top_songs(fp, "month"),
-        "genre_stats_daily": marts.genre_stats(fp, "day"),
-        "genre_stats_monthly": marts.genre_stats(fp, "month"),
+    whole = {"fact_plays": fp, "fact_payments": fpay}
+    return {name: build(whole[PERIOD_MARTS[name][2]]) for name, build in MART_OF_PERIOD.items()} | {
         "hourly_heatmap": marts.hourly_heatmap(fp),
-        "artist_stats_monthly": marts.artist_stats_monthly(fp),
         "yoy_comparison": marts.yoy_comparison(fp),
         "completion_stats": marts.completion_stats(fp),
         "dau_wau_mau": marts.dau_wau_mau(fp),
@@ -245,27 +240,89 @@ def mart_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "dau_trend": marts.dau_trend(fp),
         "user_personal_stats": marts.user_personal_stats(fp, fl),
         "user_preferences": marts.user_preferences(fp, dim_song),
-        "revenue_daily": marts.revenue_daily(fpay),
         "revenue_monthly": marts.revenue_monthly(fpay),
         "revenue_by_plan": marts.revenue_by_plan(fpay),
         "song_recommendations": song_recommendations(dim_user.where("is_current"), user_top_genres(fp), hot, fp),
     }
 
 
-def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Recompute every mart in full from the warehouse and overwrite it;
-    segment_summary is computed from the stored user_segmentation.  Returns
-    (mart_name, row_count)."""
-    frames = mart_frames(spark, root)
+#: The marts by period, from facts of any set of whole periods.
+MART_OF_PERIOD = {
+    "top_songs_daily": lambda plays: marts.top_songs(plays, "day"),
+    "top_songs_weekly": lambda plays: marts.top_songs(plays, "week"),
+    "top_songs_monthly": lambda plays: marts.top_songs(plays, "month"),
+    "genre_stats_daily": lambda plays: marts.genre_stats(plays, "day"),
+    "genre_stats_monthly": lambda plays: marts.genre_stats(plays, "month"),
+    "artist_stats_monthly": marts.artist_stats_monthly,
+    "revenue_daily": marts.revenue_daily,
+}
+#: Marts whose rows depend on one period only: its length, its column, and the fact it comes from.
+PERIOD_MARTS = {
+    "top_songs_daily": ("day", "period_start", "fact_plays"),
+    "top_songs_weekly": ("week", "period_start", "fact_plays"),
+    "top_songs_monthly": ("month", "period_start", "fact_plays"),
+    "genre_stats_daily": ("day", "period_start", "fact_plays"),
+    "genre_stats_monthly": ("month", "period_start", "fact_plays"),
+    "artist_stats_monthly": ("month", "period_start", "fact_plays"),
+    "revenue_daily": ("day", "day", "fact_payments"),
+}
+SUMMARY = "segment_summary"
+
+
+def _write_marts(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> list[tuple[str, int]]:
+    """Replace these marts and segment_summary, which reads the stored user_segmentation."""
 
     def write(name: str) -> tuple[str, int]:
-        return name, snapshots.replace(frames[name], lake.path(root, "marts", name))
+        by = PERIOD_MARTS[name][1] if name in PERIOD_MARTS else None
+        return name, snapshots.replace(frames[name], lake.path(root, "marts", name), by)
+
+    counts = lake.side_by_side(write, [name for name in frames if name != SUMMARY])
+    frames[SUMMARY] = marts.segment_summary(snapshots.read(spark, lake.path(root, "marts", "user_segmentation")))
+    return [*counts, write(SUMMARY)]
 
-    summary = "segment_summary"
-    counts = lake.side_by_side(write, [name for name in frames if name != summary])
-    frames[summary] = marts.segment_summary(snapshots.read(spark, lake.path(root, "marts", "user_segmentation")))
-    counts.append(write(summary))
-    return spark.createDataFrame(counts, "mart_name string, row_count bigint")
+
+def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Recompute every mart in full from the warehouse.  Returns (mart_name, row_count)."""
+    return spark.createDataFrame(_write_marts(spark, root, mart_frames(spark, root)), "mart_name string, row_count bigint")
+
+
+def _period_start(length: str, column: str) -> Column:
+    return F.to_date(column) if length == "day" else F.trunc(column, length)
+
+
+def update_marts(spark: SparkSession, root: str, run_id: int) -> DataFrame:
+    """Bring the marts up to date after an incremental run.  Marts by period rewrite only the days,
+    weeks and months in which the run appended facts, from the facts of those alone; the others
+    can depend on any fact and are rewritten whole.
+
+    Returns per mart the touched periods (null for whole ones), the rows written for them, and
+    all rows."""
+    commit = lake.run_commit(run_id)
+    periods, new = {}, {}
+    for name in ("fact_plays", "fact_payments"):
+        column = warehouse.EVENT_TIMES[FACTS[name]]
+        days = snapshots.added(spark, lake.path(root, "warehouse", name), commit).select(F.to_date(column).alias("day")).distinct()
+        lengths = sorted({length for length, _, fact in PERIOD_MARTS.values() if fact == name})
+        starts = days.select(*[_period_start(length, "day").alias(length) for length in lengths]).collect()  # one row per day
+        for length in lengths:
+            periods[name, length] = sorted({r[length] for r in starts})
+    for name, (length, _, fact) in PERIOD_MARTS.items():
+        path, touched = lake.path(root, "warehouse", fact), periods[fact, length]
+        column = warehouse.EVENT_TIMES[FACTS[fact]]
+        ends = [start + dt.timedelta(days=6) for start in touched] if length == "week" else []
+        facts = snapshots.read_version(spark, path, snapshots.latest(spark, path), snapshots.months_of([*touched, *ends]))
+        new[name] = MART_OF_PERIOD[name](facts.where(_period_start(length, column).isin(touched)))
+    frames = {name: df for name, df in mart_frames(spark, root).items() if name not in PERIOD_MARTS}
+
+    def update(name: str) -> tuple:
+        length, by, fact = PERIOD_MARTS[name]
+        path, touched = lake.path(root, "marts", name), periods[fact, length]
+        written = snapshots.replace_days(new[name], path, touched, by=by)
+        return name, len(touched), written, snapshots.latest(spark, path).rows
+
+    rows = lake.side_by_side(update, PERIOD_MARTS)
+    rows += [(name, None, count, count) for name, count in _write_marts(spark, root, frames)]
+    return spark.createDataFrame(rows, "mart_name string, periods bigint, rows_written bigint, row_count bigint")
 
 
 STAGE_ORDER = ("extract", "silver", "gold", "warehouse", "mart")

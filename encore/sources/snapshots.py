@@ -14,6 +14,7 @@ so a run that is repeated after a stop writes only what is missing.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 import uuid
@@ -119,14 +120,14 @@ def read_version(spark: SparkSession, table: str, version: Version, months: set[
     return spark.read.schema(version.schema).parquet(*paths) if paths else spark.createDataFrame([], version.schema)
 
 
-def read(spark: SparkSession, table: str, days: list[dt.date] | None = None) -> DataFrame:
-    """The table as it is now, or only the given processing dates of it."""
+def read(spark: SparkSession, table: str, days: list[dt.date] | None = None, by: str = "batch_date") -> DataFrame:
+    """The table as it is now, or only the given days of its date ``by``."""
     version = latest(spark, table)
     if version is None:
         raise FileNotFoundError(table)
     if days is None:
         return read_version(spark, table, version)
-    return read_version(spark, table, version, months_of(days)).where(F.col("batch_date").isin(days))
+    return read_version(spark, table, version, months_of(days)).where(F.col(by).isin(days))
 
 
 def replace(df: DataFrame, table: str, by: str | None = None, commit: str | None = None) -> int:
@@ -149,21 +150,33 @@ def append(df: DataFrame, table: str, by: str | None = None, commit: str | None
     return sum(p.rows for p in parts)
 
 
-def replace_days(df: DataFrame, table: str, days: list[dt.date], commit: str) -> int:
-    """Replace the rows of ``days`` with ``df``, which holds rows of those processing dates
-    only; the rows that the table then has for them.  Of other dates, only those in the
+def replace_days(df: DataFrame, table: str, days: list[dt.date], commit: str | None = None, by: str = "batch_date") -> int:
+    """Replace the rows of ``days`` with ``df``, which holds rows of those days of its date ``by``
+    only; the rows that the table then has for them.  Of other days, only those in the
     same months are copied."""
-    spark = df.sparkSession
+    spark, commit = df.sparkSession, commit or uuid.uuid4().hex
     old = latest(spark, table)
     if old is None:
-        return replace(df, table, "batch_date", commit)
+        return replace(df, table, by, commit)
     if commit not in old.commits:
         months = months_of(days)
-        kept = read_version(spark, table, old, months).where(~F.col("batch_date").isin(days)) if days else df.limit(0)
-        parts = _write(df.unionByName(kept), table, "batch_date") if days else []
+        kept = read_version(spark, table, old, months).where(~F.col(by).isin(days)) if days else df.limit(0)
+        parts = _write(df.unionByName(kept), table, by) if days else []
         others = [p for p in old.parts if p.month not in months]
         _record(spark, table, old, (*old.commits, commit), df.schema, (*others, *parts))
-    return read(spark, table, days).count() if days else 0
+    return read(spark, table, days, by).count() if days else 0
+
+
+def added(spark: SparkSession, table: str, commit: str) -> DataFrame:
+    """The rows that ``commit`` appended; none if the table does not have it."""
+    known = versions(spark, table)
+    before: tuple[Part, ...] = ()
+    for version in known:
+        if version.commits and version.commits[-1] == commit and commit in known[-1].commits:
+            own = tuple(p for p in version.parts if p not in before)
+            return read_version(spark, table, dataclasses.replace(version, parts=own))
+        before = version.parts
+    return read_version(spark, table, dataclasses.replace(known[-1], parts=()))
 
 
 def take_back(spark: SparkSession, table: str, commit: str) -> tuple[int, int]:

@@ -51,6 +51,23 @@ def test_second_run_equals_one_load_and_repeats_without_effect(spark, tmp_path):
     assert _held(spark, root) == facts
 
 
+def test_updated_marts_equal_a_full_refresh(spark, tmp_path):
+    sources = {t: read_raw(spark, data_dir("sf0.001"), t) for t in (*EVENT_TABLES, *CATALOG_TABLES)}
+    root = str(tmp_path)
+    updates.incremental_run(spark, sources, root, 1, START, CUT)
+    stages.refresh_marts(spark, root)
+    updates.incremental_run(spark, sources, root, 2, CUT, END)
+    report = {r["mart_name"]: r for r in stages.update_marts(spark, root, 2).collect()}
+    assert len(report) == 22
+    updated = {name: snapshots.read(spark, lake.path(root, "marts", name)) for name in stages.PERIOD_MARTS}
+    for name, mart in updated.items():
+        assert report[name]["rows_written"] < report[name]["row_count"] == mart.count(), name
+    assert report["top_songs_weekly"]["periods"] > 1
+    updated = {name: _rows(mart) for name, mart in updated.items()}
+    frames = stages.mart_frames(spark, root)
+    assert updated == {name: _rows(frames[name]) for name in updated}
+
+
 def test_reprocessed_dates_follow_the_new_catalog_and_others_do_not(spark, tmp_path):
     root, days = str(tmp_path), [dt.date(2025, 10, 31), dt.date(2025, 11, 1), dt.date(2025, 11, 2)]
 
