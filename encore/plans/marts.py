@@ -332,9 +332,11 @@ def revenue_monthly(fact_payments: DataFrame) -> DataFrame:
 
 
 def _half_up_money(cents: Column, n: Column) -> Column:
-    """cents / n rounded half-up to a cent, as decimal(18,2); both non-negative."""
-    q = ((cents * 2 + n) - (cents * 2 + n) % (n * 2)) / (n * 2)
-    return (q.cast("long").cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)")
+    """cents / n rounded half-up to a cent, as decimal(18,2), exact at any size; both non-negative."""
+    whole = "decimal(38,0)"
+    double, twice = (cents.cast(whole) * 2 + n.cast(whole)).cast(whole), (n.cast(whole) * 2).cast(whole)
+    quotient = ((double - double % twice) / twice).cast("decimal(20,0)")
+    return (quotient / F.lit(100)).cast("decimal(18,2)")
 
 
 def revenue_by_plan(fact_payments: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.plans import cleaners, gold, plays, warehouse
+from encore.plans.marts import _half_up_money
 from encore.schemas import raw_schema
 
 T = dt.datetime
@@ -213,3 +214,9 @@ def test_fact_plays_optional_genre(spark):
     assert [(r.play_id, r.missing_key) for r in unmatched.collect()] == [(2, "artist")]
     again = warehouse.append_new_facts(facts, facts, "fact_plays")
     assert again.count() == 1
+
+
+def test_revenue_per_payer_is_exact_for_very_many_payers(spark):
+    pairs = [(99_999_999_999_999_949, 99_999_999), (10**17 + 5, 200_000_003), (5, 2), (0, 3)]
+    rows = spark.createDataFrame(pairs, "cents bigint, payers bigint").select("cents", "payers", _half_up_money(F.col("cents"), F.col("payers")).alias("each"))
+    assert all(int(r["each"] * 100) == (2 * r["cents"] + r["payers"]) // (2 * r["payers"]) for r in rows.collect())
