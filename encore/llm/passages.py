@@ -299,4 +299,5 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     own = docs.select("doc_id", F.col(text).alias("text"))
     spans = stored(repeated_spans(own, stored(survey(own), "phrases")), "repeated-spans")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.join(spans, "doc_id", "left").select(*columns, "spans").mapInArrow(run, schema)
+    spans = spans.withColumnRenamed("spans", "_repeated_spans")  # no name that documents may have
+    return docs.join(spans, "doc_id", "left").select(*columns, "_repeated_spans").mapInArrow(run, schema)

@@ -153,3 +153,13 @@ def test_documents_without_id_join_groups(spark, documents):
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found) == [(0, 0), (0, 0), (0, 5), (5, 5), (7, 7)]
     kept = corpus_pipeline.keep_one_near_duplicate(spark, documents(rows), "").collect()
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, prose(60, 8)), (5, prose(60, 5)), (7, prose(60, 7))]
+
+
+def test_stages_leave_clashing_columns_alone(spark, documents):
+    texts = {1: prose(80, 5), 2: "x " + prose(80, 5) + " more words here", 3: prose(70, 6)}
+    docs = documents(texts, dict.fromkeys(texts, "en")).selectExpr("*", "doc_id / 2 as score", "array(doc_id) as spans", "'a' as lang_pred")
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.cut_repeated_passages):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        rows = {r["doc_id"]: (r["score"], r["spans"], r["lang_pred"]) for r in kept.collect()}
+        assert rows == {k: (k / 2, [k], "a") for k in texts}
