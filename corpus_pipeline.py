@@ -20,8 +20,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     model = language.fit(docs)
     if not model.languages:
         return language.with_letters(docs)
-    found = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    # Numbered columns cannot clash with those that the model adds.
+    numbered = docs.toDF(*[f"column_{i}" for i in range(len(docs.columns))])
+    text, lang = (f"column_{docs.columns.index(c)}" for c in ("text", "lang"))
+    found = language.identify(numbered, model, text).where(F.col("lang_pred") != language.UNKNOWN)
+    return found.withColumn(lang, F.coalesce(lang, "lang_pred")).select(numbered.columns).toDF(*docs.columns)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
