@@ -6,9 +6,9 @@ interval of rows.  The index holds for each row the row of the next word.  Throu
 an interval widens to the left by each word that stands before the phrase, and the
 rows inside it split by each word to the right, for all phrases of a length at once.
 
-Lengths are worked off one by one.  After each, the counts of all shards are summed,
-and only phrases frequent in the whole corpus are extended: a longer phrase is never
-more frequent than its parts.  These sums go by 64-bit hash, which can only keep a phrase
+Lengths are worked off one by one, from pairs on.  After each, the counts of all shards are
+summed, and only phrases frequent in the whole corpus are extended: a longer phrase is
+never more frequent than its parts.  (Summing single words first costs what it saves.)  These sums go by 64-bit hash, which can only keep a phrase
 too many; the counts in the result are summed by the phrases themselves.
 """
 
@@ -131,12 +131,15 @@ class Shard:
         self.interval = self._starts(self.word, self.interval[self.following])
 
     def lengths(self, frequent: Sequence[np.ndarray]) -> Iterator[int]:
-        """Stop at each length of phrases: those whose frequent intervals are known, and one more."""
-        for length, places in enumerate(frequent, 1):
+        """Stop at each length of phrases: single words, pairs and longer ones whose frequent
+        intervals are known, and one more."""
+        yield 1
+        self.extend()
+        for length, places in enumerate(frequent, 2):
             self.keep(places)
             yield length
             self.extend()
-        yield len(frequent) + 1
+        yield len(frequent) + 2
 
     def phrases(self, length: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """The intervals that can go on, their sizes, and their words by place in the phrase."""
@@ -162,9 +165,9 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, pa.Ar
 def _known(shards: DataFrame, frequent: Sequence[DataFrame]) -> DataFrame:
     """Shards with their frequent intervals of every length counted so far.  The hint makes the
     short lists of intervals come to the large indexes, which stay where they are."""
-    for length, found in enumerate(frequent, 1):
+    for length, found in enumerate(frequent, 2):
         shards = shards.join(found.withColumnRenamed("places", f"places_{length}").hint("shuffle_hash"), "shard", "left")
-    return shards.select("shard", "lang", "words", "counts", "following", *[f"places_{n}" for n in range(1, len(frequent) + 1)])
+    return shards.select("shard", "lang", "words", "counts", "following", *[f"places_{n}" for n in range(2, len(frequent) + 2)])
 
 
 def _hashes(lang: str, names: pa.Array) -> np.ndarray:
@@ -175,8 +178,8 @@ def _hashes(lang: str, names: pa.Array) -> np.ndarray:
 
 
 def frequent_places(shards: DataFrame, frequent: Sequence[DataFrame], least: int) -> DataFrame:
-    """Per shard, the intervals of phrases one word longer than those known that occur
-    ``least`` times or more in the whole corpus."""
+    """Per shard, the intervals of pairs, or of phrases one word longer than those known, that
+    occur ``least`` times or more in the whole corpus."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, lang, names, shard, places in _opened(batches):
@@ -233,7 +236,7 @@ def collocations(
     texts = docs.select(lang.alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     shards = stored_by(index(texts, longest - 1, shard_words), "phrase-index", "shard")
     frequent: list[DataFrame] = []
-    for _ in range(1, longest):
+    for _ in range(2, longest):
         frequent.append(stored(frequent_places(shards, frequent, least), "frequent-places"))
     counts = stored(count_phrases(shards, frequent, least), "phrase-counts")
 
