@@ -28,7 +28,7 @@ from encore.llm import flat
 from encore.llm.store import stored, stored_by
 
 #: Words that one shard holds at most, but for those of its last texts.
-SHARD_WORDS = 1_500_000
+SHARD_WORDS = 1_000_000
 #: Rows of one batch that leaves a task.
 BATCH = 1 << 18
 UNKNOWN = "und"
@@ -95,6 +95,7 @@ def index(docs: DataFrame, depth: int, shard_words: int) -> DataFrame:
                     held.setdefault(lang, []).append((words, first))
                     if sum(len(w) for w, _ in held[lang]) >= shard_words:
                         yield row(next(numbers), lang, held.pop(lang))
+                        pa.default_memory_pool().release_unused()
         for lang, parts in held.items():
             yield row(next(numbers), lang, parts)
 
@@ -143,8 +144,9 @@ class Shard:
 
     def phrases(self, length: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """The intervals that can go on, their sizes, and their words by place in the phrase."""
-        starts = np.flatnonzero(self.interval == np.arange(len(self.interval)))
-        sizes = np.diff(np.append(starts, len(self.interval)))
+        rows = np.arange(len(self.interval), dtype=np.int32)
+        starts = rows[self.interval == rows]
+        sizes = np.diff(np.append(starts, np.int32(len(rows))))
         alive = self.alive[starts]
         row = starts[alive]
         words = []
@@ -158,6 +160,7 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, pa.Ar
     """Shards with their words and frequent intervals; the columns are those of _known."""
     for batch in batches:
         for number, lang, names, counts, following, *frequent in zip(*batch.columns):
+            pa.default_memory_pool().release_unused()
             places = [np.zeros(0, np.int32) if f.values is None else f.values.to_numpy() for f in frequent]
             yield number.as_py(), lang.as_py(), names.values, Shard(counts.as_py(), following.as_py()), places
 
@@ -210,7 +213,7 @@ def count_phrases(shards: DataFrame, frequent: Sequence[DataFrame], least: int)
                     part = slice(at, at + BATCH)
                     n = len(starts[part])
                     texts = pc.binary_join_element_wise(*[names.take(pa.array(w[part])) for w in words], " ")
-                    columns = [pa.array([lang] * n, pa.string()), pa.array(np.full(n, length, np.int32)), texts, pa.array(sizes[part])]
+                    columns = [pa.array([lang] * n, pa.string()), pa.array(np.full(n, length, np.int32)), texts, pa.array(sizes[part].astype(np.int64))]
                     yield pa.RecordBatch.from_arrays(columns, names=["lang", "size", "phrase", "n"])
 
     counted = _known(shards, frequent).mapInArrow(run, "lang string, size int, phrase string, n bigint")
