@@ -9,11 +9,14 @@ are read again:
 2. in documents with a shared phrase, windows are counted by hash, which confirms
    the recurring ones and names the first document of each; consecutive ones form
    passages of that document;
-3. passages are dealt to shards.  A shard compiles tiles of its passages, one of which
-   lies in every window, into an Aho-Corasick automaton and streams those stretches of
-   all documents that share a phrase with it.  The windows around each hit are compared with its own.
-
-Busy shards are copied, and their documents dealt to the copies.
+3. passages are dealt to shards by phrase, and each phrase has one shard.  A shard compiles
+   tiles of its passages, one of which lies in every window, into an Aho-Corasick automaton
+   and streams the stretches of all documents that hold one of its phrases.  The windows
+   around each hit are compared with its own.
+
+A window goes to one shard only, so a phrase that very many documents hold costs no more per
+document than a rare one.  A shard with too many passages is parted by the windows' hashes;
+one with many documents is copied, and its documents are dealt to the copies.
 """
 
 from __future__ import annotations
@@ -33,8 +36,9 @@ from encore.llm.store import stored
 WINDOW = 50
 #: Words of the phrases that represent windows, and of the automata's tiles.
 PHRASE, TILE = 20, 25
-#: Words of the passages, and documents, that one automaton's task takes.
-SHARD_WORDS, SHARD_DOCUMENTS = 400_000, 5_000
+#: Words of the passages that one automaton takes on average, phrases of passages that it
+#: takes at most, and documents that one copy of it reads.
+SHARD_WORDS, SHARD_PHRASES, SHARD_DOCUMENTS = 400_000, 50_000, 5_000
 
 
 class Words:
@@ -53,6 +57,10 @@ class Words:
         lowest = flat.sliding(flat.gram_hashes(self.hashes, PHRASE), WINDOW - PHRASE + 1)
         return lowest[self.window].view(np.int64)
 
+    def edges(self) -> np.ndarray:
+        """Where each text's windows begin among all windows, and their number."""
+        return np.searchsorted(self.text[self.window], np.arange(len(self.first)))
+
     def distinct_phrases(self) -> list[np.ndarray]:
         """The distinct phrases of each text."""
         phrases, text = self.phrases(), self.text[self.window]
@@ -72,7 +80,7 @@ def _texts(batch: pa.RecordBatch, column: int) -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
-def _lists(values: list[np.ndarray]) -> pa.Array:
+def _lists(values: Sequence[np.ndarray]) -> pa.Array:
     offsets = np.concatenate(([0], np.cumsum([len(v) for v in values]))).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *values])))
 
@@ -114,24 +122,26 @@ def recurring_windows(candidates: DataFrame) -> DataFrame:
 
 
 def passages(candidates: DataFrame, windows: DataFrame) -> DataFrame:
-    """Runs of consecutive recurring windows as text: doc_id, passage (words joined by
-    spaces), n_words and the phrases that represent its windows."""
+    """Runs of consecutive recurring windows (doc_id, start): doc_id, start and n_windows
+    of each run, and the phrases that represent its windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in flat.text_batches(batches, 1):
-            rows, found = [], []
-            for row, (text, starts) in enumerate(zip(_texts(batch, 1), batch.column(2).to_pylist())):
-                words, starts = text.split(), np.sort(starts)
-                for part in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
-                    rows.append(row)
-                    found.append(b" ".join(words[part[0] : part[-1] + WINDOW]))
-            words = Words(found)
-            columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(found, pa.binary()), pa.array(np.diff(words.first)), _lists(words.distinct_phrases())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "passage", "n_words", "phrases"])
+            words = Words(_texts(batch, 1))
+            phrases, edges = words.phrases(), words.edges()
+            rows = []
+            for i, starts in enumerate(batch.column(2).to_pylist()):
+                starts = np.sort(starts)
+                apart = (np.diff(starts) > 1) | (np.diff(starts // SHARD_WORDS) > 0)
+                for part in np.split(starts, np.flatnonzero(apart) + 1):
+                    rows.append((i, part[0], len(part), np.unique(phrases[edges[i] + part[0] :][: len(part)])))
+            row, start, size, found = zip(*rows) if rows else ((),) * 4
+            columns = [batch.column(0).take(pa.array(row, pa.int64())), pa.array(start, pa.int64()), pa.array(size, pa.int64()), _lists(found)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_windows", "phrases"])
 
     starts = windows.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
     rows = candidates.select("doc_id", "text").join(starts, "doc_id")
-    return rows.mapInArrow(run, "doc_id bigint, passage binary, n_words bigint, phrases array<bigint>")
+    return rows.mapInArrow(run, "doc_id bigint, start bigint, n_windows bigint, phrases array<bigint>")
 
 
 def _letters(hashes: np.ndarray) -> str:
@@ -175,47 +185,62 @@ class PassageFinder:
 
 
 def _stretches(documents: DataFrame) -> DataFrame:
-    """The stretches of each document (doc_id, text, wanted: phrases with the shards that
-    know them) that a shard has to read: _shard, doc_id, text, start (in words)."""
+    """The stretches of documents that shards read.  ``documents`` has doc_id, text, wanted
+    (phrases, each with its shard, the shard's parts and copies) and own (start and
+    n_windows of the document's own passages).  Returns shard, part, copies, doc_id, own
+    (whether it is such a passage), text and start (in words)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in flat.text_batches(batches, 1):
             words = Words(_texts(batch, 1))
-            phrases, text = words.phrases(), words.text[words.window]
-            edges = np.searchsorted(text, np.arange(batch.num_rows + 1))
-            wanted = batch.column(2)
-            shards, known = (wanted.flatten().field(n).to_numpy(zero_copy_only=False) for n in (0, 1))
-            sizes = np.cumsum([0, *(len(w) for w in wanted)])
+            phrases, edges = words.phrases(), words.edges()
+            windows = flat.gram_hashes(words.hashes, WINDOW)
+            phrase, shard, parts, copies = (batch.column(2).flatten().field(n).to_numpy(zero_copy_only=False) for n in range(4))
+            sizes = np.cumsum([0, *(len(w) for w in batch.column(2))])
             rows = []
-            for i in range(batch.num_rows):
-                own, mine = shards[sizes[i] : sizes[i + 1]], known[sizes[i] : sizes[i + 1]]
-                for shard in np.unique(own):
-                    starts = words.window[edges[i] : edges[i + 1]][np.isin(phrases[edges[i] : edges[i + 1]], mine[own == shard])]
-                    for part in np.split(starts, np.flatnonzero(np.diff(starts) > TILE) + 1):
-                        cut = words.joined[words.starts[part[0]] : words.ends[part[-1] + WINDOW - 1]]
-                        rows.append((shard, i, cut, part[0] - words.first[i]))
-            shard, row, cut, start = zip(*rows) if rows else ((),) * 4
-            columns = [pa.array(shard, pa.int64()), batch.column(0).take(pa.array(row, pa.int64())), pa.array(cut, pa.binary()), pa.array(start, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["_shard", "doc_id", "text", "start"])
-
-    return documents.select("doc_id", "text", "wanted").mapInArrow(run, "_shard bigint, doc_id bigint, text binary, start bigint")
+            for i, passages in enumerate(batch.column(3).to_pylist()):
+                order = sizes[i] + np.argsort(phrase[sizes[i] : sizes[i + 1]])
+                held = phrases[edges[i] : edges[i + 1]]
+                at = order[np.minimum(np.searchsorted(phrase[order], held), len(order) - 1)]
+                own = np.zeros(len(held) + 1, np.int8)
+                for passage in passages or ():
+                    own[min(passage["start"], len(held))] += 1
+                    own[min(passage["start"] + passage["n_windows"], len(held))] -= 1
+                own = np.cumsum(own)[:-1]
+                hit = np.flatnonzero(phrase[at] == held)
+                at, own, starts = at[hit], own[hit], words.window[edges[i] : edges[i + 1]][hit]
+                part = (windows[starts] % parts[at].astype(np.uint64)).astype(np.int64)
+                order = np.lexsort((starts, part, shard[at], own))
+                at, own, starts, part = at[order], own[order], starts[order], part[order]
+                new = (np.diff(starts) > TILE) | (np.diff(own) != 0) | (np.diff(part) != 0) | (np.diff(shard[at]) != 0)
+                first = np.flatnonzero(np.concatenate(([len(starts) > 0], new)))
+                for a, b in zip(first, [*first[1:], len(starts)]):
+                    cut = words.joined[words.starts[starts[a]] : words.ends[starts[b - 1] + WINDOW - 1]]
+                    rows.append((shard[at[a]], part[a], copies[at[a]], i, bool(own[a]), cut, starts[a] - words.first[i]))
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else ((),) * 7, (*[pa.int64()] * 4, pa.bool_(), pa.binary(), pa.int64()))]
+            columns[3] = batch.column(0).take(columns[3])
+            yield pa.RecordBatch.from_arrays(columns, names=["shard", "part", "copies", "doc_id", "own", "text", "start"])
+
+    schema = "shard bigint, part bigint, copies bigint, doc_id bigint, own boolean, text binary, start bigint"
+    return documents.select("doc_id", "text", "wanted", "own").mapInArrow(run, schema)
 
 
 def _located(rows: DataFrame) -> DataFrame:
-    """Run each shard's automaton over its stretches.  ``rows`` (shard, doc_id, passage, text,
+    """Run each shard's automaton over its stretches.  ``rows`` (shard, doc_id, own, text,
     start) are sorted so that a shard's passages come before the stretches of documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, keys, texts, finder = None, [], [], None
         for batch in flat.text_batches(batches, 3):
-            hashes, first = flat.words(_texts(batch, 3))[2:4]
+            cuts = _texts(batch, 3)
+            hashes, first = flat.words(cuts)[2:4]
             found_in, spans = [], []
-            for i, (own, key, passage, start) in enumerate(zip(*(batch.column(c).to_pylist() for c in (0, 1, 2, 4)))):
-                if own != shard:
-                    shard, keys, texts, finder = own, [], [], None
-                if passage is not None:
+            for i, (at, key, own, start) in enumerate(zip(*(batch.column(c).to_pylist() for c in (0, 1, 2, 4)))):
+                if at != shard:
+                    shard, keys, texts, finder = at, [], [], None
+                if own:
                     keys.append(key)
-                    texts.append(passage)
+                    texts.append(cuts[i])
                     continue
                 finder = finder or PassageFinder(keys, texts)
                 more = finder.spans(key, hashes[first[i] : first[i + 1]])
@@ -227,6 +252,21 @@ def _located(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "doc_id bigint, spans array<bigint>")
 
 
+def deal(links: DataFrame, found: DataFrame) -> DataFrame:
+    """Give each phrase of the passages ``found`` one shard, that of the first passage with
+    it, so neighbouring phrases mostly stay together.  Returns one row per document and
+    phrase (``links``) that a shard reads: doc_id, phrase, shard, parts, copies."""
+    shards = 1 + (found.agg(F.sum("n_windows")).first()[0] or 0) // SHARD_WORDS
+    home = F.xxhash64("doc_id", F.floor(F.col("start") / SHARD_WORDS))
+    homes = found.select(F.explode("phrases").alias("phrase"), home.alias("home")).groupBy("phrase").agg(F.min("home").alias("home"), F.count("*").alias("held"))
+    homes = homes.select("phrase", F.pmod("home", F.lit(shards)).alias("shard"), "held")
+    parts = homes.groupBy("shard").agg((1 + F.floor(F.sum("held") / SHARD_PHRASES)).alias("parts"))
+    wanted = links.join(homes.select("phrase", "shard"), "phrase")
+    readers = wanted.groupBy("shard").agg(F.approx_count_distinct("doc_id").alias("readers"))
+    plan = parts.join(readers, "shard").select("shard", "parts", (1 + F.floor(F.col("readers") / F.col("parts") / SHARD_DOCUMENTS)).alias("copies"))
+    return wanted.join(plan, "shard").select("doc_id", "phrase", "shard", "parts", "copies")
+
+
 def repeated_spans(docs: DataFrame, surveyed: DataFrame) -> DataFrame:
     """doc_id and spans (start, end, start, end, ...: words) that earlier documents hold."""
     phrases = surveyed.select("doc_id", F.explode("phrases").alias("phrase"))
@@ -234,16 +274,13 @@ def repeated_spans(docs: DataFrame, surveyed: DataFrame) -> DataFrame:
     links = stored(phrases.join(shared, "phrase"), "shared-phrases")
     candidates = stored(docs.select("doc_id", "text").join(links.groupBy("doc_id").agg(F.collect_list("phrase").alias("phrases")), "doc_id"), "sharing-documents")
     found = stored(passages(candidates, recurring_windows(candidates)), "passages")
-    shards = 1 + (found.agg(F.sum("n_words")).first()[0] or 0) // SHARD_WORDS
-    found = found.withColumn("_shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-    wanted = links.join(found.select(F.explode("phrases").alias("phrase"), "_shard").distinct(), "phrase")
-    copies = wanted.groupBy("_shard").agg((1 + F.floor(F.approx_count_distinct("doc_id") / SHARD_DOCUMENTS)).alias("_copies"))
-    reading = candidates.join(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("_shard", "phrase")).alias("wanted")), "doc_id")
-    copy = F.pmod(F.xxhash64("doc_id"), "_copies")
-    streamed = _stretches(reading).join(F.broadcast(copies), "_shard").select(F.xxhash64("_shard", copy).alias("shard"), "doc_id", F.lit(None).cast("binary").alias("passage"), "text", "start")
-    dealt = found.join(F.broadcast(copies), "_shard").withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1)))
-    dealt = dealt.select(F.xxhash64("_shard", "_copy").alias("shard"), "doc_id", "passage", F.lit(None).cast("binary").alias("text"), F.lit(0).cast("bigint").alias("start"))
-    rows = dealt.union(streamed).repartition("shard").sortWithinPartitions("shard", F.col("passage").isNull())
+    wanted = deal(links, found).groupBy("doc_id").agg(F.collect_list(F.struct("phrase", "shard", "parts", "copies")).alias("wanted"))
+    own = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_windows")).alias("own"))
+    stretches = _stretches(candidates.select("doc_id", "text").join(wanted.join(own, "doc_id", "left"), "doc_id"))
+    every = F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1)
+    copy = F.explode(F.when(F.col("own"), every).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), "copies"))))
+    dealt = stretches.withColumn("copy", copy).select(F.xxhash64("shard", "part", "copy").alias("shard"), "doc_id", "own", "text", "start")
+    rows = dealt.repartition("shard").sortWithinPartitions("shard", F.col("own").desc())
     return _located(rows).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 

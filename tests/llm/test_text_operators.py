@@ -3,6 +3,7 @@ plain versions of the same rules, on odd texts: null, empty, long and repeated."
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -83,23 +84,51 @@ def test_digests_tell_edits_from_other_texts(documents):
     assert (found.near_edited[found.index > 0] > found.near_next[found.index > 0]).all()
 
 
-def test_passages_match_a_plain_search(documents):
-    shared = prose(80, 11)
-    texts = ODD | {20: prose(30, 12) + " " + shared + " " + prose(70, 13), 21: shared, 22: "x " + shared.replace(" ", "\n "), 23: prose(49, 2), 24: prose(9000, 1) + " end"}
-    found = passages.count_repeats(documents([*texts.items(), (21, shared)])).toPandas()
-    assert len(found) == len(texts) + 1
+def _plain_repeats(texts):
+    """Per document, its words and those that a window of an earlier document covers."""
     first, expected = {}, {}
     for key, text in sorted(texts.items()):
         words = (text or "").split()
         windows = [tuple(words[i : i + 50]) for i in range(len(words) - 49)]
         for window in windows:
             first.setdefault(window, key)
-        expected[key] = len(words), len({i + j for i, w in enumerate(windows) if first[w] < key for j in range(50)})
-    assert {r.doc_id: (r.n_words, r.n_removed) for r in found.itertuples()} == expected
+        gone = {i + j for i, w in enumerate(windows) if first[w] < key for j in range(50)}
+        kept = " ".join(w for i, w in enumerate(words) if i not in gone)
+        expected[key] = len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest()
+    return expected
+
+
+def _found_repeats(rows):
+    return {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in rows.itertuples()}
+
+
+def test_passages_match_a_plain_search(documents):
+    shared = prose(80, 11)
+    texts = ODD | {20: prose(30, 12) + " " + shared + " " + prose(70, 13), 21: shared, 22: "x " + shared.replace(" ", "\n "), 23: prose(49, 2), 24: prose(9000, 1) + " end"}
+    found = passages.count_repeats(documents([*texts.items(), (21, shared)])).toPandas()
+    assert len(found) == len(texts) + 1
+    assert _found_repeats(found) == _plain_repeats(texts)
     kept = {r["doc_id"]: r["text"] for r in passages.remove_repeats(documents(texts)).collect()}
     assert kept[20] == texts[20] and 21 not in kept and kept[22].split() == ["x"] and kept[0] is None
 
 
+def test_a_phrase_of_very_many_documents_has_one_shard(documents, monkeypatch):
+    """Pairs of documents share a passage around a block of words that all hold.  The shards
+    are made small, so that they are parted and copied."""
+    monkeypatch.setattr(passages, "SHARD_WORDS", 500)
+    monkeypatch.setattr(passages, "SHARD_PHRASES", 20)
+    monkeypatch.setattr(passages, "SHARD_DOCUMENTS", 3)
+    plans, deal = [], passages.deal
+    monkeypatch.setattr(passages, "deal", lambda *tables: plans.append(deal(*tables)) or plans[-1])
+    block = prose(30, 99)
+    texts = {i: f"{prose(40, i // 2)} {block} {prose(40, 1000 + i // 2)} {prose(i % 3, i)}" for i in range(120)}
+    found = passages.count_repeats(documents(texts)).toPandas()
+    assert _found_repeats(found) == _plain_repeats(texts)
+    dealt = plans[0].toPandas()
+    assert dealt.parts.max() > 1 and dealt.copies.max() > 1
+    assert not dealt.duplicated(["doc_id", "phrase"]).any()
+
+
 def test_languages_are_learned_from_labels(documents):
     samples = {"en": "the river and the stone of this house", "de": "der Fluss und das Haus über die Straße", "fr": "la rivière et les pierres de cette maison"}
     texts = {i: " ".join(random.Random(i).choices(samples[lang].split(), k=30)) for i, lang in enumerate([*samples] * 30)}
