@@ -49,18 +49,17 @@ def top_songs(fact_plays: DataFrame, grain: str, n: int = 50) -> DataFrame:
 def genre_stats(fact_plays: DataFrame, grain: str) -> DataFrame:
     """Per period and known genre: plays, listeners, seconds, mean completion
     and share of all the period's plays (plays of no known genre count in the
-    total only)."""
-    p = _period(fact_plays, grain)
-    totals = p.groupBy("period_start").agg(F.count(F.lit(1)).alias("_total"))
-    rows = p.where(F.col("genre_key").isNotNull()).groupBy("period_start", "genre_id").agg(
+    total only, as a group of their own)."""
+    p = _period(fact_plays, grain).withColumn("_known", F.col("genre_key").isNotNull())
+    genre = F.when(F.col("_known"), F.col("genre_id")).alias("genre_id")
+    rows = p.groupBy("period_start", "_known", genre).agg(
         F.count(F.lit(1)).alias("plays"),
         F.count_distinct("user_id").alias("listeners"),
         F.sum("duration_played").cast("long").alias("seconds"),
         _mean_rate().alias("avg_completion"),
     )
-    # One row per period: bounded by the calendar.
-    out = rows.join(F.broadcast(totals), "period_start")
-    return out.select(
+    total = F.sum("plays").over(Window.partitionBy("period_start"))
+    return rows.withColumn("_total", total).where("_known").select(
         "period_start", "genre_id", "plays", "listeners", "seconds", "avg_completion",
         half_even_div("plays", "_total", 4).alias("share"),
     )
@@ -275,26 +274,25 @@ def user_personal_stats(fact_plays: DataFrame, fact_likes: DataFrame) -> DataFra
     )
 
 
-def _top_value(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Per user, the value of ``col`` with most plays (NULLs ignored, ties to
-    the lowest value), by one partial aggregate per level."""
-    counts = df.where(F.col(col).isNotNull()).groupBy("user_id", col).agg(F.count(F.lit(1)).alias("_n"))
-    best = counts.groupBy("user_id").agg(F.min(F.struct((-F.col("_n")).alias("_k"), F.col(col).alias("_v"))).alias("_b"))
-    return best.select("user_id", F.col("_b._v").alias(out))
-
-
 def user_preferences(fact_plays: DataFrame, dim_song: DataFrame) -> DataFrame:
     """Per user with plays: the most played genre, artist, mood (of the song in
-    the song dimension) and hour of day."""
+    the song dimension) and hour of day.  Plays without a value do not count for
+    it; ties go to the lowest value.  All four are counted in one pass, which
+    sums per user and value before it shuffles."""
     moods = dim_song.select("song_key", "mood")
-    p = fact_plays.select("user_id", "genre_id", "artist_id", "hour_of_day", "song_key").join(
-        moods, "song_key", "left"
-    )
-    users = fact_plays.select("user_id").distinct()
-    out = users
-    for col, name in (("genre_id", "top_genre_id"), ("artist_id", "top_artist_id"), ("mood", "top_mood"), ("hour_of_day", "top_hour")):
-        out = out.join(_top_value(p, col, name), "user_id", "left")
-    return out.select("user_id", "top_genre_id", "top_artist_id", "top_mood", F.col("top_hour").cast("int"))
+    plays = fact_plays.select("user_id", "genre_id", "artist_id", "hour_of_day", "song_key").join(moods, "song_key", "left")
+    numbers = {"top_genre_id": "genre_id", "top_artist_id": "artist_id", "top_hour": "hour_of_day"}
+    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("long")
+    values = [F.struct(F.lit(name).alias("of"), F.col(c).cast("long").alias("number"), no_text.alias("text")) for name, c in numbers.items()]
+    values.append(F.struct(F.lit("top_mood").alias("of"), no_number.alias("number"), F.col("mood").alias("text")))
+    counts = plays.select("user_id", F.inline(F.array(*values))).groupBy("user_id", "of", "number", "text").agg(F.count(F.lit(1)).alias("n"))
+
+    def top(name: str, value: str) -> Column:
+        counted = (F.col("of") == name) & F.col(value).isNotNull()
+        return F.min(F.when(counted, F.struct(-F.col("n"), F.col(value).alias("value"))))["value"].alias(name)
+
+    best = counts.groupBy("user_id").agg(*[top(name, "number") for name in numbers], top("top_mood", "text"))
+    return best.select("user_id", "top_genre_id", "top_artist_id", "top_mood", F.col("top_hour").cast("int"))
 
 
 def _success(fact_payments: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.plans import cleaners, gold, plays, warehouse
-from encore.plans.marts import _half_up_money
+from encore.plans.marts import _half_up_money, user_preferences
 from encore.schemas import raw_schema
 
 T = dt.datetime
@@ -197,6 +197,50 @@ def test_user_history(spark):
     assert sorted((r.user_id, r.effective_date, r.expiry_date, r.is_current, r.plan) for r in step.collect()) == rows
 
 
+def _members(dim, key, natural):
+    """The members by natural key, without the surrogate keys, which must be unique."""
+    rows = [r.asDict() for r in dim.collect()]
+    assert len({r.pop(key) for r in rows}) == len(rows)
+    return {r.pop(natural): r for r in rows}
+
+
+def test_catalog_dimensions(spark):
+    genres = spark.createDataFrame([(5, "Rock"), (6, "Pop")], "genre_id long, name string")
+    artists = spark.createDataFrame([(10, "Ann", "DE", None), (11, "Bo", None, False)], "artist_id long, name string, country string, is_active boolean")
+    ads = spark.createDataFrame([(1, "Buy", "Shop", 30)], "ad_id long, title string, sponsor string, duration long")
+    albums = spark.createDataFrame([(7, "First")], "album_id long, title string")
+    songs = spark.createDataFrame(
+        [(1, "a", 10, 7, 5, 200, "calm", "de", D(2020, 1, 1), True), (2, "b", 99, None, 98, 100, None, None, None, False)],
+        "song_id long, title string, artist_id long, album_id long, genre_id long, duration long, mood string, language string, release_date date, is_active boolean",
+    )
+    assert _members(warehouse.dim_genre(genres), "genre_key", "genre_id") == {5: {"name": "Rock"}, 6: {"name": "Pop"}}
+    assert _members(warehouse.dim_artist(artists), "artist_key", "artist_id") == {
+        10: {"name": "Ann", "country": "DE", "is_active": True}, 11: {"name": "Bo", "country": None, "is_active": False}}
+    assert _members(warehouse.dim_ad(ads), "ad_key", "ad_id") == {1: {"title": "Buy", "sponsor": "Shop"}}
+    dim = warehouse.dim_song(songs, artists, albums, genres)
+    assert _members(dim, "song_key", "song_id") == {
+        1: {"title": "a", "artist_name": "Ann", "album_title": "First", "genre_name": "Rock", "duration": 200, "mood": "calm",
+            "language": "de", "release_date": D(2020, 1, 1), "is_active": True},
+        2: {"title": "b", "artist_name": None, "album_title": None, "genre_name": None, "duration": 100, "mood": None,
+            "language": None, "release_date": None, "is_active": False}}
+    # A member that is known already keeps its values; a new one is added.
+    later = spark.createDataFrame([(5, "Renamed"), (8, "Jazz")], "genre_id long, name string")
+    both = _members(warehouse.dim_genre(later, warehouse.dim_genre(genres)), "genre_key", "genre_id")
+    assert both == {5: {"name": "Rock"}, 6: {"name": "Pop"}, 8: {"name": "Jazz"}}
+
+
+def test_preferences_count_each_value_apart(spark):
+    """Ties go to the lowest number, not to the first in text order; a user whose
+    plays have no genre still has the other values."""
+    plays_ = spark.createDataFrame(
+        [(1, 10, 3, 9, 100), (1, 9, 3, 10, 100), (1, None, 4, 10, 200), (2, None, 4, 0, 300)],
+        "user_id long, genre_id long, artist_id long, hour_of_day int, song_key long",
+    )
+    songs = spark.createDataFrame([(100, "calm"), (200, "angry")], "song_key long, mood string")
+    rows = {r.user_id: tuple(r)[1:] for r in user_preferences(plays_, songs).collect()}
+    assert rows == {1: (9, 3, "calm", 10), 2: (None, 4, None, 0)}
+
+
 def test_fact_plays_optional_genre(spark):
     plays_df = spark.createDataFrame(
         [(D(2025, 1, 2), 1, 1, 1, T(2025, 1, 1), 30, True, False, "home", "web", 10, 99, 100, 0.3, 0, 2, None),
