@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -44,6 +45,26 @@ def test_packing_is_gapless_complete_and_tight(documents, tokenizer):
     assert pieces.sequence_id.nunique() == -(-pieces.length.sum() // 64)
 
 
+def test_pieces_hold_the_ids_of_the_library(documents, tokenizer):
+    library = Tokenizer.from_file(tokenizer)
+    expected = []
+    for key, text in ODD.items():
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        expected += [(key, i // 64, i, len(ids[i : i + 64]), zlib.crc32(ids[i : i + 64].tobytes())) for i in range(0, len(ids), 64)]
+    pieces = packing.pack_documents(documents(ODD), tokenizer, 64).select("doc_id", "piece", "start", "length", "ids_crc32")
+    assert sorted(tuple(r) for r in pieces.collect()) == expected
+
+
+def test_edited_texts_end_with_the_next_document(documents):
+    found = {r["doc_id"]: r for r in digests.edit_stability(documents(ODD)).collect()}
+    assert sorted(found) == sorted(ODD)
+    for key, text in ODD.items():
+        text, following = text or "", ODD[(key - 1) % len(ODD)] or ""
+        third = len(text) // 3
+        edited = text[: len(text) - third] + following[:third]
+        assert (found[key]["n_chars"], found[key]["edited_sha256"]) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+
+
 def test_plan_places_every_length_once():
     counts = np.random.default_rng(3).integers(0, 40, 101)
     counts[0] = 0
@@ -153,10 +174,11 @@ def test_token_totals_follow_changes_and_ignore_repeats(spark, tmp_path, documen
     assert (row["documents"], row["tokens"]) == (len(ODD) - 1, sum(counted.values()) - counted[7] - counted[8] + 5)
 
 
-@pytest.mark.parametrize("operator", ["near", "digest", "passages", "pack", "language"])
+@pytest.mark.parametrize("operator", ["bpe", "near", "digest", "passages", "pack", "language"])
 def test_empty_tables_give_empty_results(documents, tokenizer, operator):
     none = documents({})
     results = {
+        "bpe": lambda: bpe.decode(bpe.encode(none, tokenizer), tokenizer),
         "near": lambda: simhash.near_duplicates(none),
         "digest": lambda: digests.edit_stability(none),
         "passages": lambda: passages.count_repeats(none),

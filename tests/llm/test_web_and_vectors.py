@@ -90,3 +90,12 @@ def test_the_most_common_length_is_the_dimension(spark):
     table = spark.createDataFrame([(i, [1.0] if i == short else [float(i), 1.0]) for i in range(40)], "vec_id bigint, embedding array<double>")
     found = vectors.nearest(table, table, 3)
     assert {r["query_id"] for r in found.select("query_id").distinct().collect()} == set(range(40)) - {short}
+
+
+def test_empty_tables_have_empty_results(spark):
+    pages = spark.createDataFrame([], "page_id bigint, url string")
+    assert urls.judge(pages, [urls.Rule("org", "/", urls.ALLOW)]).count() == 0
+    table = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
+    assert vectors.nearest(table, table, 10).count() == 0
+    records = spark.createDataFrame([], "record_id bigint, url string, fetched_at timestamp, status int, headers map<string,string>")
+    assert revisits.resolve(records).count() == 0
