@@ -155,8 +155,10 @@ class PassageFinder:
     def __init__(self, keys: Sequence[int], texts: Sequence[bytes]):
         words = Words(texts)
         windows = flat.gram_hashes(words.hashes, WINDOW)[words.window]
-        order = np.argsort(windows)
-        self._windows, self._keys = windows[order], np.array(keys, np.int64)[words.text[words.window]][order]
+        keys = np.array(keys, np.int64)[words.text[words.window]]
+        # Passages may share windows; the smallest key of each comes first, where lookups land.
+        order = np.lexsort((keys, windows))
+        self._windows, self._keys = windows[order], keys[order]
         self._automaton = ahocorasick.Automaton()
         letters = _letters(words.hashes)
         for begin, end in zip(words.first, words.first[1:]):

@@ -150,6 +150,17 @@ def test_a_phrase_of_very_many_documents_has_one_shard(documents, monkeypatch):
     assert not dealt.duplicated(["doc_id", "phrase"]).any()
 
 
+def test_documents_made_of_the_same_passages_in_other_orders(documents):
+    """Windows across the seams of passages have first documents of their own."""
+    draw = random.Random(0)
+    blocks = [prose(draw.choice((26, 50, 60, 120)), 200 + i).split() for i in range(12)]
+    texts = {}
+    for key in range(150):
+        words = [w for b in draw.choices(blocks, k=draw.randint(0, 8)) for w in b[draw.randint(0, 5) : len(b) - draw.randint(0, 5)]]
+        texts[key * 7 % 151] = " ".join(words)
+    assert _found_repeats(passages.count_repeats(documents(texts)).toPandas()) == _plain_repeats(texts)
+
+
 def test_languages_are_learned_from_labels(documents):
     samples = {"en": "the river and the stone of this house", "de": "der Fluss und das Haus über die Straße", "fr": "la rivière et les pierres de cette maison"}
     texts = {i: " ".join(random.Random(i).choices(samples[lang].split(), k=30)) for i, lang in enumerate([*samples] * 30)}
