@@ -27,10 +27,12 @@ def cutoff_histories(fact_plays: DataFrame, cutoffs: int = CUTOFFS) -> DataFrame
     the user then stayed away for 30 days.  Cutoff 0 lies 30 days before the latest play day, each
     further one 30 days earlier, so the outcomes of all but cutoff 0 end by cutoff 0.
 
-    A user's active days are one short list, so plays are shuffled once."""
-    day = F.to_date("played_at")
-    last = fact_plays.agg(F.max(day)).scalar()
-    days = fact_plays.select("user_id", (F.datediff(last, day) - OUTCOME).alias("age")).where(F.col("age") < cutoffs * OUTCOME + max(SPANS))
+    The latest day is joined as a one-row table, not read by a subquery: tasks that collect the
+    days would carry a subquery's whole plan, which cannot always be sent to them."""
+    active = fact_plays.select("user_id", F.to_date("played_at").alias("day")).distinct()
+    latest = active.agg(F.max("day").alias("latest"))
+    age = F.datediff("latest", "day") - OUTCOME
+    days = active.crossJoin(F.broadcast(latest)).select("user_id", age.alias("age")).where(F.col("age") < cutoffs * OUTCOME + max(SPANS))
     users = days.groupBy("user_id").agg(F.collect_set("age").alias("ages"))
     rows = users.select("user_id", "ages", F.explode(F.sequence(F.lit(0), F.lit(cutoffs))).alias("cutoff"))
     return rows.where(_active(0, OUTCOME - 1) > 0).select(

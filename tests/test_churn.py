@@ -42,3 +42,10 @@ def test_scores_of_short_and_empty_histories(spark):
     scores = {r["user_id"]: (r["churned"], r["churn_score"]) for r in churn.churn_scores(churn.cutoff_histories(plays)).collect()}
     assert set(scores) == {1, 2} or scores[2][1] > 0
     assert churn.churn_scores(churn.cutoff_histories(plays.limit(0))).count() == 0
+
+
+def test_histories_read_the_latest_day_without_a_subquery(spark):
+    """Tasks that collect days would have to carry a subquery's plan."""
+    histories = churn.cutoff_histories(_plays(spark).repartition(3))
+    assert "subquery" not in histories._jdf.queryExecution().executedPlan().toString().lower()
+    assert histories.where("cutoff = 0").count() > 100
