@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from types import SimpleNamespace
 
+from encore import jobs
 from encore.plans import churn
 
 FIRST = dt.datetime(2024, 1, 1, 12)
@@ -49,3 +51,10 @@ def test_histories_read_the_latest_day_without_a_subquery(spark):
     histories = churn.cutoff_histories(_plays(spark).repartition(3))
     assert "subquery" not in histories._jdf.queryExecution().executedPlan().toString().lower()
     assert histories.where("cutoff = 0").count() > 100
+
+
+def test_quality_report_compares_both_rankings_of_the_same_listeners(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "Warehouse", lambda *folder: SimpleNamespace(fact_plays=_plays(spark)))
+    found = {r["ranked_by"]: r for r in jobs.churn_quality(spark, "made up").collect()}
+    assert set(found) == {"churn_score", "fewest active days"}
+    assert len({(r["users"], r["churned"]) for r in found.values()}) == 1
