@@ -41,14 +41,19 @@ PHRASE, TILE = 20, 25
 SHARD_WORDS, SHARD_PHRASES, SHARD_DOCUMENTS = 400_000, 50_000, 5_000
 
 
+def _window_starts(text: np.ndarray) -> np.ndarray:
+    """Where windows begin that lie within one text, from the text of each word."""
+    count = max(len(text) - WINDOW + 1, 0)
+    return np.flatnonzero(text[:count] == text[len(text) - count :])
+
+
 class Words:
     """The words of many texts: spans, hashes, and the windows within each text."""
 
     def __init__(self, texts: Sequence[bytes]):
         self.starts, self.ends, self.hashes, self.first, self.joined = flat.words(texts)
         self.text = np.repeat(np.arange(len(texts)), np.diff(self.first))
-        count = max(len(self.hashes) - WINDOW + 1, 0)
-        self.window = np.flatnonzero(self.text[:count] == self.text[len(self.text) - count :])
+        self.window = _window_starts(self.text)
 
     def phrases(self) -> np.ndarray:
         """The phrase that represents each window."""
@@ -150,18 +155,21 @@ def _letters(hashes: np.ndarray) -> str:
 
 
 class PassageFinder:
-    """An automaton over the tiles of passages, which come with their documents' keys."""
-
-    def __init__(self, keys: Sequence[int], texts: Sequence[bytes]):
-        words = Words(texts)
-        windows = flat.gram_hashes(words.hashes, WINDOW)[words.window]
-        keys = np.array(keys, np.int64)[words.text[words.window]]
+    """An automaton over the tiles of passages, given as word hashes with their documents' keys."""
+
+    def __init__(self, keys: Sequence[int], passages: Sequence[np.ndarray]):
+        first = np.cumsum([0, *(len(p) for p in passages)])
+        hashes = np.concatenate([np.zeros(0, np.uint64), *passages])
+        text = np.repeat(np.arange(len(passages)), np.diff(first))
+        starts = _window_starts(text)
+        windows = flat.gram_hashes(hashes, WINDOW)[starts]
+        keys = np.array(keys, np.int64)[text[starts]]
         # Passages may share windows; the smallest key of each comes first, where lookups land.
         order = np.lexsort((keys, windows))
         self._windows, self._keys = windows[order], keys[order]
         self._automaton = ahocorasick.Automaton()
-        letters = _letters(words.hashes)
-        for begin, end in zip(words.first, words.first[1:]):
+        letters = _letters(hashes)
+        for begin, end in zip(first, first[1:]):
             for start in range(begin, end - TILE + 1, TILE):
                 self._automaton.add_word(letters[start : start + TILE], True)
         self._automaton.make_automaton()
@@ -229,23 +237,24 @@ def _stretches(documents: DataFrame) -> DataFrame:
 
 def _located(rows: DataFrame) -> DataFrame:
     """Run each shard's automaton over its stretches.  ``rows`` (shard, doc_id, own, text,
-    start) are sorted so that a shard's passages come before the stretches of documents."""
+    start) are sorted so that a shard's passages come before the stretches of documents.
+    Of the passages only the words' hashes are kept, not the texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, keys, texts, finder = None, [], [], None
+        shard, keys, held, finder = None, [], [], None
         for batch in flat.text_batches(batches, 3):
-            cuts = _texts(batch, 3)
-            hashes, first = flat.words(cuts)[2:4]
+            hashes, first = flat.words(_texts(batch, 3))[2:4]
             found_in, spans = [], []
             for i, (at, key, own, start) in enumerate(zip(*(batch.column(c).to_pylist() for c in (0, 1, 2, 4)))):
                 if at != shard:
-                    shard, keys, texts, finder = at, [], [], None
+                    shard, keys, held, finder = at, [], [], None
+                words = hashes[first[i] : first[i + 1]]
                 if own:
                     keys.append(key)
-                    texts.append(cuts[i])
+                    held.append(words.copy())
                     continue
-                finder = finder or PassageFinder(keys, texts)
-                more = finder.spans(key, hashes[first[i] : first[i + 1]])
+                finder = finder or PassageFinder(keys, held)
+                more = finder.spans(key, words)
                 if len(more):
                     found_in.append(key)
                     spans.append(more + start)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -161,6 +162,17 @@ def test_documents_made_of_the_same_passages_in_other_orders(documents):
     assert _found_repeats(passages.count_repeats(documents(texts)).toPandas()) == _plain_repeats(texts)
 
 
+def test_a_passage_finder_needs_little_memory_for_each_word():
+    rng = np.random.default_rng(1)
+    held = [rng.integers(0, 2**64, 80, np.uint64) for _ in range(2000)]
+    tracemalloc.start()
+    finder = passages.PassageFinder(range(2000), held)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120 * 80 * 2000
+    assert finder.spans(2000, np.concatenate((held[7][:20], held[9]))).tolist() == [20, 100] and not len(finder.spans(9, held[9]))
+
+
 def test_languages_are_learned_from_labels(documents):
     samples = {"en": "the river and the stone of this house", "de": "der Fluss und das Haus über die Straße", "fr": "la rivière et les pierres de cette maison"}
     texts = {i: " ".join(random.Random(i).choices(samples[lang].split(), k=30)) for i, lang in enumerate([*samples] * 30)}
