@@ -78,3 +78,37 @@ def test_play_that_moves_leaves_nothing_behind(spark):
     out = streams.stream_play_rollups(spark, source, songs, work)
     assert [r.user_id for r in streams.read_sessions(spark, out["sessions"]).collect()] == [2]
     assert [r.hour_start for r in streams.read_hourly(spark, out["hourly"]).collect()] == [dt.datetime(2025, 1, 8, 9)]
+
+
+def _land_play(spark, source: str, day: int, song: int = 1) -> None:  # made-up plays, one per day
+    schema = raw_schema("play_history")
+    values = {"play_id": day, "user_id": 1, "song_id": song, "played_at": dt.datetime(2025, 1, day, 9), "duration_played": 100,
+              "run_id": day, "batch_date": dt.date(2025, 1, day)}
+    row = spark.createDataFrame([tuple(values.get(f.name) for f in schema)], schema)
+    incremental.land_event_files(row, os.path.join(source, f"part{day}"), 1)
+
+
+def _songs(spark, *ids: int):
+    ddl = "song_id long, duration long, artist_id long, genre_id long, updated_at timestamp_ntz"
+    return spark.createDataFrame([(i, 200, 1, 1, None) for i in ids], ddl)
+
+
+def test_new_plays_leave_the_hours_of_other_days_alone(spark):
+    work = fresh_dir(spark, "days")
+    source = os.path.join(work, "landed")
+    for day in (4, 5, 6):
+        _land_play(spark, source, day)
+    out = streams.stream_play_rollups(spark, source, _songs(spark, 1), work, files_per_batch=1, buckets=1)
+    assert {r.hour_start.day: r.plays for r in streams.read_hourly(spark, out["hourly"]).collect()} == {4: 1, 5: 1, 6: 1}
+    noted = spark.read.parquet(incremental.result_path(work, "changes")).where(f"{incremental.BATCH} = 2").select("_day").distinct()
+    assert noted.count() == 1
+
+
+def test_restart_counts_old_plays_of_songs_that_became_known(spark):
+    work = fresh_dir(spark, "songs")
+    source = os.path.join(work, "landed")
+    _land_play(spark, source, 5, song=2)
+    streams.stream_play_rollups(spark, source, _songs(spark, 1), work, buckets=1)
+    _land_play(spark, source, 6)
+    out = streams.stream_play_rollups(spark, source, _songs(spark, 1, 2), work, buckets=1)
+    assert {r.hour_start.day for r in streams.read_hourly(spark, out["hourly"]).collect()} == {5, 6}
