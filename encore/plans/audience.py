@@ -4,12 +4,13 @@ paying subscribers change, what an ad campaign reached, and which songs share fa
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.numeric import half_even_div
 from encore.functions.time import month_start
-from encore.operators.topn import ranked
 
 def _months(first, last):
     return F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
@@ -103,27 +104,51 @@ def ad_campaign_report(clean_ads: DataFrame, fact_ad_impressions: DataFrame) ->
     )
 
 
+def _most_similar(n: int, min_shared: int):
+    """Ranks the songs of one share against every song that their fans like."""
+
+    def rank(likes: pd.DataFrame) -> pd.DataFrame:
+        songs, first, at = np.unique(np.concatenate(likes["songs"].to_numpy()), return_index=True, return_inverse=True)
+        fans = np.concatenate(likes["fans"].to_numpy())[first]
+        lengths = likes["songs"].map(len).to_numpy()
+        liked, user = np.split(at, np.cumsum(lengths)[:-1]), np.repeat(np.arange(len(likes)), lengths)
+        own = np.flatnonzero(np.concatenate(likes["shares"].to_numpy()) == likes["share"].iloc[0])
+        own = own[np.argsort(at[own], kind="stable")]
+        found = []
+        for of_song in np.split(own, np.flatnonzero(np.diff(at[own])) + 1):
+            song = at[of_song[0]]
+            other, shared = np.unique(np.concatenate([liked[u] for u in user[of_song]]), return_counts=True)
+            enough = (shared >= min_shared) & (other != song)
+            other, shared = other[enough], shared[enough]
+            similarity = shared / (fans[song] + fans[other] - shared)
+            best = np.argsort(-similarity, kind="stable")[:n]  # songs ascend, so ties go to the lower id
+            found.append(pd.DataFrame({
+                "song_id": songs[song], "rank": np.arange(1, len(best) + 1), "similar_song_id": songs[other[best]],
+                "shared_fans": shared[best], "similarity": similarity[best],
+            }))
+        return pd.concat(found)
+
+    return rank
+
+
 def similar_songs(fact_likes: DataFrame, n: int = 10, min_shared: int = 2) -> DataFrame:
     """Per liked song: the ``n`` songs with the greatest share of common fans
     (fans of both over fans of either), from pairs with ``min_shared`` common fans.
 
-    Songs with fewer fans than that cannot be in a pair and leave first.  Each pair
-    is counted once, with partial counts before the shuffle; adaptive execution
-    splits the join where one user has very many likes."""
+    Songs with fewer fans than that cannot be in a pair and leave first.  Pairs grow with the
+    square of a user's likes, so they are neither shuffled nor kept: songs are dealt into as
+    many shares as there are shuffle partitions, each share gets the likes of its songs' fans,
+    one list per fan, and counts common fans song by song."""
+    shares = int(fact_likes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fans = fact_likes.select("song_id", "user_id").distinct()
     totals = fans.groupBy("song_id").agg(F.count(F.lit(1)).alias("fans")).where(F.col("fans") >= min_shared)
-    liked = fans.join(totals, "song_id")
-    left = liked.select("user_id", F.col("song_id").alias("a"), F.col("fans").alias("a_fans"))
-    right = liked.select("user_id", F.col("song_id").alias("b"), F.col("fans").alias("b_fans"))
-    pairs = left.join(right, "user_id").where("a < b").groupBy("a", "b", "a_fans", "b_fans").agg(
-        F.count(F.lit(1)).alias("shared_fans")
-    ).where(F.col("shared_fans") >= min_shared)
-    either = F.col("a_fans") + F.col("b_fans") - F.col("shared_fans")
-    scored = pairs.withColumn("similarity", F.col("shared_fans") / either)
-    both = scored.select(F.explode(F.array(
-        F.struct(F.col("a").alias("song_id"), F.col("b").alias("similar_song_id"), "shared_fans", "similarity"),
-        F.struct(F.col("b").alias("song_id"), F.col("a").alias("similar_song_id"), "shared_fans", "similarity"),
-    )).alias("_p")).select("_p.*")
-    return ranked(both, ["song_id"], [F.col("similarity").desc(), F.col("similar_song_id").asc()], n).select(
-        "song_id", F.col("rank").cast("int"), "similar_song_id", "shared_fans", "similarity"
+    liked = fans.join(totals, "song_id").withColumn("share", F.pmod(F.xxhash64("song_id"), F.lit(shares)).cast("int"))
+    # The three lists of a user are filled row by row, so their places match.
+    users = liked.groupBy("user_id").agg(
+        F.collect_list("song_id").alias("songs"), F.collect_list("fans").alias("fans"),
+        F.collect_list("share").alias("shares"), F.collect_set("share").alias("_to"),
+    )
+    dealt = users.select("songs", "fans", "shares", F.explode("_to").alias("share"))
+    return dealt.groupBy("share").applyInPandas(
+        _most_similar(n, min_shared), "song_id bigint, rank int, similar_song_id bigint, shared_fans bigint, similarity double"
     )
